@@ -206,3 +206,98 @@ FROM (
     AND total_revenue IS NOT NULL AND NOT isnan(total_revenue)
 ) ranked"""
     )
+
+
+def _quality(table: str, orders: bool) -> str:
+    if orders:
+        items = _num("items_purchased")
+        order_cols = f"""
+       count(*) FILTER (WHERE order_value IS NOT NULL AND {_num('order_value')} IS NULL) AS bad_order_values,
+       count(*) FILTER (WHERE {items} IS NOT NULL AND NOT isnan({items}) AND NOT isinf({items})
+                          AND fmod({items}, 1) <> 0) AS fractional_items,
+       count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids"""
+    else:
+        order_cols = """
+       CAST(NULL AS BIGINT) AS bad_order_values, CAST(NULL AS BIGINT) AS fractional_items,
+       CAST(NULL AS BIGINT) AS null_order_ids"""
+    return f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE timestamp IS NOT NULL AND ({_ts('timestamp')}) IS NULL) AS bad_timestamps,
+       count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamps,
+       count(*) FILTER (WHERE context_session_id IS NULL) AS null_sessions,
+       count(*) FILTER (WHERE user_id IS NULL AND email IS NULL) AS anonymous_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,{order_cols}
+FROM {table}"""
+
+
+RAW_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    [_quality("page_views", False), _quality("tracks", False), _quality("order_completed", True)]
+)
+
+ORDERS_OUTSIDE_SNAPSHOT_SQL = _with(
+    f"""SELECT user_key, count(*) AS order_rows, count(DISTINCT order_id) AS total_orders,
+       sum(order_value) AS total_revenue
+FROM fact_orders
+WHERE user_key NOT IN (SELECT {_key()} FROM fact_events)
+GROUP BY user_key"""
+)
+
+SNAPSHOT_SUMMARY_SQL = _with(
+    f"""SELECT (SELECT count(*) FROM fact_events) AS event_rows,
+       (SELECT count(*) FROM fact_orders) AS order_rows,
+       (SELECT count(*) FROM activity) AS user_keys,
+       (SELECT count(*) FROM activity WHERE total_orders IS NULL) AS keys_without_orders,
+       (SELECT count(*) FROM activity WHERE total_sessions = 0) AS zero_session_keys,
+       (SELECT count(*) FROM activity WHERE total_sessions > 0 AND total_orders / total_sessions > 1)
+         AS rate_above_one,
+       coalesce((SELECT total_events FROM activity WHERE user_key = '||'), 0) AS anonymous_events,
+       (SELECT count(DISTINCT user_key) FROM fact_orders
+         WHERE user_key NOT IN (SELECT user_key FROM activity)) AS dropped_order_keys,
+       (SELECT sum(total_revenue) FROM activity
+         WHERE total_revenue IS NOT NULL AND NOT isnan(total_revenue)) AS snapshot_revenue,
+       (SELECT sum(order_value) FROM fact_orders
+         WHERE order_value IS NOT NULL AND NOT isnan(order_value)) AS fact_revenue"""
+)
+
+USER_KEY_SPLITS_SQL = _with(
+    f"""SELECT user_id, count(DISTINCT user_key) AS user_keys, sum(e) AS event_rows, sum(o) AS order_rows,
+       max(CASE WHEN user_key = user_id || '||' THEN 1 ELSE 0 END) AS keys_without_email
+FROM (SELECT user_id, {_key()} AS user_key, 1 AS e, 0 AS o FROM fact_events WHERE user_id IS NOT NULL
+      UNION ALL
+      SELECT user_id, user_key, 0, 1 FROM fact_orders WHERE user_id IS NOT NULL) r
+GROUP BY user_id
+HAVING count(DISTINCT user_key) >= 2"""
+)
+
+DAILY_EVENT_COUNTS_SQL = _with(
+    f"""SELECT event_date, event_name, count(*) AS events, count(DISTINCT {_key()}) AS user_keys,
+       count(DISTINCT session_id) AS sessions
+FROM fact_events GROUP BY event_date, event_name"""
+)
+
+DAILY_ORDER_REVENUE_SQL = _with(
+    """SELECT order_date, count(*) AS order_rows, count(DISTINCT order_id) AS orders,
+       sum(order_value) AS revenue, sum(items_purchased) AS items, count(DISTINCT user_key) AS buyers
+FROM fact_orders GROUP BY order_date"""
+)
+
+SESSION_ROLLUP_SQL = _with(
+    f"""SELECT session_id,
+       count(*) FILTER (WHERE is_event) AS events,
+       count(*) FILTER (WHERE is_page) AS page_views,
+       min(timestamp) AS first_event_at, max(timestamp) AS last_event_at,
+       count(DISTINCT user_key) AS user_keys, count(DISTINCT order_id) AS orders,
+       sum(order_value) AS revenue
+FROM (SELECT session_id, TRUE AS is_event, event_name = 'page_view' AS is_page, timestamp,
+             {_key()} AS user_key, CAST(NULL AS VARCHAR) AS order_id, CAST(NULL AS DOUBLE) AS order_value
+      FROM fact_events WHERE session_id IS NOT NULL
+      UNION ALL
+      SELECT session_id, FALSE, FALSE, CAST(NULL AS TIMESTAMP), user_key, order_id, order_value
+      FROM fact_orders WHERE session_id IS NOT NULL) u
+GROUP BY session_id"""
+)
+
+IDENTIFIES_SCAN_SQL = f"""SELECT message_id, anonymous_id, user_id, email, {_key()} AS user_key,
+       {_ts('timestamp')} AS timestamp,
+       context_traits.plan AS plan, context_traits.country AS country,
+       context_traits.marketing_opt_in AS marketing_opt_in, received_at
+FROM identifies"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import parse_timestamp, utc_date
-from shoplens.operators import facts, metrics, prepare, ranking, rollups
+from shoplens.operators import facts, metrics, prepare, ranking, reports, rollups
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sources.raw import read_raw_table
 
@@ -209,3 +209,55 @@ def rfm_scores(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFr
 def approx_rfm_scores(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     """RFM quintile scores from approximate quantile cuts."""
     return ranking.approx_rfm_scores(user_stats(spark, location, as_of=as_of))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def raw_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """Dirt counts per raw input."""
+    return reports.raw_quality_report(
+        read_raw_table(spark, location, "page_views"),
+        read_raw_table(spark, location, "tracks"),
+        read_raw_table(spark, location, "order_completed"),
+    )
+
+
+def orders_outside_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Keys with orders but no events."""
+    return reports.orders_outside_snapshot(_fact_events(spark, location), _fact_orders(spark, location))
+
+
+def snapshot_summary(spark: SparkSession, location: str) -> DataFrame:
+    """One-row reconciliation of the snapshot against its facts."""
+    return reports.snapshot_summary(_fact_events(spark, location), _fact_orders(spark, location))
+
+
+def user_key_splits(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts split over several user keys."""
+    return reports.user_key_splits(_fact_events(spark, location), _fact_orders(spark, location))
+
+
+def daily_event_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Events, keys and sessions per event date and name."""
+    return reports.daily_event_counts(_fact_events(spark, location))
+
+
+def approx_daily_active_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Events and sketched distinct keys and sessions per event date."""
+    return reports.approx_daily_active_keys(_fact_events(spark, location))
+
+
+def daily_order_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, revenue, items and buyers per order date."""
+    return reports.daily_order_revenue(_fact_orders(spark, location))
+
+
+def session_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Activity, orders and revenue per session id."""
+    return reports.session_rollup(_fact_events(spark, location), _fact_orders(spark, location))
+
+
+def identifies_scan(spark: SparkSession, location: str) -> DataFrame:
+    """Identify calls with parsed time, user key and flattened traits."""
+    return reports.identifies_scan(read_raw_table(spark, location, "identifies"))
