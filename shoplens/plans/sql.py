@@ -301,3 +301,51 @@ IDENTIFIES_SCAN_SQL = f"""SELECT message_id, anonymous_id, user_id, email, {_key
        context_traits.plan AS plan, context_traits.country AS country,
        context_traits.marketing_opt_in AS marketing_opt_in, received_at
 FROM identifies"""
+
+
+def _tokens_to_null(col: str) -> str:
+    tokens = ", ".join(
+        "'" + t + "'"
+        for t in (
+            "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+            "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+        )
+    )
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END"
+
+
+# A blank CSV field reads back as NULL.
+TRACKS_CSV_SCAN_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"nullif({c}, '') AS {c}"
+        for c in (
+            "message_id", "anonymous_id", "user_id", "email", "context_session_id", "timestamp",
+            "event_name", "properties", "context_user_agent", "context_library_name",
+        )
+    )
+    + ", received_at FROM tracks"
+)
+
+ORDERS_OBJECT_CSV_SCAN_SQL = f"""SELECT {_tokens_to_null('message_id')} AS message_id,
+       {_tokens_to_null('order_id')} AS order_id,
+       {_tokens_to_null('anonymous_id')} AS anonymous_id,
+       {_tokens_to_null('user_id')} AS user_id,
+       {_tokens_to_null('email')} AS email,
+       {_tokens_to_null('context_session_id')} AS context_session_id,
+       {_tokens_to_null('timestamp')} AS timestamp,
+       {_num(_tokens_to_null('order_value'))} AS order_value,
+       {_tokens_to_null('items_purchased')} AS items_purchased,
+       strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') AS received_at
+FROM order_completed"""
+
+IDENTIFIES_LANDING_SQL = """SELECT message_id, anonymous_id, user_id, email, timestamp,
+       strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') AS received_at
+FROM identifies"""
+
+
+def snapshot_two_dates_sql(first: str, second: str) -> str:
+    """Snapshots for two run dates stacked, as stored in one date-partitioned location."""
+    return _with(
+        _snapshot_select("activity", first) + "\nUNION ALL\n" + _snapshot_select("activity", second)
+    )

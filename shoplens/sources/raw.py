@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.csv import read_csv_dataset
 from shoplens.sources.schemas import RAW_SCHEMAS, require_columns
 
 RAW_TABLES = ("page_views", "tracks", "order_completed", "identifies")
@@ -47,7 +48,11 @@ def read_raw_table(spark: SparkSession, location: str, table: str, fmt: str = "p
     """Read one raw table from a landing location, binding columns by name."""
     if table not in RAW_SCHEMAS:
         raise ValueError(f"unknown raw table '{table}'; expected one of {sorted(RAW_SCHEMAS)}")
-    df = spark.read.format(fmt).load(raw_table_path(location, table, fmt))
+    path = raw_table_path(location, table, fmt)
+    if fmt == "csv":
+        df = read_csv_dataset(spark, path, schema=table)
+    else:
+        df = spark.read.format(fmt).load(path)
     return conform_raw(df, table)
 
 
