@@ -349,3 +349,52 @@ def snapshot_two_dates_sql(first: str, second: str) -> str:
     return _with(
         _snapshot_select("activity", first) + "\nUNION ALL\n" + _snapshot_select("activity", second)
     )
+
+
+_IDENTITY_CTE = """
+id_rows AS (
+  SELECT list_filter([CASE WHEN anonymous_id IS NOT NULL THEN 'anonymous_id:' || anonymous_id END,
+                      CASE WHEN user_id IS NOT NULL THEN 'user_id:' || user_id END,
+                      CASE WHEN email IS NOT NULL THEN 'email:' || lower(email) END], lambda x: x IS NOT NULL) AS ids
+  FROM (SELECT anonymous_id, user_id, email FROM identifies
+        UNION ALL SELECT anonymous_id, user_id, email FROM page_views
+        UNION ALL SELECT anonymous_id, user_id, email FROM tracks
+        UNION ALL SELECT anonymous_id, user_id, email FROM order_completed) r
+), id_nodes AS (
+  SELECT DISTINCT unnest(ids) AS node FROM id_rows
+), id_edges AS (
+  SELECT DISTINCT a AS src, b AS dst FROM (
+    SELECT ids[1] AS a, unnest(ids[2:]) AS b FROM id_rows WHERE len(ids) >= 2
+    UNION ALL
+    SELECT unnest(ids[2:]) AS a, ids[1] AS b FROM id_rows WHERE len(ids) >= 2)
+  WHERE a <> b
+), reach(node, label) AS (
+  SELECT node, node FROM id_nodes
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN id_edges e ON e.src = r.node
+), person AS (
+  SELECT node, min(label) AS person_id FROM reach GROUP BY node
+), sized AS (
+  SELECT node, person_id, count(*) OVER (PARTITION BY person_id) AS component_size FROM person
+)"""
+
+IDENTITY_STITCHING_SQL = f"""WITH RECURSIVE {_IDENTITY_CTE}
+SELECT split_part(node, ':', 1) AS id_type, substr(node, strpos(node, ':') + 1) AS id_value,
+       person_id, component_size
+FROM sized"""
+
+STITCHED_USER_STATS_SQL = f"""WITH RECURSIVE {_IDENTITY_CTE}, {TYPED_INPUTS},
+stitched AS (
+  SELECT p.person_id, 1 AS e, f.session_id, f.timestamp, CAST(NULL AS VARCHAR) AS order_id,
+         CAST(NULL AS DOUBLE) AS order_value
+  FROM fact_events f LEFT JOIN person p
+    ON p.node = coalesce('anonymous_id:' || f.anonymous_id, 'user_id:' || f.user_id, 'email:' || lower(f.email))
+  UNION ALL
+  SELECT p.person_id, 0, NULL, NULL, o.order_id, o.order_value
+  FROM fact_orders o LEFT JOIN person p
+    ON p.node = coalesce('anonymous_id:' || o.anonymous_id, 'user_id:' || o.user_id, 'email:' || lower(o.email))
+)
+SELECT person_id, sum(e) AS total_events, count(DISTINCT session_id) AS total_sessions,
+       min(timestamp) AS event_first_timestamp, max(timestamp) AS event_last_timestamp,
+       count(DISTINCT order_id) AS total_orders, sum(order_value) AS total_revenue
+FROM stitched GROUP BY person_id"""

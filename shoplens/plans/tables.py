@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import parse_timestamp, utc_date
-from shoplens.operators import facts, metrics, prepare, ranking, reports, rollups
+from shoplens.operators import facts, identity, metrics, prepare, ranking, reports, rollups
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sources.raw import read_raw_table
 
@@ -261,3 +261,19 @@ def session_rollup(spark: SparkSession, location: str) -> DataFrame:
 def identifies_scan(spark: SparkSession, location: str) -> DataFrame:
     """Identify calls with parsed time, user key and flattened traits."""
     return reports.identifies_scan(read_raw_table(spark, location, "identifies"))
+
+
+# ---------------------------------------------------------------- identities
+
+
+def identity_stitching(spark: SparkSession, location: str) -> DataFrame:
+    """Identifiers grouped into persons through shared rows."""
+    return identity.identity_stitching(
+        *[read_raw_table(spark, location, t) for t in ("identifies", "page_views", "tracks", "order_completed")]
+    )
+
+
+def stitched_user_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Activity and revenue per stitched person."""
+    persons = identity_stitching(spark, location)
+    return identity.stitched_user_stats(_fact_events(spark, location), _fact_orders(spark, location), persons)
