@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import parse_timestamp, utc_date
-from shoplens.operators import facts, identity, metrics, prepare, ranking, reports, rollups
+from shoplens.operators import dimensions, facts, identity, metrics, prepare, ranking, reports, rollups, segments
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sources.raw import read_raw_table
 
@@ -277,3 +277,22 @@ def stitched_user_stats(spark: SparkSession, location: str) -> DataFrame:
     """Activity and revenue per stitched person."""
     persons = identity_stitching(spark, location)
     return identity.stitched_user_stats(_fact_events(spark, location), _fact_orders(spark, location), persons)
+
+
+# ---------------------------------------------------------------- dimensions and segments
+
+
+def tracks_with_hashed_user_key(spark: SparkSession, location: str) -> DataFrame:
+    """Every tracks row with its text key and its hashed key."""
+    tracks = read_raw_table(spark, location, "tracks").select("message_id", "anonymous_id", "user_id", "email")
+    return dimensions.with_hashed_user_key(tracks.withColumn("user_key", user_key("user_id", "email")))
+
+
+def user_dimension(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts from identify calls with their latest email and traits."""
+    return dimensions.user_dimension(read_raw_table(spark, location, "identifies"))
+
+
+def rfm_segments(spark: SparkSession, location: str, as_of: AsOf = None, k: int = 5) -> DataFrame:
+    """Snapshot buyers clustered into ``k`` segments by recency, frequency and value."""
+    return segments.rfm_segments(user_stats(spark, location, as_of=as_of), k=k)
