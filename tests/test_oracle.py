@@ -1,0 +1,103 @@
+"""Every result with a SQL statement is compared with DuckDB over the sf0.01 tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from shoplens.plans import jobs, tables
+from shoplens.plans import sql as ref
+
+AS_OF = "2024-04-01"
+
+CASES = {
+    "tracks_with_user_key": (tables.tracks_with_user_key, ref.TRACKS_WITH_USER_KEY_SQL),
+    "parsed_track_timestamps": (tables.parsed_track_timestamps, ref.PARSED_TRACK_TIMESTAMPS_SQL),
+    "order_measures": (tables.order_measures, ref.ORDER_MEASURES_SQL),
+    "typed_page_views": (tables.typed_page_views, ref.TYPED_PAGE_VIEWS_SQL),
+    "typed_tracks": (tables.typed_tracks, ref.TYPED_TRACKS_SQL),
+    "typed_orders": (tables.typed_orders, ref.TYPED_ORDERS_SQL),
+    "page_events": (tables.page_events, ref.PAGE_EVENTS_SQL),
+    "track_events": (tables.track_events, ref.TRACK_EVENTS_SQL),
+    "order_dates": (tables.order_dates, ref.ORDER_DATES_SQL),
+    "union_events": (tables.union_events, ref.UNION_EVENTS_SQL),
+    "fact_events": (tables.fact_events, ref.FACT_EVENTS_SQL),
+    "fact_orders": (tables.fact_orders, ref.FACT_ORDERS_SQL),
+    "user_event_rollup": (tables.user_event_rollup, ref.USER_EVENT_ROLLUP_SQL),
+    "user_order_rollup": (tables.user_order_rollup, ref.USER_ORDER_ROLLUP_SQL),
+    "user_activity": (tables.user_activity, ref.USER_ACTIVITY_SQL),
+    "average_order_value": (tables.average_order_value, ref.AVERAGE_ORDER_VALUE_SQL),
+    "conversion_rate": (tables.conversion_rate, ref.CONVERSION_RATE_SQL),
+    "event_recency": (lambda s, d: tables.event_recency(s, d, AS_OF), ref.event_recency_sql(AS_OF)),
+    "order_recency": (lambda s, d: tables.order_recency(s, d, AS_OF), ref.order_recency_sql(AS_OF)),
+    "snapshot_stamp": (lambda s, d: tables.snapshot_stamp(s, d, AS_OF), ref.snapshot_stamp_sql(AS_OF)),
+    "user_stats": (lambda s, d: tables.user_stats(s, d, AS_OF), ref.user_stats_sql(AS_OF)),
+    "user_stats_from_raw": (lambda s, d: tables.user_stats_from_raw_tables(s, d, AS_OF), ref.user_stats_sql(AS_OF)),
+    "user_stats_rounded": (lambda s, d: tables.user_stats_rounded(s, d, AS_OF), ref.user_stats_rounded_sql(AS_OF)),
+    "top_revenue_users": (lambda s, d: tables.top_revenue_users(s, d, AS_OF), ref.top_revenue_users_sql(AS_OF)),
+    "rfm_scores": (lambda s, d: tables.rfm_scores(s, d, AS_OF), ref.rfm_scores_sql(AS_OF)),
+    "raw_quality_report": (tables.raw_quality_report, ref.RAW_QUALITY_REPORT_SQL),
+    "orders_outside_snapshot": (tables.orders_outside_snapshot, ref.ORDERS_OUTSIDE_SNAPSHOT_SQL),
+    "snapshot_summary": (tables.snapshot_summary, ref.SNAPSHOT_SUMMARY_SQL),
+    "user_key_splits": (tables.user_key_splits, ref.USER_KEY_SPLITS_SQL),
+    "daily_event_counts": (tables.daily_event_counts, ref.DAILY_EVENT_COUNTS_SQL),
+    "daily_order_revenue": (tables.daily_order_revenue, ref.DAILY_ORDER_REVENUE_SQL),
+    "session_rollup": (tables.session_rollup, ref.SESSION_ROLLUP_SQL),
+    "identifies_scan": (tables.identifies_scan, ref.IDENTIFIES_SCAN_SQL),
+    "identity_stitching": (tables.identity_stitching, ref.IDENTITY_STITCHING_SQL),
+    "stitched_user_stats": (tables.stitched_user_stats, ref.STITCHED_USER_STATS_SQL),
+    "fact_events_job": (jobs.fact_events_job, ref.FACT_EVENTS_SQL),
+    "fact_orders_job": (jobs.fact_orders_job, ref.FACT_ORDERS_SQL),
+    "user_stats_snapshot_job": (
+        lambda s, d: jobs.user_stats_snapshot_job(s, d, as_of=AS_OF, show_preview=False),
+        ref.user_stats_sql(AS_OF),
+    ),
+}
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, float):
+        return round(v, 6)
+    return v
+
+
+def _rows(rows):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((0, "") if v is None else (1, str(v)) for v in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+@pytest.fixture(scope="module")
+def duck(tables_root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    folder = os.path.join(tables_root, "sf0.01")
+    for name in ("page_views", "tracks", "order_completed", "identifies"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con, folder
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, duck, name):
+    con, folder = duck
+    fn, sql = CASES[name]
+    df = fn(spark, folder)
+    rel = con.sql(sql)
+    assert list(df.columns) == list(rel.columns)
+    got, want = _rows(df.collect()), _rows(rel.fetchall())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
