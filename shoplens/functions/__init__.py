@@ -7,13 +7,11 @@ mode on or off.
 
 from shoplens.functions.keys import hashed_user_key, user_key
 from shoplens.functions.parsing import (
-    special_value_flags,
     DEFAULT_TIMESTAMP_PATTERN,
     DEFAULT_TIMESTAMP_ZONE,
     days_between,
     is_numeric_text,
     parse_timestamp,
-    to_decimal_amount,
     to_double,
     to_truncated_int,
     utc_date,
@@ -26,7 +24,6 @@ __all__ = [
     "hashed_user_key",
     "is_numeric_text",
     "parse_timestamp",
-    "to_decimal_amount",
     "to_double",
     "to_truncated_int",
     "user_key",

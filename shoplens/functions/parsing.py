@@ -19,9 +19,6 @@ _MICROS_PER_DAY = 86_400_000_000
 # Numeric text: optional surrounding white space, an optional sign, then a
 # decimal number with optional exponent, or the words NaN / Infinity.
 _NUMERIC_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
-_NAN_TEXT = r"^\s*NaN\s*$"
-_POS_INF_TEXT = r"^\s*\+?Infinity\s*$"
-_NEG_INF_TEXT = r"^\s*-Infinity\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,15 +67,3 @@ def to_double(text: Column | str) -> Column:
 def to_truncated_int(text: Column | str) -> Column:
     """Numeric text truncated toward zero to int; NULL when not numeric or out of the int range."""
     return to_double(text).try_cast("int")
-
-
-def to_decimal_amount(text: Column | str, scale: int = 18) -> Column:
-    """Finite numeric text as an exact decimal(38, scale); NULL for NaN, Infinity and non-numbers."""
-    c = _col(text)
-    return F.when(is_numeric_text(c), c.try_cast(f"decimal(38,{scale})"))
-
-
-def special_value_flags(text: Column | str) -> tuple[Column, Column, Column]:
-    """Flags (is NaN, is +Infinity, is -Infinity) for numeric text."""
-    c = _col(text)
-    return c.rlike(_NAN_TEXT), c.rlike(_POS_INF_TEXT), c.rlike(_NEG_INF_TEXT)

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from shoplens.sinks.locations import shared_work_dir
 
-ID_TYPES = ("anonymous_id", "user_id", "email")
-
-
 def _label_parts() -> list[Column]:
     return [
         F.concat(F.lit("anonymous_id:"), F.col("anonymous_id")),

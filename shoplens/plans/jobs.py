@@ -7,8 +7,8 @@ their table, and the snapshot job replaces only the partition of its run date.
 
 Run from the command line::
 
-    spark-submit -m shoplens.plans.jobs snapshot --input s3a://shop/raw \\
-        --output s3a://shop/gold/user_stats --as-of 2024-04-01
+    spark-submit --py-files shoplens.zip shoplens/plans/jobs.py snapshot \\
+        --input s3a://shop/raw --output s3a://shop/gold/user_stats --as-of 2024-04-01
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from shoplens.operators import facts, prepare
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sinks.locations import fresh_location
 from shoplens.sinks.parquet import read_snapshot, write_snapshot, write_table
-from shoplens.sources.raw import read_raw_table
+from shoplens.sources.raw import read_raw_table, read_raw_tables
 from shoplens.sources.schemas import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA
 
 
@@ -74,11 +74,10 @@ def user_stats_snapshot_job(
     """
     run_date = _run_date(as_of)
     destination = destination or fresh_location(spark, "user_stats")
-    pages = read_raw_table(spark, source, "page_views", fmt)
-    tracks = read_raw_table(spark, source, "tracks", fmt)
-    orders = read_raw_table(spark, source, "order_completed", fmt)
-    read_raw_table(spark, source, "identifies", fmt)
-    snapshot = user_stats_from_raw(pages, tracks, orders, as_of=run_date, revenue_scale=revenue_scale)
+    raw = read_raw_tables(spark, source, fmt, with_identifies=True)
+    snapshot = user_stats_from_raw(
+        raw.page_views, raw.tracks, raw.order_completed, as_of=run_date, revenue_scale=revenue_scale
+    )
     write_snapshot(snapshot, destination)
     stored = read_snapshot(spark, destination, as_of=run_date)
     if show_preview:

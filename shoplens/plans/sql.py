@@ -398,3 +398,8 @@ SELECT person_id, sum(e) AS total_events, count(DISTINCT session_id) AS total_se
        min(timestamp) AS event_first_timestamp, max(timestamp) AS event_last_timestamp,
        count(DISTINCT order_id) AS total_orders, sum(order_value) AS total_revenue
 FROM stitched GROUP BY person_id"""
+
+
+def preview_sql(as_of: str, n: int = 10) -> str:
+    """The ``n`` smallest-keyed snapshot rows."""
+    return _with(f"SELECT * FROM ({_snapshot_select('activity', as_of)}) s ORDER BY user_key LIMIT {n}")

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from shoplens.sources.csv import read_csv_dataset
 from shoplens.sources.schemas import RAW_SCHEMAS, require_columns
 
-RAW_TABLES = ("page_views", "tracks", "order_completed", "identifies")
-
-
 def raw_table_path(location: str, table: str, fmt: str = "parquet") -> str:
     """Path of one raw dataset below a landing location."""
     return f"{location.rstrip('/')}/{table}.{fmt}"
