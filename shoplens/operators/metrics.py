@@ -1,7 +1,7 @@
 """Derived per-user metrics and the per-user snapshot.
 
-The snapshot keeps the counting rules of the original daily job, including
-the ones that look surprising:
+The snapshot's counting rules are deliberate, including the ones that look
+surprising:
 
 * a key with events but no orders has NULL (not 0) orders, revenue, average
   order value, order times and order recency;

@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the results of :mod:`shoplens.plans.tables`.
+"""The results of :mod:`shoplens.plans.tables` restated as DuckDB SQL, for independent checks.
 
 Each constant is one self-contained query over the raw tables registered as
 views under their own names (``page_views``, ``tracks``, ``order_completed``,
