@@ -403,3 +403,52 @@ FROM stitched GROUP BY person_id"""
 def preview_sql(as_of: str, n: int = 10) -> str:
     """The ``n`` smallest-keyed snapshot rows."""
     return _with(f"SELECT * FROM ({_snapshot_select('activity', as_of)}) s ORDER BY user_key LIMIT {n}")
+
+
+CHECKOUT_FUNNEL_SQL = _with(
+    r""", ev AS (
+  SELECT event_date AS day, session_id,
+         max(CASE WHEN regexp_replace(lower(trim(event_name)), '\s+', '_', 'g') = 'product_viewed' THEN 1 ELSE 0 END) AS v,
+         max(CASE WHEN regexp_replace(lower(trim(event_name)), '\s+', '_', 'g') = 'product_added' THEN 1 ELSE 0 END) AS a,
+         max(CASE WHEN regexp_replace(lower(trim(event_name)), '\s+', '_', 'g') = 'checkout_started' THEN 1 ELSE 0 END) AS c
+  FROM fact_events WHERE session_id IS NOT NULL AND event_date IS NOT NULL GROUP BY 1, 2
+), od AS (
+  SELECT DISTINCT order_date AS day, session_id FROM fact_orders
+  WHERE session_id IS NOT NULL AND order_date IS NOT NULL
+), per AS (
+  SELECT ev.*, CASE WHEN od.session_id IS NULL THEN 0 ELSE 1 END AS o
+  FROM ev LEFT JOIN od ON od.day = ev.day AND od.session_id = ev.session_id
+)
+SELECT day AS event_date, count(*) AS sessions, sum(v) AS product_viewed_sessions,
+       sum(a) AS product_added_sessions, sum(c) AS checkout_started_sessions, sum(o) AS ordered_sessions,
+       count(*) FILTER (WHERE v = 1 AND a = 1 AND c = 1 AND o = 1) AS full_funnel_sessions
+FROM per GROUP BY day"""
+)
+
+COHORT_RETENTION_SQL = _with(
+    f""", key_weeks AS (
+  SELECT DISTINCT {_key()} AS user_key, CAST(date_trunc('week', event_date) AS DATE) AS week
+  FROM fact_events WHERE event_date IS NOT NULL
+), firsts AS (
+  SELECT week, min(week) OVER (PARTITION BY user_key) AS first FROM key_weeks
+)
+SELECT first AS cohort_week, count(*) FILTER (WHERE week = first) AS cohort_keys,
+       count(*) FILTER (WHERE week - first = 7) AS week_1_keys,
+       count(*) FILTER (WHERE week - first = 14) AS week_2_keys,
+       count(*) FILTER (WHERE week - first = 28) AS week_4_keys,
+       count(*) FILTER (WHERE week - first = 56) AS week_8_keys
+FROM firsts GROUP BY first"""
+)
+
+
+def _late(table: str) -> str:
+    delay = f"(epoch(received_at) - epoch({_ts('timestamp')}))"
+    return f"""SELECT '{table}' AS table_name, CAST(timezone('UTC', received_at) AS DATE) AS received_date,
+       CASE WHEN {delay} IS NULL THEN 'unparsed' WHEN {delay} < 0 THEN 'client_ahead'
+            WHEN {delay} < 3600 THEN 'under_1h' WHEN {delay} < 86400 THEN '1h_to_1d'
+            WHEN {delay} < 604800 THEN '1d_to_7d' ELSE 'over_7d' END AS lateness,
+       count(*) AS rows
+FROM {table} GROUP BY ALL"""
+
+
+LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL\n".join(_late(t) for t in ("page_views", "tracks", "order_completed"))

@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import parse_timestamp, utc_date
-from shoplens.operators import dimensions, facts, identity, metrics, prepare, ranking, reports, rollups, segments
+from shoplens.operators import (
+    behaviour,
+    dimensions,
+    facts,
+    identity,
+    metrics,
+    prepare,
+    ranking,
+    reports,
+    rollups,
+    segments,
+)
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sources.raw import read_raw_table
 
@@ -296,3 +307,25 @@ def user_dimension(spark: SparkSession, location: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, location: str, as_of: AsOf = None, k: int = 5) -> DataFrame:
     """Snapshot buyers clustered into ``k`` segments by recency, frequency and value."""
     return segments.rfm_segments(user_stats(spark, location, as_of=as_of), k=k)
+
+
+# ---------------------------------------------------------------- behaviour
+
+
+def checkout_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Sessions per day reaching each checkout step and an order."""
+    return behaviour.checkout_funnel(_fact_events(spark, location), _fact_orders(spark, location))
+
+
+def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly cohorts of user keys and how many return in later weeks."""
+    return behaviour.cohort_retention(_fact_events(spark, location))
+
+
+def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
+    """Rows per feed, receipt date and lateness band."""
+    return behaviour.late_arrival_report(
+        read_raw_table(spark, location, "page_views"),
+        read_raw_table(spark, location, "tracks"),
+        read_raw_table(spark, location, "order_completed"),
+    )
