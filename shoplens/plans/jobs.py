@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import facts, prepare
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
+from shoplens.plans.tuning import apply_scale_settings
 from shoplens.sinks.locations import fresh_location
 from shoplens.sinks.parquet import read_snapshot, write_snapshot, write_table
 from shoplens.sources.raw import read_raw_table, read_raw_tables
@@ -94,9 +95,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", help="format of the raw tables (parquet or csv)")
     parser.add_argument("--as-of", default=None, help="run date, yyyy-MM-dd (snapshot only; default today UTC)")
     parser.add_argument("--revenue-scale", type=int, default=None, help="round revenue to this many decimals")
+    parser.add_argument(
+        "--size-from-input",
+        action="store_true",
+        help="set shuffle partitions and adaptive execution from the raw input's size",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"shoplens-{args.job}").getOrCreate()
     try:
+        if args.size_from_input:
+            apply_scale_settings(spark, args.input)
         if args.job == "fact-events":
             fact_events_job(spark, args.input, args.output, args.format)
         elif args.job == "fact-orders":
