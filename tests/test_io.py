@@ -150,3 +150,19 @@ def test_fact_jobs_replace_on_rerun(spark, scratch, tables_root):
     n2 = jobs.fact_orders_job(spark, source, f"{scratch}/fo").count()
     raw = spark.read.parquet(f"{source}/order_completed.parquet").count()
     assert n1 == n2 == raw
+
+
+def test_snapshot_job_rerun_after_interrupted_run(spark, scratch, tables_root):
+    source = os.path.join(tables_root, "sf0.001")
+    out = f"{scratch}/user_stats"
+    first = jobs.user_stats_snapshot_job(spark, source, out, as_of="2024-04-01", show_preview=False)
+    expected = sorted(tuple(r) for r in first.collect())
+    # Leftovers of a run stopped midway: a stray data file in the date's folder and a staging folder.
+    stray = spark.read.parquet(f"{out}/snapshot_date=2024-04-01").limit(3)
+    stray.write.mode("overwrite").parquet(f"{scratch}/stray")
+    stray_file = next(f for f in os.listdir(f"{scratch}/stray") if f.endswith(".parquet"))
+    os.rename(f"{scratch}/stray/{stray_file}", f"{out}/snapshot_date=2024-04-01/part-99999-interrupted.parquet")
+    os.makedirs(f"{out}/.spark-staging-interrupted/snapshot_date=2024-04-01")
+    assert read_snapshot(spark, out, as_of="2024-04-01").count() == len(expected) + 3
+    again = jobs.user_stats_snapshot_job(spark, source, out, as_of="2024-04-01", show_preview=False)
+    assert sorted(tuple(r) for r in again.collect()) == expected
