@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_timestamp(
     text: Column | str,
-    pattern: str = DEFAULT_TIMESTAMP_PATTERN,
+    pattern: str | None = DEFAULT_TIMESTAMP_PATTERN,
     zone: str = DEFAULT_TIMESTAMP_ZONE,
 ) -> Column:
     """Parse timestamp text that exactly matches ``pattern`` as a time in ``zone``.
@@ -36,7 +36,13 @@ def parse_timestamp(
     same instant whatever the session time zone is. Text that does not match
     the whole pattern (other layouts, unpadded fields, junk, blanks, invalid
     dates) gives NULL instead of an error.
+
+    With ``pattern=None`` Spark's own timestamp parser is used instead: it
+    accepts ISO-8601 forms with fractions and offsets, reads text without an
+    offset in the session time zone, and ignores ``zone``.
     """
+    if pattern is None:
+        return _col(text).try_cast("timestamp")
     stamped = F.concat(_col(text), F.lit(" " + zone))
     return F.try_to_timestamp(stamped, F.lit(pattern + " VV"))
 

@@ -26,7 +26,7 @@ def with_parsed_timestamp(
     df: DataFrame,
     src: str = "timestamp",
     dst: str = "timestamp",
-    pattern: str = DEFAULT_TIMESTAMP_PATTERN,
+    pattern: str | None = DEFAULT_TIMESTAMP_PATTERN,
     zone: str = DEFAULT_TIMESTAMP_ZONE,
 ) -> DataFrame:
     """Replace or add ``dst`` with ``src`` parsed as a timestamp.
@@ -57,19 +57,19 @@ def with_order_measures(df: DataFrame) -> DataFrame:
     )
 
 
-def typed_page_views(page_views: DataFrame, pattern: str = DEFAULT_TIMESTAMP_PATTERN) -> DataFrame:
+def typed_page_views(page_views: DataFrame, pattern: str | None = DEFAULT_TIMESTAMP_PATTERN) -> DataFrame:
     """Page views with the client timestamp parsed; all other columns unchanged."""
     require_columns(page_views, "page_views")
     return with_parsed_timestamp(page_views, pattern=pattern)
 
 
-def typed_tracks(tracks: DataFrame, pattern: str = DEFAULT_TIMESTAMP_PATTERN) -> DataFrame:
+def typed_tracks(tracks: DataFrame, pattern: str | None = DEFAULT_TIMESTAMP_PATTERN) -> DataFrame:
     """Tracks with the client timestamp parsed; all other columns unchanged."""
     require_columns(tracks, "tracks")
     return with_parsed_timestamp(tracks, pattern=pattern)
 
 
-def typed_orders(orders: DataFrame, pattern: str = DEFAULT_TIMESTAMP_PATTERN) -> DataFrame:
+def typed_orders(orders: DataFrame, pattern: str | None = DEFAULT_TIMESTAMP_PATTERN) -> DataFrame:
     """Completed orders with time, amount and item count typed; other columns unchanged."""
     require_columns(orders, "order_completed")
     return with_order_measures(with_parsed_timestamp(orders, pattern=pattern))
@@ -79,7 +79,7 @@ def prepare_inputs(
     page_views: DataFrame,
     tracks: DataFrame,
     orders: DataFrame,
-    pattern: str = DEFAULT_TIMESTAMP_PATTERN,
+    pattern: str | None = DEFAULT_TIMESTAMP_PATTERN,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Type the three raw inputs once, in one projection each."""
     return (

@@ -18,7 +18,7 @@ def user_stats_from_raw(
     orders: DataFrame,
     as_of: dt.date | str | None = None,
     revenue_scale: int | None = None,
-    pattern: str = DEFAULT_TIMESTAMP_PATTERN,
+    pattern: str | None = DEFAULT_TIMESTAMP_PATTERN,
     approximate: bool = False,
 ) -> DataFrame:
     """Type the raw inputs once, build both facts and reduce them to the snapshot.

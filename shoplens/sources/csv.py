@@ -76,16 +76,24 @@ def read_csv_dataset(
     path: str,
     schema: T.StructType | str | None = None,
     multi_line: bool = False,
+    infer_schema: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header, binding columns by header name.
 
     ``schema`` gives the wanted column order and types: a ``StructType``, the
     name of a raw table (``'tracks'``, ...), or ``None`` to keep every column as
     text. Values that do not convert become NULL. Repeated lines stay repeated.
+
+    ``infer_schema=True`` (without ``schema``) lets Spark guess column types in
+    an extra pass over the data; note that an all-digit identifier column then
+    loses its leading zeros.
     """
     if isinstance(schema, str):
         schema = RAW_SCHEMAS[schema]
-    df = _text_reader(spark, multi_line).csv(path)
+    reader = _text_reader(spark, multi_line)
+    if infer_schema and schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    df = reader.csv(path)
     if schema is None:
         return df
     return _convert(df, schema)

@@ -130,3 +130,11 @@ def test_hashed_user_key_matches_independent_hash(spark):
         expected = hashlib.sha256(json.dumps(obj, separators=(",", ":")).encode()).hexdigest()
         assert h == expected
     assert len(set(got)) == len(got)
+
+
+def test_default_parser_when_no_pattern(spark, session_conf):
+    session_conf("spark.sql.session.timeZone", "UTC")
+    df = spark.createDataFrame([("2024-01-05T10:00:00.123Z",), ("2024-01-05 10:00:00",), ("junk",)], "t string")
+    rows = df.select(F.unix_micros(parse_timestamp("t", pattern=None)).alias("us")).collect()
+    base = int((dt.datetime(2024, 1, 5, 10) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    assert [r.us for r in rows] == [base + 123_000, base, None]

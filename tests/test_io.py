@@ -166,3 +166,11 @@ def test_snapshot_job_rerun_after_interrupted_run(spark, scratch, tables_root):
     assert read_snapshot(spark, out, as_of="2024-04-01").count() == len(expected) + 3
     again = jobs.user_stats_snapshot_job(spark, source, out, as_of="2024-04-01", show_preview=False)
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_csv_scan_can_infer_types(spark, scratch):
+    _write(f"{scratch}/inf/a.csv", "user_id,n,x\n0010,1,2.5\n0020,2,3.5\n")
+    inferred = read_csv_dataset(spark, f"{scratch}/inf", infer_schema=True)
+    assert dict(inferred.dtypes) == {"user_id": "int", "n": "int", "x": "double"}
+    as_text = read_csv_dataset(spark, f"{scratch}/inf")
+    assert [r.user_id for r in as_text.orderBy("n").collect()] == ["0010", "0020"]
