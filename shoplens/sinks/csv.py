@@ -34,8 +34,9 @@ def land_csv_dataset(spark: SparkSession, source: str, destination: str, multi_l
 
     Every row and every text value is kept as it is: all columns are read and
     written as text, so no type conversion can alter a value. The copy runs as
-    a distributed job, one task per input split, and commits atomically at the
-    destination (an interrupted run leaves the old content or the new one).
+    a distributed job, one task per input split. Spark clears the destination
+    before writing, so an interrupted landing can leave it partial; rerunning
+    the landing replaces whatever is there.
     """
     rows = read_csv_dataset(spark, source, schema=None, multi_line=multi_line)
     _exact_writer(rows).mode("overwrite").csv(destination)

@@ -16,8 +16,9 @@ SNAPSHOT_PARTITION = "snapshot_date"
 def write_table(df: DataFrame, location: str) -> None:
     """Write ``df`` as Parquet, replacing whatever an earlier run left at ``location``.
 
-    Spark writes into a staging area and commits at the end, so a rerun after a
-    failure replaces the table instead of appending a second copy.
+    Task output only becomes visible when the job commits, and an overwrite
+    never appends: a rerun after a failure replaces the table instead of
+    adding a second copy.
     """
     df.write.mode("overwrite").parquet(location)
 
