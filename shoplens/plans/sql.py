@@ -452,3 +452,28 @@ FROM {table} GROUP BY ALL"""
 
 
 LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL\n".join(_late(t) for t in ("page_views", "tracks", "order_completed"))
+
+
+def _latest(col: str) -> str:
+    return f"first({col} ORDER BY received_at DESC, message_id DESC) FILTER (WHERE {col} IS NOT NULL)"
+
+
+USER_DIMENSION_SQL = f"""SELECT user_id,
+       user_id || '||' || lower(coalesce({_latest('email')}, '')) AS user_key,
+       {_latest('email')} AS email,
+       {_latest('context_traits.plan')} AS plan,
+       {_latest('context_traits.country')} AS country,
+       {_latest('context_traits.marketing_opt_in')} AS marketing_opt_in,
+       min(received_at) AS first_identified_at, max(received_at) AS last_identified_at,
+       count(*) AS identify_calls, count(DISTINCT anonymous_id) AS devices
+FROM identifies WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+
+def _json_field(name: str, value: str) -> str:
+    return f"CASE WHEN {value} IS NOT NULL THEN '\"{name}\":' || to_json({value}) END"
+
+
+TRACKS_WITH_HASHED_USER_KEY_SQL = f"""SELECT message_id, anonymous_id, user_id, email, {_key()} AS user_key,
+       sha256('{{' || concat_ws(',', {_json_field('user_id', 'user_id')}, {_json_field('email', 'lower(email)')},
+                                {_json_field('anonymous_id', 'anonymous_id')}) || '}}') AS hashed_user_key
+FROM tracks"""
