@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import parse_timestamp, to_double
-from shoplens.operators.rollups import APPROX_DISTINCT_RSD, user_event_rollup, user_order_rollup
+from shoplens.operators.rollups import APPROX_DISTINCT_RSD, user_event_rollup
 
 ANONYMOUS_KEY = "||"
 
