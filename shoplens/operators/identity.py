@@ -103,46 +103,48 @@ def identity_stitching(*raw_inputs: DataFrame) -> DataFrame:
     )
 
 
-def _with_person(df: DataFrame, persons: DataFrame) -> DataFrame:
-    """Attach the person of the row's first non-NULL identifier (all share one person)."""
-    first_label = F.coalesce(*_label_parts())
-    people = persons.select(
-        F.concat(F.col("id_type"), F.lit(":"), F.col("id_value")).alias("_node"), F.col("person_id")
+def _node_rows(df: DataFrame, kind: str, dkey: str, ts: str | None, value: str | None) -> DataFrame:
+    """Fact rows tagged with their first non-NULL identifier label (all share one person)."""
+    return df.select(
+        F.coalesce(*_label_parts()).alias("_node"),
+        F.lit(kind).alias("kind"),
+        F.col(dkey).alias("dkey"),
+        (F.col(ts) if ts else F.lit(None).cast("timestamp")).alias("timestamp"),
+        (F.col(value) if value else F.lit(None).cast("double")).alias("order_value"),
     )
-    return df.withColumn("_node", first_label).join(people, "_node", "left").drop("_node")
 
 
 def stitched_user_stats(fact_events: DataFrame, fact_orders: DataFrame, persons: DataFrame) -> DataFrame:
     """Sessions, events, orders and revenue per stitched person, order-only persons included.
 
     Events and orders are stacked with a kind tag and a "distinct key" (the
-    session id of an event, the order id of an order). Grouping first by
-    (person, kind, distinct key) and then by person yields both distinct
-    counts from one pair of shuffles, without duplicating rows for a second
-    distinct aggregate. Rows without any identifier form the NULL person.
+    session id of an event, the order id of an order) and pre-aggregated per
+    (identifier, kind, distinct key) before anything is joined, so the join
+    with the person map moves partial aggregates, not fact rows. Grouping by
+    (person, kind, distinct key) and then by person yields both distinct counts
+    without duplicating rows for a second distinct aggregate. Rows without any
+    identifier form the NULL person.
     """
-    ev = _with_person(fact_events, persons).select(
-        "person_id",
-        F.lit("e").alias("kind"),
-        F.col("session_id").alias("dkey"),
-        "timestamp",
-        F.lit(None).cast("double").alias("order_value"),
+    stacked = _node_rows(fact_events, "e", "session_id", "timestamp", None).unionByName(
+        _node_rows(fact_orders, "o", "order_id", None, "order_value")
+    )
+    per_node = stacked.groupBy("_node", "kind", "dkey").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.sum("order_value").alias("revenue"),
     )
-    od = _with_person(fact_orders, persons).select(
-        "person_id",
-        F.lit("o").alias("kind"),
-        F.col("order_id").alias("dkey"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        "order_value",
+    people = persons.select(
+        F.concat(F.col("id_type"), F.lit(":"), F.col("id_value")).alias("_node"), F.col("person_id")
     )
     per_key = (
-        ev.unionByName(od)
+        per_node.join(people, "_node", "left")
         .groupBy("person_id", "kind", "dkey")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min("timestamp").alias("first_ts"),
-            F.max("timestamp").alias("last_ts"),
-            F.sum("order_value").alias("revenue"),
+            F.sum("rows").alias("rows"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("revenue").alias("revenue"),
         )
     )
     is_event = F.col("kind") == "e"
