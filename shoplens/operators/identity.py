@@ -11,8 +11,9 @@ rounds logarithmic in the component diameter in practice. Each round is two
 joins and one aggregation, and its result is written with ``checkpoint()``
 to the session's shared checkpoint directory, so lineage stays one round deep
 and a lost executor only recomputes the current round. Hot nodes (a kiosk
-account linked to many devices) make the joins skewed on one key; Spark's
-adaptive skew-join handling splits those partitions at run time.
+account linked to many devices) and the labels of huge components would
+make the joins skewed on one key; they go through the bounded broadcast of
+:mod:`shoplens.operators.skew` while every other key is shuffled as usual.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_on_unique_key
 from shoplens.sinks.locations import shared_work_dir
 
 def _label_parts() -> list[Column]:
@@ -55,19 +57,28 @@ def identity_links(*inputs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, both_ways
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    nodes: DataFrame,
+    edges: DataFrame,
+    max_rounds: int = 200,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Least node of each node's component, as ``(node, label)``.
 
     ``edges`` must hold both directions of every link. Raises if the labels
     have not settled after ``max_rounds`` rounds instead of returning a partial answer.
+    Nodes with at least ``hot_rows`` links, and labels shared by at least
+    ``hot_rows`` nodes, are joined through a bounded broadcast (see
+    :mod:`shoplens.operators.skew`).
     """
     spark = nodes.sparkSession
     shared_work_dir(spark)
     edges = edges.checkpoint()
+    hot_sources = hot_keys(edges, "src", hot_rows).checkpoint()
     state = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = edges.join(state, edges["src"] == state["node"]).select(
-            edges["dst"].alias("node"), state["label"].alias("offer")
+        offered = join_on_unique_key(edges, state, "src", "node", "inner", hot=hot_sources).select(
+            F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         propagated = (
             state.select("node", F.col("label").alias("old"), F.col("label").alias("offer"))
@@ -76,7 +87,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .agg(F.max("old").alias("old"), F.min("offer").alias("label"))
         )
         parent = propagated.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = propagated.join(parent, propagated["label"] == parent["p_node"], "left").select(
+        jumped = join_on_unique_key(propagated, parent, "label", "p_node", "left", hot_rows=hot_rows).select(
             "node",
             "old",
             F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
@@ -89,13 +100,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
 
 
-def identity_stitching(*raw_inputs: DataFrame) -> DataFrame:
+def identity_stitching(*raw_inputs: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """One row per identifier: its type, value, person id and the person's node count."""
     nodes, edges = identity_links(*raw_inputs)
-    labels = connected_components(nodes, edges)
+    labels = connected_components(nodes, edges, hot_rows=hot_rows)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     split = F.split(F.col("node"), ":", 2)
-    return labels.join(sizes, "label").select(
+    return join_on_unique_key(labels, sizes, "label", "label", "inner", hot_rows=hot_rows).select(
         split[0].alias("id_type"),
         split[1].alias("id_value"),
         F.col("label").alias("person_id"),
@@ -114,7 +125,12 @@ def _node_rows(df: DataFrame, kind: str, dkey: str, ts: str | None, value: str |
     )
 
 
-def stitched_user_stats(fact_events: DataFrame, fact_orders: DataFrame, persons: DataFrame) -> DataFrame:
+def stitched_user_stats(
+    fact_events: DataFrame,
+    fact_orders: DataFrame,
+    persons: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Sessions, events, orders and revenue per stitched person, order-only persons included.
 
     Events and orders are stacked with a kind tag and a "distinct key" (the
@@ -138,7 +154,7 @@ def stitched_user_stats(fact_events: DataFrame, fact_orders: DataFrame, persons:
         F.concat(F.col("id_type"), F.lit(":"), F.col("id_value")).alias("_node"), F.col("person_id")
     )
     per_key = (
-        per_node.join(people, "_node", "left")
+        join_on_unique_key(per_node, people, "_node", "_node", "left", hot_rows=hot_rows)
         .groupBy("person_id", "kind", "dkey")
         .agg(
             F.sum("rows").alias("rows"),

@@ -1,0 +1,64 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+When a big table is joined to a table with one row per key, a hot key on the
+big side sends all of its rows to one task of a shuffle join. Here the
+hottest keys are found first (one partial aggregation over the big side),
+and at most ``max_hot`` of them are routed to a broadcast hash join against
+their small-side rows; that broadcast holds at most ``max_hot`` rows, a
+bound fixed by construction. Every other key takes the ordinary shuffle join.
+No row is dropped or capped: the split only decides where a row is joined.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with at least this many rows on the big side is treated as hot.
+DEFAULT_HOT_ROWS = 100_000
+# At most this many hot keys are broadcast.
+DEFAULT_MAX_HOT = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+    """The (at most ``max_hot``) keys of ``df`` with at least ``hot_rows`` rows, hottest first."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= hot_rows).orderBy(F.col("_n").desc()).limit(max_hot).select(key)
+
+
+def join_on_unique_key(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "inner",
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot: int = DEFAULT_MAX_HOT,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """``big`` joined to ``small`` on ``big[big_key] == small[small_key]``, skew-safe.
+
+    ``small`` must hold at most one row per key. ``how`` is ``'inner'`` or
+    ``'left'``. The result has the columns of ``big`` followed by those of
+    ``small`` except its key. ``hot`` may pass keys found earlier by
+    :func:`hot_keys` (one column named ``big_key``), for a big side that is
+    joined repeatedly.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if hot is None:
+        hot = hot_keys(big, big_key, hot_rows, max_hot)
+    hot = hot.select(F.col(big_key).alias("_hot_key"))
+    hot = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
+    flagged = big.join(hot, big[big_key] == hot["_hot_key"], "left").drop("_hot_key")
+    small_cols = [c for c in small.columns if c != small_key]
+    hot_small = small.join(hot, small[small_key] == hot["_hot_key"], "left_semi")
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, left[big_key] == right[small_key], how).select(
+            *[left[c] for c in big.columns], *[right[c] for c in small_cols]
+        )
+
+    hot_part = joined(flagged.where(F.col("_is_hot")).drop("_is_hot"), F.broadcast(hot_small))
+    cold_part = joined(flagged.where(F.col("_is_hot").isNull()).drop("_is_hot"), small)
+    return hot_part.unionByName(cold_part)

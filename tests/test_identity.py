@@ -36,15 +36,22 @@ def _union_find(rows):
     return {x: (min(g), len(g)) for g in groups.values() for x in g}
 
 
-def _check(spark, rows):
+def _check(spark, rows, hot_rows=100_000):
     df = spark.createDataFrame(rows, ROW)
     got = {
         f"{r.id_type}:{r.id_value}": (r.person_id, r.component_size)
-        for r in identity_stitching(df).collect()
+        for r in identity_stitching(df, hot_rows=hot_rows).collect()
     }
     assert got == _union_find(rows)
 
 
+def test_hub_node_through_the_hot_path(spark):
+    # One account seen on 30 devices (a shared kiosk), plus a chain hanging off one device.
+    rows = [(f"dev{i:02d}", "kiosk", None) for i in range(30)]
+    rows += [("dev00", None, "x@y"), (None, "u2", "X@Y"), ("other", "u3", None)]
+    _check(spark, rows, hot_rows=3)
+
+
 def test_long_chain_needs_several_rounds(spark):
     # A chain d0-u0-d1-u1-... links 40 nodes through alternating devices and accounts.
     rows = []
