@@ -31,3 +31,15 @@ def test_hot_keys_are_bounded(spark):
     assert [r.k for r in hot_keys(big, "k", hot_rows=10, max_hot=3).collect()] != []
     assert hot_keys(big, "k", hot_rows=10, max_hot=3).count() == 3
     assert hot_keys(big, "k", hot_rows=21).count() == 0
+
+
+def test_struct_keys(spark):
+    from pyspark.sql import functions as F
+
+    big = spark.createDataFrame([("u1", 0, 1.0), ("u2", 0, 1.0), ("u3", 0, 1.0), ("u4", 1, 2.0)], "u string, m int, v double")
+    small = spark.createDataFrame([(0, 1.0, 7), (1, 2.0, 8)], "m int, v double, r int")
+    got = join_on_unique_key(
+        big.select("u", F.struct("m", "v").alias("mv")), small.select(F.struct("m", "v").alias("mv_key"), "r"),
+        "mv", "mv_key", hot_rows=2,
+    )
+    assert sorted((r.u, r.r) for r in got.collect()) == [("u1", 7), ("u2", 7), ("u3", 7), ("u4", 8)]
