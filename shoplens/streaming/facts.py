@@ -27,12 +27,19 @@ def raw_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the files arriving in one raw table's landing folder."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(fmt)
+    """A streaming DataFrame over the files arriving in one raw table's landing folder.
+
+    A stream needs its schema up front. Parquet and JSON files bind columns by
+    name. CSV files bind by position, so their header is checked against the
+    table's column order and a file with other headers fails the stream
+    instead of silently swapping columns.
+    """
+    schema = RAW_SCHEMAS[table]
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"').option("enforceSchema", False)
     return conform_raw(reader.load(path), table)
 
 

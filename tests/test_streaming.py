@@ -103,3 +103,33 @@ def test_streams_equal_batch_after_restart(spark, scratch):
     assert _rows(sstats.read_streamed_daily_event_counts(spark, f"{scratch}/dc")) == _rows(
         reports.daily_event_counts(events)
     )
+
+
+def test_csv_stream_checks_headers(spark, scratch):
+    import os
+
+    import pytest
+
+    header = "message_id,order_id,anonymous_id,user_id,email,context_session_id,timestamp,order_value,items_purchased,received_at"
+    row = "m1,o1,a,0010,e@x,s,2024-01-01 00:00:00,9.5,1,2024-01-01T00:00:01Z"
+    swapped = header.replace("order_id,anonymous_id", "anonymous_id,order_id")
+    for name, head in (("good", header), ("bad", swapped)):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/a.csv", "w") as fh:
+            fh.write(f"{head}\n{row}\n")
+
+    def run(name):
+        q = (
+            sfacts.raw_stream(spark, f"{scratch}/{name}", "order_completed", "csv")
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{scratch}/ck-{name}")
+            .trigger(availableNow=True)
+            .start(f"{scratch}/out-{name}")
+        )
+        q.awaitTermination()
+
+    run("good")
+    got = spark.read.parquet(f"{scratch}/out-good").collect()
+    assert [(r.order_id, r.user_id) for r in got] == [("o1", "0010")]
+    with pytest.raises(Exception):
+        run("bad")
