@@ -30,17 +30,23 @@ def _int(x: str) -> str:
     return f"TRY_CAST(trunc({_num(x)}) AS INTEGER)"
 
 
+def _utc(x: str) -> str:
+    """A zone-aware timestamp as the naive UTC value Spark returns."""
+    return f"timezone('UTC', {x})"
+
+
 def _key(uid: str = "user_id", mail: str = "email") -> str:
     return f"(coalesce({uid}, '') || '||' || lower(coalesce({mail}, '')))"
 
 
 TYPED_INPUTS = f"""
 typed_pages AS (
-  SELECT * REPLACE ({_ts('timestamp')} AS timestamp) FROM page_views
+  SELECT * REPLACE ({_ts('timestamp')} AS timestamp, {_utc('received_at')} AS received_at) FROM page_views
 ), typed_tracks AS (
-  SELECT * REPLACE ({_ts('timestamp')} AS timestamp) FROM tracks
+  SELECT * REPLACE ({_ts('timestamp')} AS timestamp, {_utc('received_at')} AS received_at) FROM tracks
 ), typed_orders AS (
   SELECT * REPLACE ({_ts('timestamp')} AS timestamp,
+                    {_utc('received_at')} AS received_at,
                     {_num('order_value')} AS order_value,
                     {_int('items_purchased')} AS items_purchased)
   FROM order_completed
@@ -299,7 +305,7 @@ GROUP BY session_id"""
 IDENTIFIES_SCAN_SQL = f"""SELECT message_id, anonymous_id, user_id, email, {_key()} AS user_key,
        {_ts('timestamp')} AS timestamp,
        context_traits.plan AS plan, context_traits.country AS country,
-       context_traits.marketing_opt_in AS marketing_opt_in, received_at
+       context_traits.marketing_opt_in AS marketing_opt_in, {_utc('received_at')} AS received_at
 FROM identifies"""
 
 
@@ -324,7 +330,7 @@ TRACKS_CSV_SCAN_SQL = (
             "event_name", "properties", "context_user_agent", "context_library_name",
         )
     )
-    + ", received_at FROM tracks"
+    + f", {_utc('received_at')} AS received_at FROM tracks"
 )
 
 ORDERS_OBJECT_CSV_SCAN_SQL = f"""SELECT {_tokens_to_null('message_id')} AS message_id,
@@ -336,11 +342,11 @@ ORDERS_OBJECT_CSV_SCAN_SQL = f"""SELECT {_tokens_to_null('message_id')} AS messa
        {_tokens_to_null('timestamp')} AS timestamp,
        {_num(_tokens_to_null('order_value'))} AS order_value,
        {_tokens_to_null('items_purchased')} AS items_purchased,
-       strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') AS received_at
+       strftime(timezone('UTC', received_at), '%Y-%m-%d %H:%M:%S.%f') AS received_at
 FROM order_completed"""
 
 IDENTIFIES_LANDING_SQL = """SELECT message_id, anonymous_id, user_id, email, timestamp,
-       strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') AS received_at
+       strftime(timezone('UTC', received_at), '%Y-%m-%d %H:%M:%S.%f') AS received_at
 FROM identifies"""
 
 
@@ -464,7 +470,7 @@ USER_DIMENSION_SQL = f"""SELECT user_id,
        {_latest('context_traits.plan')} AS plan,
        {_latest('context_traits.country')} AS country,
        {_latest('context_traits.marketing_opt_in')} AS marketing_opt_in,
-       min(received_at) AS first_identified_at, max(received_at) AS last_identified_at,
+       {_utc('min(received_at)')} AS first_identified_at, {_utc('max(received_at)')} AS last_identified_at,
        count(*) AS identify_calls, count(DISTINCT anonymous_id) AS devices
 FROM identifies WHERE user_id IS NOT NULL GROUP BY user_id"""
 
