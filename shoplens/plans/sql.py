@@ -265,8 +265,9 @@ SNAPSHOT_SUMMARY_SQL = _with(
 )
 
 USER_KEY_SPLITS_SQL = _with(
-    f"""SELECT user_id, count(DISTINCT user_key) AS user_keys, sum(e) AS event_rows, sum(o) AS order_rows,
-       max(CASE WHEN user_key = user_id || '||' THEN 1 ELSE 0 END) AS keys_without_email
+    f"""SELECT user_id, count(DISTINCT user_key) AS user_keys, CAST(sum(e) AS BIGINT) AS event_rows,
+       CAST(sum(o) AS BIGINT) AS order_rows,
+       CAST(max(CASE WHEN user_key = user_id || '||' THEN 1 ELSE 0 END) AS BIGINT) AS keys_without_email
 FROM (SELECT user_id, {_key()} AS user_key, 1 AS e, 0 AS o FROM fact_events WHERE user_id IS NOT NULL
       UNION ALL
       SELECT user_id, user_key, 0, 1 FROM fact_orders WHERE user_id IS NOT NULL) r
@@ -282,7 +283,8 @@ FROM fact_events GROUP BY event_date, event_name"""
 
 DAILY_ORDER_REVENUE_SQL = _with(
     """SELECT order_date, count(*) AS order_rows, count(DISTINCT order_id) AS orders,
-       sum(order_value) AS revenue, sum(items_purchased) AS items, count(DISTINCT user_key) AS buyers
+       sum(order_value) AS revenue, CAST(sum(items_purchased) AS BIGINT) AS items,
+       count(DISTINCT user_key) AS buyers
 FROM fact_orders GROUP BY order_date"""
 )
 
@@ -400,7 +402,7 @@ stitched AS (
   FROM fact_orders o LEFT JOIN person p
     ON p.node = coalesce('anonymous_id:' || o.anonymous_id, 'user_id:' || o.user_id, 'email:' || lower(o.email))
 )
-SELECT person_id, sum(e) AS total_events, count(DISTINCT session_id) AS total_sessions,
+SELECT person_id, CAST(sum(e) AS BIGINT) AS total_events, count(DISTINCT session_id) AS total_sessions,
        min(timestamp) AS event_first_timestamp, max(timestamp) AS event_last_timestamp,
        count(DISTINCT order_id) AS total_orders, sum(order_value) AS total_revenue
 FROM stitched GROUP BY person_id"""
@@ -425,8 +427,9 @@ CHECKOUT_FUNNEL_SQL = _with(
   SELECT ev.*, CASE WHEN od.session_id IS NULL THEN 0 ELSE 1 END AS o
   FROM ev LEFT JOIN od ON od.day = ev.day AND od.session_id = ev.session_id
 )
-SELECT day AS event_date, count(*) AS sessions, sum(v) AS product_viewed_sessions,
-       sum(a) AS product_added_sessions, sum(c) AS checkout_started_sessions, sum(o) AS ordered_sessions,
+SELECT day AS event_date, count(*) AS sessions, CAST(sum(v) AS BIGINT) AS product_viewed_sessions,
+       CAST(sum(a) AS BIGINT) AS product_added_sessions, CAST(sum(c) AS BIGINT) AS checkout_started_sessions,
+       CAST(sum(o) AS BIGINT) AS ordered_sessions,
        count(*) FILTER (WHERE v = 1 AND a = 1 AND c = 1 AND o = 1) AS full_funnel_sessions
 FROM per GROUP BY day"""
 )
