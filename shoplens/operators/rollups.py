@@ -49,7 +49,9 @@ def _revenue(value: str, revenue_scale: int | None) -> Column:
 
     With ``revenue_scale`` the finite values are summed exactly as decimals and
     rounded half away from zero, so the result does not depend on row order,
-    partitioning or batching. Infinite values follow IEEE rules.
+    partitioning or batching. Infinite values follow IEEE rules. A key holding
+    a value too large for ``decimal(38,18)`` (beyond 1e20) falls back to the
+    rounded double sum rather than losing that value.
     """
     v = F.col(value)
     if revenue_scale is None:
@@ -57,15 +59,20 @@ def _revenue(value: str, revenue_scale: int | None) -> Column:
     is_nan = F.isnan(v)
     pos_inf = v == F.lit(float("inf"))
     neg_inf = v == F.lit(float("-inf"))
-    finite = F.when(~is_nan & ~pos_inf & ~neg_inf, v.try_cast("decimal(38,18)"))
+    is_finite = v.isNotNull() & ~is_nan & ~pos_inf & ~neg_inf
+    as_decimal = F.when(is_finite, v.try_cast("decimal(38,18)"))
     n_nan = F.count_if(is_nan)
     n_pos = F.count_if(pos_inf)
     n_neg = F.count_if(neg_inf)
-    exact = F.round(F.try_sum(finite), revenue_scale).cast("double")
+    n_too_large = F.count_if(is_finite & as_decimal.isNull())
+    exact_sum = F.try_sum(as_decimal)
+    exact = F.round(exact_sum, revenue_scale).cast("double")
+    fallback = F.round(F.sum(F.when(is_finite, v)), revenue_scale)
     return (
         F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
         .when(n_pos > 0, F.lit(float("inf")))
         .when(n_neg > 0, F.lit(float("-inf")))
+        .when((n_too_large > 0) | (exact_sum.isNull() & (F.count(as_decimal) > 0)), fallback)
         .otherwise(exact)
     )
 

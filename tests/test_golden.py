@@ -106,3 +106,30 @@ def test_golden_rounded_revenue_is_exact(spark, raw):
     got = {r.user_key: (r.total_revenue, r.aov) for r in snap.collect()}
     assert got["u1||ann@example.com"] == (270.0, 90.0)
     assert got["u3||cy@example.com"] == (None, None)
+
+
+def test_rounded_revenue_special_values(spark):
+    # Made-up orders covering NaN, infinities, a value beyond decimal(38,18) and exact cents.
+    rows = [
+        ("k1", "o1", "0.1"), ("k1", "o2", "0.2"), ("k1", "o3", "0.005"),
+        ("k2", "o1", "NaN"), ("k2", "o2", "5"),
+        ("k3", "o1", "Infinity"), ("k3", "o2", "1"),
+        ("k4", "o1", "Infinity"), ("k4", "o2", "-Infinity"),
+        ("k5", "o1", "1e25"), ("k5", "o2", "1"),
+        ("k6", "o1", None), ("k6", "o2", "n/a"),
+    ]
+    from pyspark.sql import functions as F
+
+    from shoplens.functions import to_double
+    from shoplens.operators.rollups import user_order_rollup
+
+    facts_orders = spark.createDataFrame(rows, "user_key string, order_id string, v string").select(
+        "user_key", "order_id", F.lit(None).cast("timestamp").alias("timestamp"), to_double("v").alias("order_value")
+    )
+    got = {r.user_key: r.total_revenue for r in user_order_rollup(facts_orders, revenue_scale=2).collect()}
+    assert got["k1"] == 0.31
+    assert got["k2"] != got["k2"]
+    assert got["k3"] == float("inf")
+    assert got["k4"] != got["k4"]
+    assert got["k5"] == 1e25
+    assert got["k6"] is None
