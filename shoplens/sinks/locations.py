@@ -17,7 +17,14 @@ from pyspark.sql import SparkSession
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a new local folder only in local mode."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext; only its settings are visible.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
