@@ -486,3 +486,17 @@ TRACKS_WITH_HASHED_USER_KEY_SQL = f"""SELECT message_id, anonymous_id, user_id,
        sha256('{{' || concat_ws(',', {_json_field('user_id', 'user_id')}, {_json_field('email', 'lower(email)')},
                                 {_json_field('anonymous_id', 'anonymous_id')}) || '}}') AS hashed_user_key
 FROM tracks"""
+
+
+EVENT_TRANSITIONS_SQL = _with(
+    r""", e AS (
+  SELECT session_id, timestamp, regexp_replace(lower(trim(event_name)), '\s+', '_', 'g') AS name, event_date
+  FROM fact_events WHERE session_id IS NOT NULL AND timestamp IS NOT NULL
+), p AS (
+  SELECT event_date, lag(name) OVER w AS from_event, name AS to_event,
+         lag(session_id) OVER w IS NOT NULL AS has_prev
+  FROM e WINDOW w AS (PARTITION BY session_id ORDER BY timestamp, name NULLS FIRST)
+)
+SELECT event_date, from_event, to_event, count(*) AS transitions
+FROM p WHERE has_prev GROUP BY event_date, from_event, to_event"""
+)

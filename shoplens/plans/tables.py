@@ -21,6 +21,7 @@ from shoplens.operators import (
     facts,
     identity,
     metrics,
+    paths,
     prepare,
     ranking,
     reports,
@@ -329,3 +330,8 @@ def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
         read_raw_table(spark, location, "tracks"),
         read_raw_table(spark, location, "order_completed"),
     )
+
+
+def event_transitions(spark: SparkSession, location: str) -> DataFrame:
+    """How often each event name directly follows another within a session, per day."""
+    return paths.event_transitions(_fact_events(spark, location))
