@@ -1,9 +1,11 @@
 """Ready-made results over a landing location of raw shop tables.
 
 Each function takes a ``SparkSession`` and the location that holds the raw
-datasets (see :func:`shoplens.sources.raw.read_raw_table`) and returns a lazy
+datasets (see :func:`shoplens.sources.raw.read_raw_table`) and returns a
 DataFrame. They are thin compositions of the operators, meant for notebooks,
-scheduled jobs and reconciliation checks.
+scheduled jobs and reconciliation checks. Most return a lazy plan; identity
+stitching, the RFM results and segmentation run their iterative or
+checkpointed steps when called and return a plan over the stored result.
 """
 
 from __future__ import annotations
