@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.keys import user_key
 from shoplens.operators.metrics import with_derived_metrics
-from shoplens.streaming.changelog import batch_writer, latest_rows
+from shoplens.streaming.changelog import batch_writer, latest_rows, start_with_state_partitions
 from shoplens.streaming.facts import raw_stream, streaming_fact_events, streaming_fact_orders
 
 
@@ -85,8 +85,13 @@ def start_user_stats_stream(
     checkpoint: str,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-key totals in ``store`` while raw page views, tracks and orders arrive."""
+    """Keep per-key totals in ``store`` while raw page views, tracks and orders arrive.
+
+    ``state_partitions`` sets the number of state-store partitions; it is fixed
+    when the query first starts and kept in its checkpoint.
+    """
     pages = raw_stream(spark, pages_path, "page_views", max_files_per_trigger=max_files_per_trigger)
     tracks = raw_stream(spark, tracks_path, "tracks", max_files_per_trigger=max_files_per_trigger)
     orders = raw_stream(spark, orders_path, "order_completed", max_files_per_trigger=max_files_per_trigger)
@@ -98,7 +103,7 @@ def start_user_stats_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_streamed_user_stats(spark: SparkSession, store: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -156,8 +161,12 @@ def start_daily_event_counts_stream(
     checkpoint: str,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-day, per-event-name counts in ``store`` while page views and tracks arrive."""
+    """Keep per-day, per-event-name counts in ``store`` while page views and tracks arrive.
+
+    ``state_partitions`` is as in :func:`start_user_stats_stream`.
+    """
     pages = raw_stream(spark, pages_path, "page_views", max_files_per_trigger=max_files_per_trigger)
     tracks = raw_stream(spark, tracks_path, "tracks", max_files_per_trigger=max_files_per_trigger)
     counts = daily_counts_stream(streaming_fact_events(pages, tracks))
@@ -168,7 +177,7 @@ def start_daily_event_counts_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_streamed_daily_event_counts(spark: SparkSession, store: str) -> DataFrame:
