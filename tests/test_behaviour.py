@@ -19,6 +19,7 @@ def _facts(spark, pages, tracks, orders):
 
 
 def test_funnel_folds_spellings_and_counts_session_days(spark):
+    # Made-up sessions and orders for the test.
     tracks = [
         ("a", "u", None, "s1", "2024-01-01 10:00:00", "Product Viewed"),
         ("a", "u", None, "s1", "2024-01-01 10:01:00", "PRODUCT_ADDED"),

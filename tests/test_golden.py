@@ -9,6 +9,7 @@ import pytest
 from shoplens import fact_events, fact_orders, prepare_inputs, user_stats, user_stats_from_raw
 from shoplens.sources.schemas import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA, USER_STATS_SCHEMA
 
+# Made-up clickstream rows for the test: accounts, emails and sessions are invented.
 PAGES = [
     ("a1", "u1", "Ann@Example.com", "s1", "2024-01-01 10:00:00", "/home"),
     ("a1", "u1", "ann@example.com", "s2", "2024-01-05 23:59:59", "/p/1"),

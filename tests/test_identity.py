@@ -63,6 +63,7 @@ def test_long_chain_needs_several_rounds(spark):
 
 
 def test_email_case_joins_and_null_rows(spark):
+    # Made-up devices, accounts and emails for the test.
     rows = [("a1", None, "Kim@X.com"), ("a2", None, "KIM@x.com"), ("a3", "u9", None), (None, "u9", "z@z"),
             (None, None, None), ("a1", "u1", None)]
     _check(spark, rows)
