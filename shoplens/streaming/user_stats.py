@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.keys import user_key
@@ -38,6 +39,32 @@ def _null_double() -> F.Column:
     return F.lit(None).cast("double")
 
 
+# Rows kept per user key by the streaming snapshot, and per day and event name by the daily counts.
+USER_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_key", T.StringType()),
+        T.StructField("total_events", T.LongType()),
+        T.StructField("event_first_timestamp", T.TimestampType()),
+        T.StructField("event_last_timestamp", T.TimestampType()),
+        T.StructField("total_sessions", T.LongType()),
+        T.StructField("order_rows", T.LongType()),
+        T.StructField("order_first_timestamp", T.TimestampType()),
+        T.StructField("order_last_timestamp", T.TimestampType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("distinct_orders", T.LongType()),
+    ]
+)
+DAILY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("event_name", T.StringType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("user_keys", T.LongType()),
+        T.StructField("sessions", T.LongType()),
+    ]
+)
+
+
 def user_totals_stream(fact_events: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Running per-key totals over streaming facts, including keys that so far only have orders."""
     events = fact_events.withColumn("user_key", user_key("user_id", "email"))
@@ -108,7 +135,7 @@ def start_user_stats_stream(
 
 def read_streamed_user_stats(spark: SparkSession, store: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The per-user snapshot from the maintained totals: keys with events, derived metrics for ``as_of``."""
-    totals = latest_rows(spark, store, ["user_key"]).where(F.col("total_events") > 0)
+    totals = latest_rows(spark, store, ["user_key"], USER_TOTALS_SCHEMA).where(F.col("total_events") > 0)
     has_orders = F.col("order_rows") > 0
     activity = totals.select(
         "user_key",
@@ -182,7 +209,7 @@ def start_daily_event_counts_stream(
 
 def read_streamed_daily_event_counts(spark: SparkSession, store: str) -> DataFrame:
     """The daily counts maintained so far."""
-    rows = latest_rows(spark, store, ["event_date", "event_name"])
+    rows = latest_rows(spark, store, ["event_date", "event_name"], DAILY_COUNTS_SCHEMA)
     return rows.select(
         "event_date",
         "event_name",

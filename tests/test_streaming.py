@@ -133,3 +133,8 @@ def test_csv_stream_checks_headers(spark, scratch):
     assert [(r.order_id, r.user_id) for r in got] == [("o1", "0010")]
     with pytest.raises(Exception):
         run("bad")
+
+
+def test_reading_before_the_first_batch_gives_empty_tables(spark, scratch):
+    assert sstats.read_streamed_user_stats(spark, f"{scratch}/nothing-yet", as_of="2024-04-01").count() == 0
+    assert sstats.read_streamed_daily_event_counts(spark, f"{scratch}/nothing-yet").count() == 0
