@@ -105,7 +105,7 @@ def test_streams_equal_batch_after_restart(spark, scratch):
     )
 
 
-def test_csv_stream_checks_headers(spark, scratch):
+def test_csv_stream_validates_headers(spark, scratch):
     import os
 
     import pytest
