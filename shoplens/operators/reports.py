@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import parse_timestamp, to_double
-from shoplens.operators.rollups import APPROX_DISTINCT_RSD, user_event_rollup
+from shoplens.operators.rollups import user_event_rollup
 
 ANONYMOUS_KEY = "||"
 
@@ -168,23 +168,49 @@ def daily_event_counts(fact_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_keys(fact_events: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Exact events and sketched distinct user keys and sessions per event date.
+# HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
+SKETCH_LG_K = 14
 
-    HyperLogLog++ sketches merge map-side, so the only shuffle carries one
-    sketch per date and map task, however many keys a day has.
+
+def daily_key_sketches(fact_events: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per event date: exact events and mergeable HLL sketches of user keys and session ids.
+
+    The sketches are small binary values that can be stored and later merged
+    across days (see :func:`active_keys_between`), so weekly or monthly active
+    counts never rescan the events. Sketches merge map-side, so the only
+    shuffle carries one sketch per date and map task.
     """
     return (
         fact_events.select("event_date", "session_id", user_key("user_id", "email").alias("user_key"))
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("user_key", rsd).alias("user_keys"),
-            F.approx_count_distinct("session_id", rsd).alias("sessions"),
+            F.hll_sketch_agg("user_key", lg_config_k).alias("user_key_sketch"),
+            F.hll_sketch_agg("session_id", lg_config_k).alias("session_sketch"),
         )
     )
 
 
+def approx_daily_active_keys(fact_events: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact events and sketched distinct user keys and sessions per event date."""
+    return daily_key_sketches(fact_events, lg_config_k).select(
+        "event_date",
+        "events",
+        F.hll_sketch_estimate("user_key_sketch").alias("user_keys"),
+        F.hll_sketch_estimate("session_sketch").alias("sessions"),
+    )
+
+
+def active_keys_between(sketches: DataFrame, start: str, end: str) -> DataFrame:
+    """Events and approximate distinct user keys and sessions over a date range, from daily sketches."""
+    in_range = sketches.where(F.col("event_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return in_range.agg(
+        F.coalesce(F.sum("events"), F.lit(0)).cast("long").alias("events"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("user_key_sketch")), F.lit(0)).alias("user_keys"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("session_sketch")), F.lit(0)).alias("sessions"),
+    )
+
+
 def daily_order_revenue(fact_orders: DataFrame) -> DataFrame:
     """Order rows, distinct orders, revenue, items and distinct buyers per order date."""
     return fact_orders.groupBy("order_date").agg(

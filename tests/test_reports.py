@@ -59,3 +59,21 @@ def test_session_rollup_and_splits(spark):
     assert set(splits) == {"u1"}
     assert (splits["u1"].user_keys, splits["u1"].event_rows, splits["u1"].order_rows) == (3, 3, 1)
     assert splits["u1"].keys_without_email == 1
+
+
+def test_daily_sketches_merge_over_ranges(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up events: 300 keys over three days, with overlap between days.
+    rows = []
+    for day in (1, 2, 3):
+        for k in range(100 * (day - 1), 100 * (day - 1) + 150):
+            rows.append((f"u{k}", None, f"s{k}-{day}", dt.date(2024, 1, day)))
+    ev = spark.createDataFrame(rows, "user_id string, email string, session_id string, event_date date")
+    daily = {r.event_date.day: r for r in reports.approx_daily_active_keys(ev).collect()}
+    assert [(daily[d].events, daily[d].user_keys, daily[d].sessions) for d in (1, 2, 3)] == [(150, 150, 150)] * 3
+    sketches = reports.daily_key_sketches(ev)
+    total = reports.active_keys_between(sketches, "2024-01-01", "2024-01-03").collect()[0]
+    assert (total.events, total.user_keys, total.sessions) == (450, 350, 450)
+    none = reports.active_keys_between(sketches.where(F.lit(False)), "2024-01-01", "2024-01-03").collect()[0]
+    assert (none.events, none.user_keys, none.sessions) == (0, 0, 0)
