@@ -47,7 +47,11 @@ def scale_settings(
 
 def apply_scale_settings(spark: SparkSession, location: str) -> dict[str, str]:
     """Size the session for the raw input below ``location`` and return what was set."""
-    cores = spark.sparkContext.defaultParallelism
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext to ask.
+        cores = int(spark.conf.get("spark.default.parallelism", "200"))
     settings = scale_settings(input_bytes(spark, location), cores)
     for key, value in settings.items():
         spark.conf.set(key, value)
