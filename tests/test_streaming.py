@@ -58,9 +58,9 @@ def _rows(df: DataFrame):
 
 
 def _land(spark, scratch, wave):
-    _pages(spark, PAGES[wave]).write.mode("append").parquet(f"{scratch}/land/pages")
+    _pages(spark, PAGES[wave]).write.mode("append").parquet(f"{scratch}/land/page_views")
     _tracks(spark, TRACKS[wave]).write.mode("append").parquet(f"{scratch}/land/tracks")
-    _orders(spark, ORDERS[wave]).write.mode("append").parquet(f"{scratch}/land/orders")
+    _orders(spark, ORDERS[wave]).write.mode("append").parquet(f"{scratch}/land/order_completed")
 
 
 def _batch(spark):
@@ -75,13 +75,13 @@ def test_streams_equal_batch_after_restart(spark, scratch):
     land = f"{scratch}/land"
     starts = {
         "events": lambda: sfacts.start_fact_events_stream(
-            spark, f"{land}/pages", f"{land}/tracks", f"{scratch}/fe", f"{scratch}/ck-fe", True, 1),
+            spark, f"{land}/page_views", f"{land}/tracks", f"{scratch}/fe", f"{scratch}/ck-fe", True, 1),
         "orders": lambda: sfacts.start_fact_orders_stream(
-            spark, f"{land}/orders", f"{scratch}/fo", f"{scratch}/ck-fo", True, 1),
+            spark, f"{land}/order_completed", f"{scratch}/fo", f"{scratch}/ck-fo", True, 1),
         "stats": lambda: sstats.start_user_stats_stream(
-            spark, f"{land}/pages", f"{land}/tracks", f"{land}/orders", f"{scratch}/us", f"{scratch}/ck-us", True, 1),
+            spark, f"{land}/page_views", f"{land}/tracks", f"{land}/order_completed", f"{scratch}/us", f"{scratch}/ck-us", True, 1),
         "daily": lambda: sstats.start_daily_event_counts_stream(
-            spark, f"{land}/pages", f"{land}/tracks", f"{scratch}/dc", f"{scratch}/ck-dc", True, 1),
+            spark, f"{land}/page_views", f"{land}/tracks", f"{scratch}/dc", f"{scratch}/ck-dc", True, 1),
     }
     for wave in (0, 1):
         _land(spark, scratch, wave)
@@ -138,3 +138,24 @@ def test_csv_stream_validates_headers(spark, scratch):
 def test_reading_before_the_first_batch_gives_empty_tables(spark, scratch):
     assert sstats.read_streamed_user_stats(spark, f"{scratch}/nothing-yet", as_of="2024-04-01").count() == 0
     assert sstats.read_streamed_daily_event_counts(spark, f"{scratch}/nothing-yet").count() == 0
+
+
+def test_streaming_job_entry_point_runs_incrementally(spark, scratch):
+    from shoplens.streaming.jobs import start_job
+
+    land = f"{scratch}/land"
+    _land(spark, scratch, 0)
+    for job, out in (("fact-orders", "fo"), ("daily-counts", "dc")):
+        q = start_job(spark, job, land, f"{scratch}/{out}", f"{scratch}/ck-{out}", available_now=True, state_partitions=4)
+        q.awaitTermination()
+    first = sfacts.read_fact_orders(spark, f"{scratch}/fo").count()
+    _land(spark, scratch, 1)
+    for job, out in (("fact-orders", "fo"), ("daily-counts", "dc")):
+        q = start_job(spark, job, land, f"{scratch}/{out}", f"{scratch}/ck-{out}", available_now=True)
+        q.awaitTermination()
+    assert first == len(ORDERS[0])
+    assert sfacts.read_fact_orders(spark, f"{scratch}/fo").count() == len(ORDERS[0]) + len(ORDERS[1])
+    events, _ = _batch(spark)
+    assert _rows(sstats.read_streamed_daily_event_counts(spark, f"{scratch}/dc")) == _rows(
+        reports.daily_event_counts(events)
+    )
