@@ -174,3 +174,16 @@ def test_csv_scan_can_infer_types(spark, scratch):
     assert dict(inferred.dtypes) == {"user_id": "int", "n": "int", "x": "double"}
     as_text = read_csv_dataset(spark, f"{scratch}/inf")
     assert [r.user_id for r in as_text.orderBy("n").collect()] == ["0010", "0020"]
+
+
+def test_jobs_name_the_missing_column(spark, scratch, tables_root):
+    source = os.path.join(tables_root, "sf0.001")
+    broken = f"{scratch}/raw"
+    for table in ("tracks", "order_completed", "identifies"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{broken}/{table}.parquet")
+    spark.read.parquet(f"{source}/page_views.parquet").drop("page_url").write.parquet(f"{broken}/page_views.parquet")
+    with pytest.raises(MissingColumnsError, match="page_views.*page_url"):
+        jobs.fact_events_job(spark, broken, f"{scratch}/fe")
+    with pytest.raises(MissingColumnsError, match="page_views.*page_url"):
+        jobs.user_stats_snapshot_job(spark, broken, f"{scratch}/us", as_of="2024-04-01", show_preview=False)
+    assert jobs.fact_orders_job(spark, broken, f"{scratch}/fo").count() > 0
