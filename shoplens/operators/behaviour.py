@@ -83,6 +83,44 @@ def checkout_funnel(fact_events: DataFrame, fact_orders: DataFrame) -> DataFrame
     )
 
 
+def funnel_by_source(typed_tracks: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per event date and client SDK: sessions whose tracked actions reach each funnel step.
+
+    Only tracked actions carry the SDK (``context_library_name``); a
+    session-day with actions from two SDKs counts under both, and a NULL SDK
+    forms its own group. ``ordered_sessions`` counts session-days with a
+    completed order dated the same day. Comparing SDKs side by side shows a
+    client that stops sending a step.
+    """
+    name = canonical_event_name("event_name")
+    day = utc_date("timestamp")
+    tracked = typed_tracks.where(F.col("context_session_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        day.alias("day"),
+        F.col("context_library_name").alias("source"),
+        F.col("context_session_id").alias("session_id"),
+        *[name.eqNullSafe(F.lit(s)).cast("int").alias(s) for s in FUNNEL_STEPS],
+    )
+    per_session = tracked.groupBy("day", "source", "session_id").agg(*[F.max(s).alias(s) for s in FUNNEL_STEPS])
+    orders = (
+        fact_orders.where(F.col("session_id").isNotNull() & F.col("order_date").isNotNull())
+        .select(F.col("order_date").alias("day"), "session_id")
+        .distinct()
+        .withColumn("ordered", F.lit(1))
+    )
+    joined = per_session.join(orders, ["day", "session_id"], "left").withColumn(
+        "ordered", F.coalesce(F.col("ordered"), F.lit(0))
+    )
+    all_steps = F.lit(True)
+    for s in FUNNEL_STEPS:
+        all_steps = all_steps & (F.col(s) == 1)
+    return joined.groupBy(F.col("day").alias("event_date"), "source").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(s).cast("long").alias(f"{s}_sessions") for s in FUNNEL_STEPS],
+        F.sum("ordered").cast("long").alias("ordered_sessions"),
+        F.count_if(all_steps & (F.col("ordered") == 1)).cast("long").alias("full_funnel_sessions"),
+    )
+
+
 def cohort_retention(fact_events: DataFrame) -> DataFrame:
     """Per first active week (Monday, UTC) of a user key: cohort size and keys active again later.
 

@@ -500,3 +500,29 @@ EVENT_TRANSITIONS_SQL = _with(
 SELECT event_date, from_event, to_event, count(*) AS transitions
 FROM p WHERE has_prev GROUP BY event_date, from_event, to_event"""
 )
+
+
+FUNNEL_BY_SOURCE_SQL = _with(
+    r""", tr AS (
+  SELECT CAST(timestamp AS DATE) AS day, context_library_name AS source, context_session_id AS session_id,
+         regexp_replace(lower(trim(event_name)), '\s+', '_', 'g') AS name
+  FROM typed_tracks WHERE context_session_id IS NOT NULL AND timestamp IS NOT NULL
+), per AS (
+  SELECT day, source, session_id,
+         max(CASE WHEN name = 'product_viewed' THEN 1 ELSE 0 END) AS v,
+         max(CASE WHEN name = 'product_added' THEN 1 ELSE 0 END) AS a,
+         max(CASE WHEN name = 'checkout_started' THEN 1 ELSE 0 END) AS c
+  FROM tr GROUP BY ALL
+), od AS (
+  SELECT DISTINCT order_date AS day, session_id FROM fact_orders
+  WHERE session_id IS NOT NULL AND order_date IS NOT NULL
+), joined AS (
+  SELECT per.*, CASE WHEN od.session_id IS NULL THEN 0 ELSE 1 END AS o
+  FROM per LEFT JOIN od ON od.day = per.day AND od.session_id = per.session_id
+)
+SELECT day AS event_date, source, count(*) AS sessions, CAST(sum(v) AS BIGINT) AS product_viewed_sessions,
+       CAST(sum(a) AS BIGINT) AS product_added_sessions, CAST(sum(c) AS BIGINT) AS checkout_started_sessions,
+       CAST(sum(o) AS BIGINT) AS ordered_sessions,
+       count(*) FILTER (WHERE v = 1 AND a = 1 AND c = 1 AND o = 1) AS full_funnel_sessions
+FROM joined GROUP BY day, source"""
+)

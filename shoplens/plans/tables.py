@@ -320,6 +320,13 @@ def checkout_funnel(spark: SparkSession, location: str) -> DataFrame:
     return behaviour.checkout_funnel(_fact_events(spark, location), _fact_orders(spark, location))
 
 
+def funnel_by_source(spark: SparkSession, location: str) -> DataFrame:
+    """Checkout funnel per day and client SDK, from tracked actions."""
+    return behaviour.funnel_by_source(
+        prepare.typed_tracks(read_raw_table(spark, location, "tracks")), _fact_orders(spark, location)
+    )
+
+
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Weekly cohorts of user keys and how many return in later weeks."""
     return behaviour.cohort_retention(_fact_events(spark, location))

@@ -65,3 +65,27 @@ def test_lateness_bands(spark):
     raw = spark.createDataFrame(rows, "timestamp string, received_at timestamp")
     got = sorted((r.lateness, r.rows) for r in behaviour.late_arrivals(raw, "tracks").collect())
     assert got == [("1d_to_7d", 1), ("1h_to_1d", 1), ("client_ahead", 1), ("over_7d", 1), ("under_1h", 1), ("unparsed", 1)]
+
+
+def test_funnel_by_source_splits_sessions_by_sdk(spark):
+    # Made-up tracked actions from two SDKs, one without an SDK name.
+    cols = "anonymous_id string, user_id string, email string, context_session_id string, timestamp string, " \
+           "event_name string, context_library_name string"
+    tracks = spark.createDataFrame(
+        [
+            ("a", "u", None, "s1", "2024-01-01 10:00:00", "Product Viewed", "web"),
+            ("a", "u", None, "s1", "2024-01-01 10:01:00", "product_added", "ios"),
+            ("a", "u", None, "s1", "2024-01-01 10:02:00", "checkout_started", "web"),
+            ("b", None, None, "s2", "2024-01-01 11:00:00", "product_viewed", None),
+            ("b", None, None, "s2", "bad time", "product_added", None),
+        ],
+        cols,
+    )
+    orders = spark.createDataFrame(
+        [("o1", "a", "u", None, "s1", "2024-01-01 10:05:00", "9", "1")],
+        "order_id string, anonymous_id string, user_id string, email string, context_session_id string, "
+        "timestamp string, order_value string, items_purchased string",
+    )
+    od = facts.fact_orders(prepare.typed_orders(orders))
+    got = {r.source: tuple(r)[2:] for r in behaviour.funnel_by_source(prepare.typed_tracks(tracks), od).collect()}
+    assert got == {"web": (1, 1, 0, 1, 1, 0), "ios": (1, 0, 1, 0, 1, 0), None: (1, 1, 0, 0, 0, 0)}
