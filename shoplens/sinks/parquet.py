@@ -23,14 +23,20 @@ def write_table(df: DataFrame, location: str) -> None:
     df.write.mode("overwrite").parquet(location)
 
 
-def write_snapshot(df: DataFrame, location: str, partition: str = SNAPSHOT_PARTITION) -> None:
+def write_snapshot(
+    df: DataFrame, location: str, partition: str = SNAPSHOT_PARTITION, sort_key: str | None = "user_key"
+) -> None:
     """Write snapshot rows partitioned by date, replacing only the dates present in ``df``.
 
     Dynamic partition overwrite keeps every other date's folder untouched, so a
     daily rerun or a backfill of one date is idempotent. Rows are not
     re-clustered by date: a daily run holds one date, and funnelling it into
     one task would serialise the write; each task writes its own file instead.
+    Each task sorts its rows by ``sort_key`` (a local sort, no shuffle), so the
+    Parquet min/max statistics let a lookup by key skip most row groups.
     """
+    if sort_key is not None and sort_key in df.columns:
+        df = df.sortWithinPartitions(partition, sort_key)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
