@@ -144,6 +144,39 @@ def cohort_retention(fact_events: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(fact_orders: DataFrame) -> DataFrame:
+    """Per month of a buyer key's first order: buyers, repeat buyers and the mean gap between orders.
+
+    Each distinct order id of a key is placed at its earliest parsed time, and
+    the gap between consecutive orders is counted in UTC calendar days. The
+    gaps of one key add up to the days between its first and last order, so
+    the mean gap over a cohort is ``sum(last - first) / sum(orders - 1)``:
+    two plain aggregations, with no ordering of a key's orders and no task
+    that has to hold all orders of a very active key.
+    """
+    orders = fact_orders.where(F.col("order_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_order = orders.groupBy("user_key", "order_id").agg(F.min("timestamp").alias("placed_at"))
+    per_key = per_order.groupBy("user_key").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min(utc_date("placed_at")).alias("first_day"),
+        F.max(utc_date("placed_at")).alias("last_day"),
+    )
+    span = F.datediff(F.col("last_day"), F.col("first_day"))
+    cohorts = per_key.groupBy(F.trunc("first_day", "month").alias("first_order_month")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).cast("long").alias("repeat_buyers"),
+        F.sum(F.col("orders") - 1).cast("long").alias("intervals"),
+        F.sum(span).cast("long").alias("_span_days"),
+    )
+    return cohorts.select(
+        "first_order_month",
+        "buyers",
+        "repeat_buyers",
+        "intervals",
+        F.when(F.col("intervals") > 0, F.col("_span_days") / F.col("intervals")).alias("avg_days_between_orders"),
+    )
+
+
 def _lateness_band(delay_seconds: Column) -> Column:
     return (
         F.when(delay_seconds.isNull(), "unparsed")

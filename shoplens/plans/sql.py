@@ -526,3 +526,19 @@ SELECT day AS event_date, source, count(*) AS sessions, CAST(sum(v) AS BIGINT) A
        count(*) FILTER (WHERE v = 1 AND a = 1 AND c = 1 AND o = 1) AS full_funnel_sessions
 FROM joined GROUP BY day, source"""
 )
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = _with(
+    """, per_order AS (
+  SELECT user_key, order_id, min(timestamp) AS placed_at FROM fact_orders
+  WHERE order_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY user_key, order_id
+), per_key AS (
+  SELECT user_key, count(*) AS orders, CAST(min(placed_at) AS DATE) AS first_day,
+         CAST(max(placed_at) AS DATE) AS last_day
+  FROM per_order GROUP BY user_key
+)
+SELECT CAST(date_trunc('month', first_day) AS DATE) AS first_order_month, count(*) AS buyers,
+       count(*) FILTER (WHERE orders >= 2) AS repeat_buyers, CAST(sum(orders - 1) AS BIGINT) AS intervals,
+       CASE WHEN sum(orders - 1) > 0 THEN sum(last_day - first_day) / sum(orders - 1) END AS avg_days_between_orders
+FROM per_key GROUP BY 1"""
+)

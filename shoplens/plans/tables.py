@@ -327,6 +327,11 @@ def funnel_by_source(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(spark: SparkSession, location: str) -> DataFrame:
+    """Buyers, repeat buyers and mean days between orders per first-order month."""
+    return behaviour.repeat_purchase_interval(_fact_orders(spark, location))
+
+
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Weekly cohorts of user keys and how many return in later weeks."""
     return behaviour.cohort_retention(_fact_events(spark, location))

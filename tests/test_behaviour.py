@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shoplens.operators import behaviour, facts, prepare
 
 ID = "anonymous_id string, user_id string, email string, context_session_id string, timestamp string"
@@ -89,3 +91,44 @@ def test_funnel_by_source_splits_sessions_by_sdk(spark):
     od = facts.fact_orders(prepare.typed_orders(orders))
     got = {r.source: tuple(r)[2:] for r in behaviour.funnel_by_source(prepare.typed_tracks(tracks), od).collect()}
     assert got == {"web": (1, 1, 0, 1, 1, 0), "ios": (1, 0, 1, 0, 1, 0), None: (1, 1, 0, 0, 0, 0)}
+
+
+def test_repeat_purchase_interval_matches_consecutive_gaps(spark):
+    import random
+
+    # Made-up orders: repeated deliveries, NULL ids, NULL times and one very active key.
+    rnd = random.Random(3)
+    rows = []
+    for k in range(40):
+        key = "hot" if k == 0 else f"k{k}"
+        for o in range(60 if k == 0 else rnd.randint(1, 5)):
+            day = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 80))
+            ts = dt.datetime.combine(day, dt.time(rnd.randint(0, 23)))
+            rows.append((key, f"{key}-o{o}", ts))
+            if rnd.random() < 0.2:
+                rows.append((key, f"{key}-o{o}", ts + dt.timedelta(days=rnd.randint(0, 3))))
+    rows += [("k1", None, dt.datetime(2024, 1, 2)), ("k2", "k2-x", None)]
+    od = spark.createDataFrame(rows, "user_key string, order_id string, timestamp timestamp").withColumn(
+        "order_date", F.to_date("timestamp")
+    )
+    placed = {}
+    for key, oid, ts in rows:
+        if oid is None or ts is None:
+            continue
+        placed[(key, oid)] = min(ts, placed.get((key, oid), ts))
+    by_key = {}
+    for (key, _), ts in placed.items():
+        by_key.setdefault(key, []).append(ts.date())
+    expected = {}
+    for days in by_key.values():
+        days.sort()
+        month = days[0].replace(day=1)
+        b, r, n, total = expected.get(month, (0, 0, 0, 0))
+        gaps = [(y - x).days for x, y in zip(days, days[1:])]
+        expected[month] = (b + 1, r + (len(days) >= 2), n + len(gaps), total + sum(gaps))
+    got = {row.first_order_month: row for row in behaviour.repeat_purchase_interval(od).collect()}
+    assert set(got) == set(expected)
+    for month, (b, r, n, total) in expected.items():
+        row = got[month]
+        assert (row.buyers, row.repeat_buyers, row.intervals) == (b, r, n)
+        assert row.avg_days_between_orders == (total / n if n else None)
