@@ -46,3 +46,10 @@ def test_filter_reaches_the_parquet_scan(spark, folder):
 
     df = tables.fact_orders(spark, folder).where(F.col("user_id") == "0000000042")
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,0000000042)]" in _plan(df)
+
+
+def test_click_paths_sort_globally_and_batch_python(spark, folder):
+    plan = _plan(tables.event_transitions(spark, folder))
+    assert "MapInPandas" in plan or "MapInArrow" in plan or "PythonMapInArrow" in plan
+    assert "BatchEvalPython" not in plan
+    assert "rangepartitioning" in plan.lower()
