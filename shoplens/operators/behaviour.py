@@ -177,6 +177,31 @@ def repeat_purchase_interval(fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_trend(fact_orders: DataFrame) -> DataFrame:
+    """Per order date: distinct orders and the quartiles and mean of their item counts.
+
+    Each distinct order id counts once, on its earliest order date, with the
+    largest item count reported for it; rows without an order id, a date or an
+    item count are left out. The exact quartiles interpolate linearly; Spark's
+    exact percentile keeps one counter per distinct item count, so a busy day
+    costs no more memory than a quiet one.
+    """
+    per_order = (
+        fact_orders.where(
+            F.col("order_id").isNotNull() & F.col("order_date").isNotNull() & F.col("items_purchased").isNotNull()
+        )
+        .groupBy("order_id")
+        .agg(F.min("order_date").alias("order_date"), F.max("items_purchased").alias("items"))
+    )
+    return per_order.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile("items", 0.25).alias("q1_items"),
+        F.percentile("items", 0.5).alias("median_items"),
+        F.percentile("items", 0.75).alias("q3_items"),
+        F.avg("items").alias("mean_items"),
+    )
+
+
 def _lateness_band(delay_seconds: Column) -> Column:
     return (
         F.when(delay_seconds.isNull(), "unparsed")

@@ -542,3 +542,15 @@ SELECT CAST(date_trunc('month', first_day) AS DATE) AS first_order_month, count(
        CASE WHEN sum(orders - 1) > 0 THEN sum(last_day - first_day) / sum(orders - 1) END AS avg_days_between_orders
 FROM per_key GROUP BY 1"""
 )
+
+
+BASKET_SIZE_TREND_SQL = _with(
+    """, per_order AS (
+  SELECT order_id, min(order_date) AS order_date, max(items_purchased) AS items FROM fact_orders
+  WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND items_purchased IS NOT NULL GROUP BY order_id
+)
+SELECT order_date, count(*) AS orders, quantile_cont(items, 0.25) AS q1_items,
+       quantile_cont(items, 0.5) AS median_items, quantile_cont(items, 0.75) AS q3_items,
+       avg(items) AS mean_items
+FROM per_order GROUP BY order_date"""
+)

@@ -332,6 +332,11 @@ def repeat_purchase_interval(spark: SparkSession, location: str) -> DataFrame:
     return behaviour.repeat_purchase_interval(_fact_orders(spark, location))
 
 
+def basket_size_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct orders and item-count quartiles per order date."""
+    return behaviour.basket_size_trend(_fact_orders(spark, location))
+
+
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Weekly cohorts of user keys and how many return in later weeks."""
     return behaviour.cohort_retention(_fact_events(spark, location))

@@ -132,3 +132,34 @@ def test_repeat_purchase_interval_matches_consecutive_gaps(spark):
         row = got[month]
         assert (row.buyers, row.repeat_buyers, row.intervals) == (b, r, n)
         assert row.avg_days_between_orders == (total / n if n else None)
+
+
+def test_basket_size_quartiles_match_python(spark):
+    # Made-up orders: redelivered ids, NULL counts and one busy day.
+    rows = [(f"o{i}", dt.date(2024, 1, 1 + (i % 3 != 0)), i % 5) for i in range(40)]
+    rows += [("o1", dt.date(2024, 1, 5), 9), ("oz", dt.date(2024, 1, 2), None), (None, dt.date(2024, 1, 2), 3)]
+    od = spark.createDataFrame(rows, "order_id string, order_date date, items_purchased int")
+    first = {}
+    for oid, day, items in rows:
+        if oid is None or items is None:
+            continue
+        d0, i0 = first.get(oid, (day, items))
+        first[oid] = (min(d0, day), max(i0, items))
+    by_day = {}
+    for day, items in first.values():
+        by_day.setdefault(day, []).append(items)
+
+    def quantile(values, q):
+        v = sorted(values)
+        pos = q * (len(v) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(v) - 1)
+        return v[lo] + (v[hi] - v[lo]) * (pos - lo)
+
+    got = {r.order_date: r for r in behaviour.basket_size_trend(od).collect()}
+    assert set(got) == set(by_day)
+    for day, values in by_day.items():
+        r = got[day]
+        assert r.orders == len(values)
+        assert (r.q1_items, r.median_items, r.q3_items) == tuple(quantile(values, q) for q in (0.25, 0.5, 0.75))
+        assert abs(r.mean_items - sum(values) / len(values)) < 1e-12
