@@ -18,14 +18,20 @@ Ties in time are ordered by event name, which fixes the multiset of pairs.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.behaviour import canonical_event_name
 
+# The per-partition step runs in Python workers; shipping this module's code by
+# value lets it run even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT_SCHEMA = (
     "kind string, part int, event_date date, from_event string, to_event string, transitions bigint, "
     "session_id string"
