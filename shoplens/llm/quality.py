@@ -3,7 +3,7 @@
 Two histograms describe a text: how its characters fall into classes, and how often the
 commonest words of each language occur. A language's reference is the mean histogram of all
 long enough corpus documents in that language. A document is kept when, for at least one
-language, both histograms lie near the reference by the Jensen-Shannon distance. Short
+language, the histograms lie near the reference by the sum of their Jensen-Shannon distances. Short
 texts have too noisy histograms and are judged by their length alone.
 """
 
@@ -28,8 +28,8 @@ COMMON_WORDS = {
 WORD_LIST = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-# Lower-case letters, capitals, digits, white space, punctuation of sentences, other ASCII, non-ASCII.
-CHARACTER_CLASSES = 7
+# Lower-case letters, capitals, digits, white space, punctuation of sentences, other ASCII, non-ASCII, symbols.
+CHARACTER_CLASSES = 8
 
 
 def _character_classes() -> np.ndarray:
@@ -40,6 +40,7 @@ def _character_classes() -> np.ndarray:
     kinds[~NON_SPACE] = 3
     kinds[list(b".,;:?!'\"()-")] = 4
     kinds[128:] = 6
+    kinds[SYMBOLS] = 7
     return kinds
 
 
@@ -164,8 +165,7 @@ def judge_quality(
     out_col: str = "quality",
     min_words: int = 50,
     max_repeated: float = 0.5,
-    max_character_distance: float = 0.25,
-    max_word_distance: float = 0.65,
+    max_distance: float = 0.5,
     min_histogram_words: int = 100,
 ) -> DataFrame:
     """``docs`` with the struct ``out_col``: the counts of each whole text, its distances and whether to keep it.
@@ -175,7 +175,7 @@ def judge_quality(
     * ``base_failed``: fewer than ``min_words`` words, or a share of repeated words over ``max_repeated``
     * ``character_distance`` and ``word_distance``: to the nearest language, by their sum; the second is 0
       below ``min_histogram_words`` words, and both are 0 if the corpus has no reference
-    * ``kept``: neither failed nor farther from ordinary language than the two limits
+    * ``kept``: neither failed nor farther from ordinary language than ``max_distance``, as that sum
 
     Words end at ASCII white space. A NULL or empty text has no words and isn't kept. Each row is
     judged by itself, so repeated rows get equal results, and ``lang_col`` may be NULL or wrong. An
@@ -199,7 +199,7 @@ def judge_quality(
             if references:
                 distances = np.array([[jensen_shannon(characters, c), jensen_shannon(common, w) * (counts >= min_histogram_words)] for c, w in references.values()])
             nearest = distances[distances.sum(axis=1).argmin(axis=0), :, np.arange(len(counts))]
-            near = (nearest[:, 0] <= max_character_distance) & (nearest[:, 1] <= max_word_distance)
+            near = nearest.sum(axis=1) <= max_distance
             letters = _per_text(NON_SPACE[data] & ((data & 0xC0) != 0x80), offsets)
             parts.append([counts, letters, _per_text(SYMBOLS[data], offsets), _repeated_lines(words), repeated, failed, nearest[:, 0], nearest[:, 1], ~failed & near])
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
