@@ -34,12 +34,12 @@ from shoplens.llm.filters import split_by_keys
 from shoplens.llm.words import NON_SPACE, mixed, shingle_sets, split_words, text_blocks
 from shoplens.sinks.locations import shared_work_dir
 
-TILE_ROWS = 256
+TILE_ROWS = 1024
 TILE_NGRAMS = 1_000_000
 # Sets far larger than this are compared by class on a hash sample of about this many n-grams.
 CLASSED_NGRAMS = 2048
 # Standard deviations added to the expected differences inside such a sample.
-SAMPLE_MARGIN = 10
+SAMPLE_MARGIN = 7
 
 
 def class_keys(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -47,8 +47,9 @@ def class_keys(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tupl
 
     Sizes fall into bands whose bounds differ by the factor ``threshold``, so linked sets lie in
     the same band or in neighbours; each set has keys for its own band and the next. A band has
-    more classes than linked sets can differ in. A set keeps only its fullest classes, as many as
-    must include an agreeing one; the partner keeps at least as many kinds, so the key is shared.
+    more classes than linked sets can differ in. A set keeps its fullest classes, one more than can
+    differ, so an agreeing class is among them. Both sets rank that class alike, and whichever keeps
+    more of the ranking keeps it too.
     """
     sizes = np.diff(bounds)
     text_of = np.repeat(np.arange(len(sizes)), sizes)
@@ -60,23 +61,22 @@ def class_keys(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tupl
         share = np.minimum(1.0, CLASSED_NGRAMS / largest)
         differ = 2 * (1 - threshold) / (1 + threshold) * largest * share
         differ = np.where(share < 1, differ + SAMPLE_MARGIN * np.sqrt(differ) + SAMPLE_MARGIN, differ + 1e-6).astype(np.int64)
-        classes = np.where((differ > 0) & (sizes > 0), differ + differ // 4 + 1, 0)
+        classes = np.where((differ > 0) & (sizes > 0), differ + differ // 2 + 1, 0)
         first = np.concatenate(([0], np.cumsum(classes)))
         used = (classes[text_of] > 0) & ((hashes >> np.uint64(11)) < (share * (1 << 53)).astype(np.uint64)[text_of])
         grams, owner = mixed(hashes[used] + np.uint64(1)), text_of[used]
         cell = first[owner] + (grams % classes[owner].astype(np.uint64)).astype(np.int64)
-        count = np.bincount(cell, minlength=first[-1])
+        count = np.bincount(cell, minlength=first[-1]).astype(np.uint64)
         low = np.bincount(cell, (grams & np.uint64(0xFFFFFFFF)).astype(float), first[-1]).astype(np.uint64)
         high = np.bincount(cell, (grams >> np.uint64(32)).astype(float), first[-1]).astype(np.uint64)
         cell_text = np.repeat(np.arange(len(sizes)), classes)
         number = np.arange(first[-1]) - first[cell_text]
-        least = np.zeros(len(sizes), np.int64)
-        for level in range(1, 9):
-            lighter = np.bincount(cell_text[count < level], minlength=len(sizes))
-            least = np.where(classes - differ - lighter >= 1, level, least)
-        kept = count >= least[cell_text]
         place = mixed((band[cell_text] * (1 << 24) + number).astype(np.uint64) + np.uint64(1))
-        keys.append(mixed(((high << np.uint64(32)) + low) ^ place)[kept])
+        key = mixed(((high << np.uint64(32)) + low) ^ place)
+        # By text, then from full classes to empty ones, then by key.
+        order = np.argsort((cell_text.astype(np.uint64) << np.uint64(44)) | ((np.uint64(63) - np.minimum(count, 63)) << np.uint64(38)) | (key >> np.uint64(26)))
+        kept = order[number <= differ[cell_text]]
+        keys.append(key[kept])
         texts.append(cell_text[kept])
     keys, texts = np.concatenate(keys), np.concatenate(texts)
     order = np.argsort(texts, kind="stable")
@@ -208,8 +208,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     by_key = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keyed = rows.select("node", F.explode("keys").alias("key")).withColumn("block", F.first("node").over(by_key))
-    members = keyed.where("node != block").select("block", "node").distinct()
+    members = keyed.where("node != block").select("block", "node").distinct().checkpoint()
+    # A block moves into the one that its smallest set is in, as a whole, which saves sets that are in several.
+    into = members.groupBy(F.col("node").alias("block")).agg(F.min("block").alias("into"))
     members = members.union(members.select("block", F.col("block").alias("node")).distinct())
+    members = members.join(into, "block", "left").select(F.coalesce("into", "block").alias("block"), "node").distinct()
     members = members.join(nodes.select("node", "n", "first.text_key"), "node").checkpoint()
 
     roots = contract_links(_block_links(texts, members, ngram, percent))
