@@ -94,13 +94,13 @@ def _findings(words: Words, phrases: tuple, before: list[dict | None]) -> list[d
 def _search(phrases: tuple):
     @F.arrow_udf(_FINDINGS)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = None
         for texts, before in batches:
-            kind, rows, known = before.type, [], before.to_pylist()
+            at = 0
             for data, offsets in text_blocks(texts, SHARD_BYTES):
+                to = at + len(offsets) - 1
                 words = split_words(data, offsets, ALPHANUMERIC)
-                rows += _findings(words, phrases, known[len(rows) : len(rows) + len(offsets) - 1])
-            yield pa.array(rows, kind)
+                yield pa.array(_findings(words, phrases, before[at:to].to_pylist()), before.type)
+                at = to
 
     return search
 

@@ -102,7 +102,6 @@ def _profile(size: int, threshold: float):
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for texts in batches:
-            nodes, sizes, keys, ends = [], [], [], [np.zeros(1, np.int64)]
             for hashes, bounds, node in _ngram_sets(texts, size):
                 own, own_bounds = class_keys(hashes, bounds, threshold)
                 new = np.zeros(len(node), bool)
@@ -110,17 +109,10 @@ def _profile(size: int, threshold: float):
                     new[i] = x not in seen
                     seen.add(x)
                 counts = np.diff(own_bounds)
-                keys.append(own[np.repeat(new, counts)])
-                nodes.append(node)
-                sizes.append(np.diff(bounds))
-                ends.append(ends[-1][-1] + np.cumsum(np.where(new, counts, 0)))
-            keys, ends = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate(ends)
-            node = np.concatenate([np.zeros(0, np.uint64), *nodes]).view(np.int64)
-            count = np.concatenate([np.zeros(0, np.int64), *sizes])
-            yield pa.StructArray.from_arrays(
-                [pa.array(node), pa.array(count), pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(keys.view(np.int64)))],
-                ["node", "n_shingles", "keys"],
-            )
+                keys = own[np.repeat(new, counts)].view(np.int64)
+                ends = np.concatenate(([0], np.cumsum(np.where(new, counts, 0)))).astype(np.int32)
+                columns = [pa.array(node.view(np.int64)), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(ends, pa.array(keys))]
+                yield pa.StructArray.from_arrays(columns, ["node", "n_shingles", "keys"])
 
     return profile
 
@@ -132,13 +124,12 @@ def _full_sets(size: int):
     def full_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for texts in batches:
-            nodes, sets = [], []
             for hashes, bounds, node in _ngram_sets(texts, size):
-                for x, a, b in zip(node.view(np.int64).tolist(), bounds[:-1], bounds[1:], strict=True):
-                    nodes.append(x)
+                sets = []
+                for x, a, b in zip(node.tolist(), bounds[:-1], bounds[1:], strict=True):
                     sets.append(None if x in seen else hashes[a:b].tobytes())
                     seen.add(x)
-            yield pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "ngrams"])
+                yield pa.StructArray.from_arrays([pa.array(node.view(np.int64)), pa.array(sets, pa.binary())], ["node", "ngrams"])
 
     return full_sets
 

@@ -115,10 +115,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
         return _KNOWN_POWERS[0][0][:n], _KNOWN_POWERS[0][1][:n]
     tables = []
     for base in (_ODD, _INVERSE):
-        table = np.full(max(n, 2 * BLOCK_BYTES), base)
+        table = np.full(max(n, BLOCK_BYTES + 1), base)
         table[0] = 1
         tables.append(np.multiply.accumulate(table))
-    if n <= 4 * BLOCK_BYTES:
+    if n <= BLOCK_BYTES + 1:
         _KNOWN_POWERS[:] = [(tables[0], tables[1])]
     return tables[0][:n], tables[1][:n]
 
