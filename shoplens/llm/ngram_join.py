@@ -95,11 +95,23 @@ def _ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.nda
         yield hashes, bounds, _set_hashes(hashes, bounds)
 
 
-def _profile(size: int, threshold: float):
-    """Column function: hash, size and keys of a text's n-gram set. Within a task only the first of equal sets has keys."""
+def _set_sizes(size: int):
+    """Column function: hash and size of a text's n-gram set."""
 
-    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, keys: array<bigint>>")
-    def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<node: bigint, n_shingles: bigint>")
+    def set_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for _, bounds, node in _ngram_sets(texts, size):
+                yield pa.StructArray.from_arrays([pa.array(node.view(np.int64)), pa.array(np.diff(bounds))], ["node", "n_shingles"])
+
+    return set_sizes
+
+
+def _set_keys(size: int, threshold: float):
+    """Column function: hash and keys of a text's n-gram set. Within a task only the first of equal sets has keys."""
+
+    @F.arrow_udf("struct<node: bigint, keys: array<bigint>>")
+    def set_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for texts in batches:
             for hashes, bounds, node in _ngram_sets(texts, size):
@@ -111,10 +123,9 @@ def _profile(size: int, threshold: float):
                 counts = np.diff(own_bounds)
                 keys = own[np.repeat(new, counts)].view(np.int64)
                 ends = np.concatenate(([0], np.cumsum(np.where(new, counts, 0)))).astype(np.int32)
-                columns = [pa.array(node.view(np.int64)), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(ends, pa.array(keys))]
-                yield pa.StructArray.from_arrays(columns, ["node", "n_shingles", "keys"])
+                yield pa.StructArray.from_arrays([pa.array(node.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(keys))], ["node", "keys"])
 
-    return profile
+    return set_keys
 
 
 def _full_sets(size: int):
@@ -192,13 +203,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared_work_dir(docs.sparkSession)
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     texts = texts.withColumn("text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    rows = texts.select("id", "text_key", _profile(ngram, percent / 100)("text").alias("p")).select("id", "text_key", "p.*").checkpoint()
+    rows = texts.select("id", "text_key", _set_sizes(ngram)("text").alias("s")).select("id", "text_key", "s.*").checkpoint()
 
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(first, F.max("n_shingles").alias("n"))
 
     by_key = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = rows.select("node", F.explode("keys").alias("key")).withColumn("block", F.first("node").over(by_key))
+    keys = texts.select(_set_keys(ngram, percent / 100)("text").alias("k"))
+    keyed = keys.select("k.node", F.explode("k.keys").alias("key")).withColumn("block", F.first("node").over(by_key))
     members = keyed.where("node != block").select("block", "node").distinct().checkpoint()
     # A block moves into the one that its smallest set is in, as a whole, which saves sets that are in several.
     into = members.groupBy(F.col("node").alias("block")).agg(F.min("block").alias("into"))
@@ -210,7 +222,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     grouped = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")).checkpoint()
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
     named = grouped.select("node", "root").join(firsts, "root").select("node", "first")
-    joined = rows.drop("keys").join(named, "node", "left")
+    joined = rows.join(named, "node", "left")
     alone = F.col("first").isNull()
     return joined.select(
         F.col("id").alias(id_col),
@@ -239,13 +251,13 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Repeated rows of that document go too. Wordless and NULL texts are in no group and stay.
     """
-    groups = similar_groups(docs, id_col, text_col, ngram, percent)
-    gone = groups.where("NOT is_first").select(F.col(id_col).alias("__id"), F.col("text_key").alias("__key")).distinct()
-    keyed = docs.withColumn("__row_key", F.xxhash64(docs[text_col]))
-    left = keyed.join(gone, keyed[id_col].eqNullSafe(gone["__id"]) & (keyed["__row_key"] == gone["__key"]), "left_anti")
-    wordless = ~F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    copy = F.when(wordless, F.monotonically_increasing_id())
-    return left.withColumn("__copy", copy).dropDuplicates([id_col, "__row_key", "__copy"]).select(*docs.columns)
+    groups = similar_groups(docs, id_col, text_col, ngram, percent).where("n_shingles > 0")
+    copies = groups.groupBy(F.col(id_col).alias("__id"), F.col("text_key").alias("__key")).agg((~F.first("is_first")).alias("__gone"), F.count("*").alias("__rows"))
+    copies = copies.where("__gone OR __rows > 1").checkpoint()
+    some, untouched = split_by_keys(docs.withColumn("__row_key", F.xxhash64(docs[text_col])), "__row_key", copies.select("__key"))
+    judged = some.join(copies, some[id_col].eqNullSafe(copies["__id"]) & (some["__row_key"] == copies["__key"]), "left")
+    once = judged.where("__rows > 1 AND NOT __gone").dropDuplicates([id_col, "__row_key"])
+    return judged.where("__rows IS NULL").select(*docs.columns).union(once.select(*docs.columns)).union(untouched.select(*docs.columns))
 
 
 def similarity_components(spark, tables_dir: str) -> DataFrame:
