@@ -181,15 +181,14 @@ def basket_size_trend(fact_orders: DataFrame) -> DataFrame:
     """Per order date: distinct orders and the quartiles and mean of their item counts.
 
     Each distinct order id counts once, on its earliest order date, with the
-    largest item count reported for it; rows without an order id, a date or an
-    item count are left out. The exact quartiles interpolate linearly; Spark's
+    largest item count reported for it; rows without an order id or a date are
+    left out. Orders without any item count are counted but have no part in the
+    quartiles and the mean. The exact quartiles interpolate linearly; Spark's
     exact percentile keeps one counter per distinct item count, so a busy day
     costs no more memory than a quiet one.
     """
     per_order = (
-        fact_orders.where(
-            F.col("order_id").isNotNull() & F.col("order_date").isNotNull() & F.col("items_purchased").isNotNull()
-        )
+        fact_orders.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("order_id")
         .agg(F.min("order_date").alias("order_date"), F.max("items_purchased").alias("items"))
     )

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.behaviour import canonical_event_name
+from shoplens.sinks.locations import shared_work_dir
 
 # The per-partition step runs in Python workers; shipping this module's code by
 # value lets it run even where the package is not installed on the executors.
@@ -100,7 +101,9 @@ def event_transitions(fact_events: DataFrame, partitions: int | None = None) ->
         "session_id", "timestamp", canonical_event_name("event_name").alias("name"), "event_date"
     )
     ordered = events.repartitionByRange(n_parts, *_SORT).sortWithinPartitions(*_SORT)
-    pieces = ordered.mapInPandas(_pairs_in_partition, _OUT_SCHEMA)
+    # Both branches below must see the same partitions. The time isn't needed after the sort, and pandas can't hold all years.
+    shared_work_dir(spark)
+    pieces = ordered.drop("timestamp").mapInPandas(_pairs_in_partition, _OUT_SCHEMA).checkpoint()
     inside = pieces.where(F.col("kind") == "pair").select("event_date", "from_event", "to_event", "transitions")
     # At most one first and one last row per partition: order them and pair each
     # partition's last event with the next partition's first event.

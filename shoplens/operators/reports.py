@@ -172,6 +172,11 @@ def daily_event_counts(fact_events: DataFrame) -> DataFrame:
 SKETCH_LG_K = 14
 
 
+def _hashed(name: str) -> Column:
+    """A 64-bit hash of a value, NULL for NULL. Sketches skip empty text, but not its hash."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
 def daily_key_sketches(fact_events: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
     """Per event date: exact events and mergeable HLL sketches of user keys and session ids.
 
@@ -185,8 +190,8 @@ def daily_key_sketches(fact_events: DataFrame, lg_config_k: int = SKETCH_LG_K) -
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.hll_sketch_agg("user_key", lg_config_k).alias("user_key_sketch"),
-            F.hll_sketch_agg("session_id", lg_config_k).alias("session_sketch"),
+            F.hll_sketch_agg(_hashed("user_key"), lg_config_k).alias("user_key_sketch"),
+            F.hll_sketch_agg(_hashed("session_id"), lg_config_k).alias("session_sketch"),
         )
     )
 
@@ -222,15 +227,16 @@ def daily_order_revenue(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def session_rollup(fact_events: DataFrame, fact_orders: DataFrame) -> DataFrame:
+def session_rollup(page_events: DataFrame, track_events: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Per session id: events, page views, time span, distinct user keys, orders and revenue.
 
-    Sessions seen only in orders appear with zero events.
+    Sessions seen only in orders appear with zero events. A tracked action is no page view, whatever its name.
     """
-    ev = fact_events.where(F.col("session_id").isNotNull()).select(
+    pages = page_events.withColumn("_is_page", F.lit(True))
+    ev = pages.unionByName(track_events.withColumn("_is_page", F.lit(False))).where(F.col("session_id").isNotNull()).select(
         "session_id",
         F.lit(True).alias("_is_event"),
-        (F.col("event_name") == F.lit("page_view")).alias("_is_page"),
+        "_is_page",
         "timestamp",
         user_key("user_id", "email").alias("user_key"),
         F.lit(None).cast("string").alias("order_id"),

@@ -23,7 +23,7 @@ from shoplens.operators import facts, prepare
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.plans.tuning import apply_scale_settings
 from shoplens.sinks.locations import fresh_location
-from shoplens.sinks.parquet import read_snapshot, write_snapshot, write_table
+from shoplens.sinks.parquet import read_snapshot, replace_snapshot_date, write_table
 from shoplens.sources.raw import read_raw_table, read_raw_tables
 from shoplens.sources.schemas import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA
 
@@ -68,7 +68,7 @@ def user_stats_snapshot_job(
 
     Reads page views, tracks, completed orders and identify calls (checked
     but not used by the snapshot), builds the snapshot for ``as_of`` (default:
-    today's UTC date) and writes it with dynamic partition overwrite, so a
+    today's UTC date) and replaces the partition of that date, so a
     rerun for the same date, also after a stop midway, leaves exactly one copy
     of that date and leaves other dates untouched. Shows a ten-row preview of
     the stored partition and returns that partition.
@@ -79,7 +79,7 @@ def user_stats_snapshot_job(
     snapshot = user_stats_from_raw(
         raw.page_views, raw.tracks, raw.order_completed, as_of=run_date, revenue_scale=revenue_scale
     )
-    write_snapshot(snapshot, destination)
+    replace_snapshot_date(snapshot, destination, run_date)
     stored = read_snapshot(spark, destination, as_of=run_date)
     if show_preview:
         preview_limit(stored, 10).show(truncate=False)

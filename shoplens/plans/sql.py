@@ -295,9 +295,10 @@ SESSION_ROLLUP_SQL = _with(
        min(timestamp) AS first_event_at, max(timestamp) AS last_event_at,
        count(DISTINCT user_key) AS user_keys, count(DISTINCT order_id) AS orders,
        sum(order_value) AS revenue
-FROM (SELECT session_id, TRUE AS is_event, event_name = 'page_view' AS is_page, timestamp,
+FROM (SELECT session_id, TRUE AS is_event, is_page, timestamp,
              {_key()} AS user_key, CAST(NULL AS VARCHAR) AS order_id, CAST(NULL AS DOUBLE) AS order_value
-      FROM fact_events WHERE session_id IS NOT NULL
+      FROM (SELECT *, TRUE AS is_page FROM page_events UNION ALL BY NAME SELECT *, FALSE AS is_page FROM track_events)
+      WHERE session_id IS NOT NULL
       UNION ALL
       SELECT session_id, FALSE, FALSE, CAST(NULL AS TIMESTAMP), user_key, order_id, order_value
       FROM fact_orders WHERE session_id IS NOT NULL) u
@@ -547,7 +548,7 @@ FROM per_key GROUP BY 1"""
 BASKET_SIZE_TREND_SQL = _with(
     """, per_order AS (
   SELECT order_id, min(order_date) AS order_date, max(items_purchased) AS items FROM fact_orders
-  WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND items_purchased IS NOT NULL GROUP BY order_id
+  WHERE order_id IS NOT NULL AND order_date IS NOT NULL GROUP BY order_id
 )
 SELECT order_date, count(*) AS orders, quantile_cont(items, 0.25) AS q1_items,
        quantile_cont(items, 0.5) AS median_items, quantile_cont(items, 0.75) AS q3_items,

@@ -269,7 +269,7 @@ def daily_order_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 def session_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Activity, orders and revenue per session id."""
-    return reports.session_rollup(_fact_events(spark, location), _fact_orders(spark, location))
+    return reports.session_rollup(page_events(spark, location), track_events(spark, location), _fact_orders(spark, location))
 
 
 def identifies_scan(spark: SparkSession, location: str) -> DataFrame:

@@ -45,6 +45,14 @@ def write_snapshot(
     )
 
 
+def replace_snapshot_date(df: DataFrame, location: str, date: dt.date | str, partition: str = SNAPSHOT_PARTITION, sort_key: str = "user_key") -> None:
+    """Make ``df`` the stored snapshot of ``date``, also if it has no rows; other dates stay.
+
+    All rows of ``df`` must have that date in ``partition``.
+    """
+    df.drop(partition).sortWithinPartitions(sort_key).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{partition}={date}")
+
+
 def read_snapshot(
     spark: SparkSession,
     location: str,

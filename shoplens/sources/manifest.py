@@ -40,6 +40,7 @@ def file_manifest(spark: SparkSession, root: str, prefix: str = "") -> DataFrame
         (F.col("length") > 0)
         & plain_path.startswith(root_path + "/")
         & relative.startswith(prefix)
+        & ~F.substring_index(relative, "/", -1).rlike("^[_.]")
     ).select(
         F.col("path"),
         F.col("length").cast("long").alias("length"),

@@ -141,10 +141,10 @@ def test_basket_size_quartiles_match_python(spark):
     od = spark.createDataFrame(rows, "order_id string, order_date date, items_purchased int")
     first = {}
     for oid, day, items in rows:
-        if oid is None or items is None:
+        if oid is None:
             continue
         d0, i0 = first.get(oid, (day, items))
-        first[oid] = (min(d0, day), max(i0, items))
+        first[oid] = (min(d0, day), max((i for i in (i0, items) if i is not None), default=None))
     by_day = {}
     for day, items in first.values():
         by_day.setdefault(day, []).append(items)
@@ -161,5 +161,6 @@ def test_basket_size_quartiles_match_python(spark):
     for day, values in by_day.items():
         r = got[day]
         assert r.orders == len(values)
+        values = [v for v in values if v is not None]
         assert (r.q1_items, r.median_items, r.q3_items) == tuple(quantile(values, q) for q in (0.25, 0.5, 0.75))
         assert abs(r.mean_items - sum(values) / len(values)) < 1e-12

@@ -187,3 +187,25 @@ def test_jobs_name_the_missing_column(spark, scratch, tables_root):
     with pytest.raises(MissingColumnsError, match="page_views.*page_url"):
         jobs.user_stats_snapshot_job(spark, broken, f"{scratch}/us", as_of="2024-04-01", show_preview=False)
     assert jobs.fact_orders_job(spark, broken, f"{scratch}/fo").count() > 0
+
+
+def test_rerun_without_rows_empties_only_its_date(spark, scratch):
+    from shoplens.sinks.parquet import read_snapshot, replace_snapshot_date
+    from shoplens.sources.schemas import USER_STATS_SCHEMA
+
+    one = spark.createDataFrame([{"user_key": "u||"}], USER_STATS_SCHEMA)
+    for date in ("2024-01-01", "2024-01-02"):
+        replace_snapshot_date(one, f"{scratch}/stats", date)
+    replace_snapshot_date(one.limit(0), f"{scratch}/stats", "2024-01-02")
+    stored = read_snapshot(spark, f"{scratch}/stats")
+    assert [str(r.snapshot_date) for r in stored.collect()] == ["2024-01-01"]
+
+
+def test_manifest_skips_names_with_an_underscore(spark, scratch):
+    from pathlib import Path
+
+    from shoplens.sources.manifest import file_manifest
+
+    for name in ("a.parquet", "_x=1.parquet", ".b.parquet"):
+        Path(scratch, name).write_text("x")
+    assert [r.path.rpartition("/")[2] for r in file_manifest(spark, scratch).collect()] == ["a.parquet"]

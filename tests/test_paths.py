@@ -55,3 +55,12 @@ def test_matches_brute_force(spark, partitions):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {(r.event_date, r.from_event, r.to_event): r.transitions for r in event_transitions(df, partitions).collect()}
     assert got == _brute(rows)
+
+
+def test_far_future_times_and_no_reuse_of_exchanges(spark, session_conf):
+    session_conf("spark.sql.exchange.reuse", "false")
+    rows = [("s", f"{year}-01-01 00:00:00", name) for year, name in ((2024, "a"), (2300, "b"), (9999, "c"))]
+    events = spark.createDataFrame(rows, "session_id string, at string, event_name string")
+    events = events.selectExpr("session_id", "to_timestamp(at) AS timestamp", "event_name", "CAST(at AS date) AS event_date")
+    found = {(r.from_event, r.to_event, r.transitions) for r in event_transitions(events).select("from_event", "to_event", "transitions").collect()}
+    assert found == {("a", "b", 1), ("b", "c", 1)}

@@ -39,7 +39,7 @@ def test_session_rollup_and_splits(spark):
         f"{ID}, page_url string",
     ).drop("message_id")
     tracks = spark.createDataFrame(
-        [("t1", "a", "u1", "x@Y ", "s1", "2024-01-01 11:00:00", "product_added")], f"{ID}, event_name string"
+        [("t1", "a", "u1", "x@Y ", "s1", "2024-01-01 11:00:00", "page_view")], f"{ID}, event_name string"
     ).drop("message_id")
     orders = spark.createDataFrame(
         [("o1", "a", "u1", "x@y", "s1", "2024-01-01 12:00:00", "4", "1"),
@@ -49,7 +49,7 @@ def test_session_rollup_and_splits(spark):
     )
     p, t, o = prepare.prepare_inputs(pages, tracks, orders)
     ev, od = facts.fact_events(p, t), facts.fact_orders(o)
-    sessions = {r.session_id: r for r in reports.session_rollup(ev, od).collect()}
+    sessions = {r.session_id: r for r in reports.session_rollup(facts.page_events(p), facts.track_events(t), od).collect()}
     s1 = sessions["s1"]
     assert (s1.events, s1.page_views, s1.user_keys, s1.orders, s1.revenue) == (3, 2, 3, 1, 4.0)
     assert s1.first_event_at == dt.datetime(2024, 1, 1, 10) and s1.last_event_at == dt.datetime(2024, 1, 1, 11)
@@ -77,3 +77,10 @@ def test_daily_sketches_merge_over_ranges(spark):
     assert (total.events, total.user_keys, total.sessions) == (450, 350, 450)
     none = reports.active_keys_between(sketches.where(F.lit(False)), "2024-01-01", "2024-01-03").collect()[0]
     assert (none.events, none.user_keys, none.sessions) == (0, 0, 0)
+
+
+def test_blank_session_ids_count_as_one_session(spark):
+    rows = [(dt.date(2024, 1, 1), "", "u", None), (dt.date(2024, 1, 1), "", "u", None), (dt.date(2024, 1, 2), None, "u", None)]
+    events = spark.createDataFrame(rows, "event_date date, session_id string, user_id string, email string")
+    found = {r.event_date.day: r.sessions for r in reports.approx_daily_active_keys(events).collect()}
+    assert found == {1: 1, 2: 0}
