@@ -17,9 +17,14 @@ from shoplens.sources.schemas import USER_STATS_SCHEMA
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# Files with line breaks in values can't be split, so their size decides how well later reads spread.
+ROWS_PER_FILE = 500_000
+
+
 def _exact_writer(df: DataFrame):
     return (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -29,7 +34,7 @@ def _exact_writer(df: DataFrame):
     )
 
 
-def land_csv_dataset(spark: SparkSession, source: str, destination: str, multi_line: bool = False) -> None:
+def land_csv_dataset(spark: SparkSession, source: str, destination: str, multi_line: bool = True) -> None:
     """Copy a raw CSV dataset to ``destination`` as CSV with a header, replacing what was there.
 
     Every row and every text value is kept as it is: all columns are read and

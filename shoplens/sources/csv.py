@@ -51,6 +51,7 @@ def _text_reader(spark: SparkSession, multi_line: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("enforceSchema", False)  # a file with other or reordered columns fails instead of being misread
         .option("mode", "PERMISSIVE")
     )
 
@@ -75,7 +76,7 @@ def read_csv_dataset(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
     infer_schema: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header, binding columns by header name.
@@ -83,6 +84,10 @@ def read_csv_dataset(
     ``schema`` gives the wanted column order and types: a ``StructType``, the
     name of a raw table (``'tracks'``, ...), or ``None`` to keep every column as
     text. Values that do not convert become NULL. Repeated lines stay repeated.
+    All files must have the same header; reading fails otherwise.
+
+    Values may hold line breaks, so each file is read by one task. For large files
+    without such values, ``multi_line=False`` splits them.
 
     ``infer_schema=True`` (without ``schema``) lets Spark guess column types in
     an extra pass over the data; note that an all-digit identifier column then
@@ -104,7 +109,7 @@ def read_object_csv(
     uri: str,
     numeric_columns: tuple[str, ...] = ("order_value",),
     tokens: tuple[str, ...] = MISSING_VALUE_TOKENS,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read UTF-8 CSV from any Hadoop-compatible location (``s3a://``, ``gs://``, ``abfss://``, local).
 

@@ -209,3 +209,21 @@ def test_manifest_skips_names_with_an_underscore(spark, scratch):
     for name in ("a.parquet", "_x=1.parquet", ".b.parquet"):
         Path(scratch, name).write_text("x")
     assert [r.path.rpartition("/")[2] for r in file_manifest(spark, scratch).collect()] == ["a.parquet"]
+
+
+def test_csv_keeps_line_breaks_and_refuses_other_headers(spark, scratch):
+    from pathlib import Path
+
+    from shoplens.sinks.csv import export_csv, land_csv_dataset
+    from shoplens.sources.csv import read_csv_dataset
+
+    rows = [("1", 'two\nlines, "quoted"'), ("2", "plain")]
+    export_csv(spark.createDataFrame(rows, "a string, b string"), f"{scratch}/out")
+    land_csv_dataset(spark, f"{scratch}/out", f"{scratch}/landed")
+    assert sorted(map(tuple, read_csv_dataset(spark, f"{scratch}/landed").collect())) == rows
+    mixed = Path(scratch, "mixed")
+    mixed.mkdir()
+    (mixed / "1.csv").write_text("a,b\n1,2\n3,4\n")
+    (mixed / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_dataset(spark, str(mixed)).collect()
