@@ -281,3 +281,19 @@ def identifies_scan(identifies: DataFrame) -> DataFrame:
         traits.getField("marketing_opt_in").alias("marketing_opt_in"),
         "received_at",
     )
+
+
+def order_value_bands(orders: DataFrame, bounds: tuple[float, ...] = (0, 25, 50, 100, 250)) -> DataFrame:
+    """Distinct orders and their revenue per UTC order date and order-value band.
+
+    ``orders`` are typed completed orders. Each order id counts once, by the row received first (of
+    equals, the one with the least message id). A band is the number of ``bounds`` not above the
+    order's value, and NULL for a value that is NULL or NaN.
+    """
+    value = F.col("order.order_value")
+    first = F.min_by(F.struct("timestamp", "order_value"), F.struct("received_at", "message_id")).alias("order")
+    once = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(first)
+    passed = sum((F.when(value >= bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    known = value.isNotNull() & ~F.isnan(value)
+    banded = once.select(utc_date("order.timestamp").alias("order_date"), F.when(known, passed).alias("band"), F.when(known, value).alias("value"))
+    return banded.groupBy("order_date", "band").agg(F.count("*").alias("orders"), F.sum("value").alias("revenue"))

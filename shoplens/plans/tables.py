@@ -267,6 +267,11 @@ def daily_order_revenue(spark: SparkSession, location: str) -> DataFrame:
     return reports.daily_order_revenue(_fact_orders(spark, location))
 
 
+def order_value_bands(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct orders and their revenue per order date and order-value band."""
+    return reports.order_value_bands(typed_orders(spark, location))
+
+
 def session_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Activity, orders and revenue per session id."""
     return reports.session_rollup(page_events(spark, location), track_events(spark, location), _fact_orders(spark, location))

@@ -84,3 +84,12 @@ def test_blank_session_ids_count_as_one_session(spark):
     events = spark.createDataFrame(rows, "event_date date, session_id string, user_id string, email string")
     found = {r.event_date.day: r.sessions for r in reports.approx_daily_active_keys(events).collect()}
     assert found == {1: 1, 2: 0}
+
+
+def test_orders_fall_into_bands_by_their_first_row(spark):
+    # Made-up orders; o1 is reported twice.
+    day = dt.datetime(2024, 1, 1, 5)
+    rows = [("m2", day, "o1", day, 30.0), ("m1", day, "o1", day, 25.0), ("m3", day, "o2", None, -5.0), ("m4", day, "o3", day, float("nan")), ("m5", day, None, day, 9.0), ("m6", day, "o4", day, 400.0)]
+    orders = spark.createDataFrame(rows, "message_id string, received_at timestamp, order_id string, timestamp timestamp, order_value double")
+    found = {(r.order_date, r.band, r.orders, r.revenue) for r in reports.order_value_bands(orders).collect()}
+    assert found == {(day.date(), 2, 1, 25.0), (None, 0, 1, -5.0), (day.date(), None, 1, None), (day.date(), 5, 1, 400.0)}
