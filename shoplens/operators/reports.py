@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
-from shoplens.functions.parsing import parse_timestamp, to_double
+from shoplens.functions.parsing import parse_timestamp, to_double, utc_date
 from shoplens.operators.rollups import user_event_rollup
 
 ANONYMOUS_KEY = "||"
