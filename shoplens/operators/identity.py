@@ -8,12 +8,11 @@ label in binary string order.
 Components are found with iterative minimum-label propagation plus pointer
 jumping (each node adopts the label of its label), which needs a number of
 rounds logarithmic in the component diameter in practice. Each round is two
-joins and one aggregation, and its result is written with ``checkpoint()``
-to the session's shared checkpoint directory, so lineage stays one round deep
-and a lost executor only recomputes the current round. Hot nodes (a kiosk
-account linked to many devices) and the labels of huge components would
-make the joins skewed on one key; they go through the bounded broadcast of
-:mod:`shoplens.operators.skew` while every other key is shuffled as usual.
+joins and one aggregation. Its tables are written to the session's shared
+checkpoint directory and replace those of the round before, so a lost executor
+only recomputes a part of the current round. Hot nodes (a kiosk account linked
+to many devices) and the labels of huge components make the joins skewed;
+Spark's adaptive execution splits their partitions.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.skew import DEFAULT_HOT_ROWS, hot_keys, join_on_unique_key
-from shoplens.sinks.locations import shared_work_dir
+from shoplens.sinks.locations import StepTables
+
 
 def _label_parts() -> list[Column]:
     return [
@@ -57,56 +56,48 @@ def identity_links(*inputs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, both_ways
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = 200,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Least node of each node's component, as ``(node, label)``.
 
-    ``edges`` must hold both directions of every link. Raises if the labels
-    have not settled after ``max_rounds`` rounds instead of returning a partial answer.
-    Nodes with at least ``hot_rows`` links, and labels shared by at least
-    ``hot_rows`` nodes, are joined through a bounded broadcast (see
-    :mod:`shoplens.operators.skew`).
+    ``edges`` must hold both directions of every link. Labels only ever fall, so
+    the rounds end when none changes.
     """
-    spark = nodes.sparkSession
-    shared_work_dir(spark)
-    edges = edges.checkpoint()
-    hot_sources = hot_keys(edges, "src", hot_rows).checkpoint()
-    state = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = join_on_unique_key(edges, state, "src", "node", "inner", hot=hot_sources).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
+    tables = StepTables(nodes.sparkSession, "components")
+    edges = tables.store("edges", edges)
+    labels = tables.store("labels", nodes.select("node", F.col("node").alias("label")))
+    changed = True
+    while changed:
+        offered = edges.join(labels, edges["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), F.lit(None).cast("string").alias("old"), "label"
         )
-        propagated = (
-            state.select("node", F.col("label").alias("old"), F.col("label").alias("offer"))
-            .unionByName(offered.withColumn("old", F.lit(None).cast("string")))
+        lowest = tables.store(
+            "lowest",
+            labels.select("node", F.col("label").alias("old"), "label")
+            .unionByName(offered)
             .groupBy("node")
-            .agg(F.max("old").alias("old"), F.min("offer").alias("label"))
+            .agg(F.max("old").alias("old"), F.min("label").alias("label")),
         )
-        parent = propagated.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = join_on_unique_key(propagated, parent, "label", "p_node", "left", hot_rows=hot_rows).select(
-            "node",
-            "old",
-            F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"),
+        parents = lowest.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
+        jumped = lowest.join(parents, "label", "left").select(
+            "node", "old", F.least("label", "parent_label").alias("label")
         )
-        nxt = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
-        changed = nxt.where("changed").limit(1).count()
-        state = nxt.select("node", "label")
-        if changed == 0:
-            return state
-    raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
+        labels = tables.store("labels", jumped)
+        changed = not labels.where(F.col("label") != F.col("old")).isEmpty()
+    tables.remove("edges")
+    tables.remove("lowest")
+    return labels.select("node", "label")
 
 
-def identity_stitching(*raw_inputs: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def identity_stitching(*raw_inputs: DataFrame) -> DataFrame:
     """One row per identifier: its type, value, person id and the person's node count."""
     nodes, edges = identity_links(*raw_inputs)
-    labels = connected_components(nodes, edges, hot_rows=hot_rows)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    labels = connected_components(nodes, edges)
+    # Stored, so that the join shuffles both sides and can split the label of a huge component.
+    sizes = StepTables(labels.sparkSession, "component-sizes").store(
+        "sizes", labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    )
     split = F.split(F.col("node"), ":", 2)
-    return join_on_unique_key(labels, sizes, "label", "label", "inner", hot_rows=hot_rows).select(
+    return labels.join(sizes, "label").select(
         split[0].alias("id_type"),
         split[1].alias("id_value"),
         F.col("label").alias("person_id"),
@@ -117,7 +108,7 @@ def identity_stitching(*raw_inputs: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS)
 def _node_rows(df: DataFrame, kind: str, dkey: str, ts: str | None, value: str | None) -> DataFrame:
     """Fact rows tagged with their first non-NULL identifier label (all share one person)."""
     return df.select(
-        F.coalesce(*_label_parts()).alias("_node"),
+        F.coalesce(*_label_parts(), F.concat(F.lit("none:"), F.coalesce(F.col(dkey), F.lit("")))).alias("_node"),
         F.lit(kind).alias("kind"),
         F.col(dkey).alias("dkey"),
         (F.col(ts) if ts else F.lit(None).cast("timestamp")).alias("timestamp"),
@@ -129,7 +120,6 @@ def stitched_user_stats(
     fact_events: DataFrame,
     fact_orders: DataFrame,
     persons: DataFrame,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Sessions, events, orders and revenue per stitched person, order-only persons included.
 
@@ -139,7 +129,8 @@ def stitched_user_stats(
     with the person map moves partial aggregates, not fact rows. Grouping by
     (person, kind, distinct key) and then by person yields both distinct counts
     without duplicating rows for a second distinct aggregate. Rows without any
-    identifier form the NULL person.
+    identifier form the NULL person; a label that no person has spreads them
+    over the tasks of the join.
     """
     stacked = _node_rows(fact_events, "e", "session_id", "timestamp", None).unionByName(
         _node_rows(fact_orders, "o", "order_id", None, "order_value")
@@ -154,7 +145,7 @@ def stitched_user_stats(
         F.concat(F.col("id_type"), F.lit(":"), F.col("id_value")).alias("_node"), F.col("person_id")
     )
     per_key = (
-        join_on_unique_key(per_node, people, "_node", "_node", "left", hot_rows=hot_rows)
+        per_node.join(people, "_node", "left")
         .groupBy("person_id", "kind", "dkey")
         .agg(
             F.sum("rows").alias("rows"),

@@ -24,9 +24,9 @@ def _sum_int(c: Column) -> Column:
 def quality_counts(raw: DataFrame, table_name: str) -> DataFrame:
     """One row of dirt counts for one raw table.
 
-    Repeated rows are found by grouping on the delivery id, the receipt time
-    and a 64-bit hash of the whole row, so the shuffle carries three small
-    columns instead of every raw column; rows equal in all three are copies.
+    Repeated rows are found by grouping on the delivery id and the receipt time:
+    the collector stamps every delivery, so rows equal in both are copies. Wide
+    columns such as URLs and JSON properties are therefore never read.
     All other counts cover every row, copies included.
     """
     ts_text = F.col("timestamp").cast("string")
@@ -45,8 +45,7 @@ def quality_counts(raw: DataFrame, table_name: str) -> DataFrame:
             items.isNotNull() & ~F.isnan(items) & (F.abs(items) != F.lit(float("inf"))) & ((items % 1) != 0)
         )
         flags["null_order_ids"] = F.col("order_id").isNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
-    per_copy = raw.groupBy(F.col("message_id"), F.col("received_at"), row_hash.alias("_row_hash")).agg(
+    per_copy = raw.groupBy("message_id", "received_at").agg(
         F.count(F.lit(1)).alias("_copies"), *[_sum_int(f).alias(n) for n, f in flags.items()]
     )
     order_cols = ["bad_order_values", "fractional_items", "null_order_ids"]

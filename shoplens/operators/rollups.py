@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
 
-# Relative standard deviation used by the approximate distinct counts.
-APPROX_DISTINCT_RSD = 0.01
+# Registers (as a power of two) of the sketches behind approximate distinct counts.
+# A sketch lists its first values one by one, so that a key with few of them stays small and exact.
+DISTINCT_SKETCH_BITS = 12
 
 
 def _distinct_count(col: str, approximate: bool) -> Column:
     if approximate:
-        return F.approx_count_distinct(col, APPROX_DISTINCT_RSD)
+        hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
     return F.count_distinct(F.col(col))
 
 
@@ -44,36 +46,45 @@ def user_event_rollup(fact_events: DataFrame, approximate: bool = False) -> Data
     )
 
 
+# Finite amounts of this size or more count as infinite in exact sums.
+EXACT_AMOUNT_LIMIT = 1e28
+
+
 def _revenue(value: str, revenue_scale: int | None) -> Column:
     """Sum of non-NULL values; NULL if none, NaN if any NaN.
 
-    With ``revenue_scale`` the finite values are summed exactly as decimals and
-    rounded half away from zero, so the result does not depend on row order,
-    partitioning or batching. Infinite values follow IEEE rules. A key holding
-    a value too large for ``decimal(38,18)`` (beyond 1e20) falls back to the
-    rounded double sum rather than losing that value.
+    With ``revenue_scale`` the values are summed exactly as written in decimal
+    (to 18 places) and rounded half away from zero, so the result does not
+    depend on row order, partitioning or batching. Whole parts and fractions
+    are summed apart, which leaves room for 10 billion rows a key of any size
+    below ``EXACT_AMOUNT_LIMIT``; larger amounts count as infinite. Infinite
+    values follow IEEE rules.
     """
     v = F.col(value)
     if revenue_scale is None:
         return F.sum(v)
-    is_nan = F.isnan(v)
-    pos_inf = v == F.lit(float("inf"))
-    neg_inf = v == F.lit(float("-inf"))
-    is_finite = v.isNotNull() & ~is_nan & ~pos_inf & ~neg_inf
-    as_decimal = F.when(is_finite, v.try_cast("decimal(38,18)"))
-    n_nan = F.count_if(is_nan)
-    n_pos = F.count_if(pos_inf)
+    pos_inf = v >= F.lit(EXACT_AMOUNT_LIMIT)
+    neg_inf = v <= F.lit(-EXACT_AMOUNT_LIMIT)
+    is_finite = ~F.isnan(v) & ~pos_inf & ~neg_inf
+    # Doubles from 1e17 on have no fraction.
+    has_fraction = is_finite & (F.abs(v) < F.lit(1e17))
+    fraction = v.try_cast("decimal(36,18)") - v.try_cast("decimal(18,0)")
+    whole_sum = F.coalesce(F.sum(F.when(is_finite, v.try_cast("decimal(28,0)"))), F.lit(0).cast("decimal(38,0)"))
+    fraction_sum = F.coalesce(
+        F.sum(F.when(has_fraction, fraction.cast("decimal(19,18)"))), F.lit(0).cast("decimal(29,18)")
+    )
+    # A double total from 1e18 on has no cents to round.
+    total = F.when(
+        F.abs(whole_sum) < F.lit(10**18).cast("decimal(38,0)"),
+        F.round(whole_sum.try_cast("decimal(18,0)") + fraction_sum, revenue_scale).cast("double"),
+    ).otherwise((whole_sum + F.round(fraction_sum, 0)).cast("double"))
+    n_pos = F.count_if(pos_inf & ~F.isnan(v))
     n_neg = F.count_if(neg_inf)
-    n_too_large = F.count_if(is_finite & as_decimal.isNull())
-    exact_sum = F.try_sum(as_decimal)
-    exact = F.round(exact_sum, revenue_scale).cast("double")
-    fallback = F.round(F.sum(F.when(is_finite, v)), revenue_scale)
     return (
-        F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
+        F.when((F.count_if(F.isnan(v)) > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
         .when(n_pos > 0, F.lit(float("inf")))
         .when(n_neg > 0, F.lit(float("-inf")))
-        .when((n_too_large > 0) | (exact_sum.isNull() & (F.count(as_decimal) > 0)), fallback)
-        .otherwise(exact)
+        .when(F.count(v) > 0, total)
     )
 
 

@@ -23,12 +23,10 @@ from shoplens.operators import (
     facts,
     identity,
     metrics,
-    paths,
     prepare,
     ranking,
     reports,
     rollups,
-    segments,
 )
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sources.raw import read_raw_table
@@ -314,6 +312,8 @@ def user_dimension(spark: SparkSession, location: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, location: str, as_of: AsOf = None, k: int = 5) -> DataFrame:
     """Snapshot buyers clustered into ``k`` segments by recency, frequency and value."""
+    from shoplens.operators import segments  # needs pandas and NumPy
+
     return segments.rfm_segments(user_stats(spark, location, as_of=as_of), k=k)
 
 
@@ -358,4 +358,6 @@ def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
 
 def event_transitions(spark: SparkSession, location: str) -> DataFrame:
     """How often each event name directly follows another within a session, per day."""
+    from shoplens.operators import paths  # needs pandas and NumPy
+
     return paths.event_transitions(_fact_events(spark, location))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -43,3 +43,31 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location below the shared working directory."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+class StepTables:
+    """Tables that one iterative computation writes and reads again.
+
+    They lie below the shared working directory, so a lost executor costs a part
+    of one step. Storing a new table under a name removes the one it replaces.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = fresh_location(spark, name)
+        self._paths: dict[str, str] = {}
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` under ``name`` and return the stored table."""
+        path = f"{self._root}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.remove(name)
+        self._paths[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Remove the table stored under ``name``, if there is one."""
+        if name in self._paths:
+            sc = self._spark.sparkContext
+            path = sc._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.sources.csv import read_csv_dataset
 from shoplens.sources.schemas import RAW_SCHEMAS, require_columns
@@ -25,6 +26,7 @@ def raw_table_path(location: str, table: str, fmt: str = "parquet") -> str:
 def conform_raw(df: DataFrame, table: str) -> DataFrame:
     """Check required columns and cast every known text column to string, by name.
 
+    A ``timestamp`` column that is typed already stays as it is.
     Known columns come first in their usual order; unknown extra columns are kept
     after them, so nothing the caller sent is lost.
     """
@@ -34,7 +36,8 @@ def conform_raw(df: DataFrame, table: str) -> DataFrame:
     extra = [c for c in df.columns if c not in schema.fieldNames()]
     cols = []
     for f in known:
-        if f.dataType.simpleString() == "string":
+        is_typed_time = isinstance(df.schema[f.name].dataType, (T.TimestampType, T.TimestampNTZType))
+        if f.dataType.simpleString() == "string" and not is_typed_time:
             cols.append(F.col(f.name).cast("string").alias(f.name))
         else:
             cols.append(F.col(f.name))

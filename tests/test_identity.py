@@ -36,20 +36,20 @@ def _union_find(rows):
     return {x: (min(g), len(g)) for g in groups.values() for x in g}
 
 
-def _check(spark, rows, hot_rows=100_000):
+def _check(spark, rows):
     df = spark.createDataFrame(rows, ROW)
     got = {
         f"{r.id_type}:{r.id_value}": (r.person_id, r.component_size)
-        for r in identity_stitching(df, hot_rows=hot_rows).collect()
+        for r in identity_stitching(df).collect()
     }
     assert got == _union_find(rows)
 
 
-def test_hub_node_through_the_hot_path(spark):
+def test_hub_node(spark):
     # One account seen on 30 devices (a shared kiosk), plus a chain hanging off one device.
     rows = [(f"dev{i:02d}", "kiosk", None) for i in range(30)]
     rows += [("dev00", None, "x@y"), (None, "u2", "X@Y"), ("other", "u3", None)]
-    _check(spark, rows, hot_rows=3)
+    _check(spark, rows)
 
 
 def test_long_chain_needs_several_rounds(spark):
@@ -105,3 +105,16 @@ def test_stitched_stats_keep_order_only_persons(spark):
     assert got["anonymous_id:a7"].total_revenue == 14.0
     assert got[None].total_events == 1 and got[None].total_revenue is None
     assert persons.where(F.col("person_id").isNull()).count() == 0
+
+
+def test_rounds_leave_only_the_final_labels(spark, scratch):
+    sc = spark.sparkContext
+    before = sc.getCheckpointDir()
+    sc.setCheckpointDir(scratch)
+    try:
+        rows = [(f"d{i}", f"u{i // 2}", None) for i in range(8)]
+        _check(spark, rows)
+        stored = [name for _, folders, _ in os.walk(scratch) for name in folders if "-" in name and name.split("-")[0] in ("edges", "labels", "lowest")]
+        assert [name.split("-")[0] for name in stored] == ["labels"]
+    finally:
+        sc.setCheckpointDir(before)

@@ -8,12 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.prepare import typed_tracks
 from shoplens.plans import jobs
 from shoplens.sinks.csv import export_csv, land_csv_dataset, read_csv_export
 from shoplens.sinks.parquet import read_snapshot, write_snapshot
 from shoplens.sources.csv import read_csv_dataset, read_object_csv
 from shoplens.sources.manifest import file_manifest
-from shoplens.sources.raw import read_raw_table
+from shoplens.sources.raw import conform_raw, read_raw_table
 from shoplens.sources.schemas import MissingColumnsError, USER_STATS_SCHEMA
 
 
@@ -227,3 +228,13 @@ def test_csv_keeps_line_breaks_and_refuses_other_headers(spark, scratch):
     (mixed / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv_dataset(spark, str(mixed)).collect()
+
+
+def test_typed_timestamps_pass_through(spark):
+    """A feed whose client times are typed already keeps them, fractions included."""
+    raw = spark.createDataFrame(
+        [(None, None, None, None, dt.datetime(2024, 1, 5, 10, 0, 0, 123000), "view")],
+        "anonymous_id string, user_id string, email string, context_session_id string, timestamp timestamp, event_name string",
+    )
+    typed = typed_tracks(conform_raw(raw, "tracks"))
+    assert typed.first().timestamp == dt.datetime(2024, 1, 5, 10, 0, 0, 123000)

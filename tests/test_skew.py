@@ -1,45 +1,25 @@
-"""The skew-safe join equals a plain join, with and without hot keys."""
+"""Joins on a key that holds most rows are split at run time."""
 
 from __future__ import annotations
 
-import pytest
+from pyspark.sql import functions as F
 
-from shoplens.operators.skew import hot_keys, join_on_unique_key
+from shoplens.operators.identity import identity_stitching
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot_rows", [1, 3, 10_000])
-def test_matches_plain_join(spark, how, hot_rows):
-    # One key holds most of the big side; one big key has no partner; NULL keys stay unmatched.
-    big = spark.createDataFrame(
-        [(i, "hot") for i in range(40)] + [(100, "warm")] * 3 + [(200, "cold"), (300, "lonely"), (400, None)],
-        "id int, k string",
-    )
-    small = spark.createDataFrame([("hot", 1), ("warm", 2), ("cold", 3), ("unused", 4)], "key string, v int")
-    got = join_on_unique_key(big, small, "k", "key", how, hot_rows=hot_rows)
-    want = big.join(small, big["k"] == small["key"], how).select("id", "k", "v")
-    assert got.columns == ["id", "k", "v"]
-    assert _rows(got) == _rows(want)
-
-
-def test_hot_keys_are_bounded(spark):
-    big = spark.createDataFrame([(f"k{i % 5}",) for i in range(100)] + [(None,)] * 50, "k string")
-    assert [r.k for r in hot_keys(big, "k", hot_rows=10, max_hot=3).collect()] != []
-    assert hot_keys(big, "k", hot_rows=10, max_hot=3).count() == 3
-    assert hot_keys(big, "k", hot_rows=21).count() == 0
-
-
-def test_struct_keys(spark):
-    from pyspark.sql import functions as F
-
-    big = spark.createDataFrame([("u1", 0, 1.0), ("u2", 0, 1.0), ("u3", 0, 1.0), ("u4", 1, 2.0)], "u string, m int, v double")
-    small = spark.createDataFrame([(0, 1.0, 7), (1, 2.0, 8)], "m int, v double, r int")
-    got = join_on_unique_key(
-        big.select("u", F.struct("m", "v").alias("mv")), small.select(F.struct("m", "v").alias("mv_key"), "r"),
-        "mv", "mv_key", hot_rows=2,
+def test_a_huge_component_is_split(spark, session_conf):
+    """One account on 60,000 devices, beside 600 devices of their own."""
+    session_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    session_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session_conf("spark.sql.files.maxPartitionBytes", "256k")  # a split reads the output of several tasks
+    rows = spark.range(60_600).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("anonymous_id"),
+        F.when(F.col("id") < 60_000, F.lit("kiosk")).alias("user_id"),
+        F.lit(None).cast("string").alias("email"),
     )
-    assert sorted((r.u, r.r) for r in got.collect()) == [("u1", 7), ("u2", 7), ("u3", 7), ("u4", 8)]
+    persons = identity_stitching(rows)
+    sizes = [r.component_size for r in persons.collect()]
+    assert len(sizes) == 60_601 and sizes.count(60_001) == 60_001
+    assert "skew=true" in persons._jdf.queryExecution().executedPlan().toString()
