@@ -30,11 +30,10 @@ def scale_settings(
     cores: int,
     shuffle_fraction: float = 0.1,
     target_partition_bytes: int = 128 * MIB,
-    max_partitions: int = 50_000,
 ) -> dict[str, str]:
     """Settings for a run over ``raw_bytes`` of raw input on ``cores`` executor cores."""
     by_size = math.ceil(raw_bytes * shuffle_fraction / target_partition_bytes)
-    partitions = min(max(2 * cores, by_size), max_partitions)
+    partitions = max(2 * cores, by_size)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
