@@ -11,6 +11,11 @@ the hash of such a class is a key that both carry. Sets that share a key meet in
 of the smallest set with that key. In contrast to an index of single n-grams, a phrase that
 many texts quote gives no long lists, because its n-grams rarely fill a class alone.
 
+Unrelated texts can share a key too. Each set therefore has a sketch of about one bit per
+n-gram: bit *i* tells whether an odd number of its n-grams hash to *i*. Two sketches differ in
+no more bits than their sets differ in n-grams, so a set whose sketch is too far from all others
+of its block has no link there, and its n-grams are never shuffled.
+
 Inside a block, overlaps are summed over column slices by matrix multiplication. Blocks are
 cut into tiles of bounded size, so any number of near copies is spread over tasks, and a tile
 returns links that span its components, not all its pairs. Exact copies have equal sets and
@@ -40,6 +45,8 @@ TILE_NGRAMS = 1_000_000
 CLASSED_NGRAMS = 2048
 # Standard deviations added to the expected differences inside such a sample.
 SAMPLE_MARGIN = 7
+# Bits of the smallest and the largest sketch.
+SKETCH_BITS = (256, 1 << 20)
 
 
 def class_keys(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +96,35 @@ def _set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, mixed(sums[bounds[1:]] - sums[bounds[:-1]]), np.uint64(0))
 
 
+def parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed sketches of the n-gram sets and their byte bounds; each has the next power of two of the set's size in bits."""
+    sizes = np.diff(bounds)
+    bits = np.exp2(np.ceil(np.log2(np.clip(sizes, *SKETCH_BITS)))).astype(np.int64)
+    first = np.concatenate(([0], np.cumsum(bits)))
+    text_of = np.repeat(np.arange(len(sizes)), sizes)
+    place = first[text_of] + (hashes & (bits[text_of] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=first[-1]) & 1
+    return np.packbits(odd.astype(np.uint8)), first // 8
+
+
+def near_sketches(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may reach a similarity of ``percent`` with another one, judged by their sketches."""
+    odd = [np.unpackbits(np.frombuffer(x, np.uint8)) for x in sketches]
+    bits = np.array([len(x) for x in odd])
+    widest = 2 ** int(np.ceil(np.log2(100 / percent)))
+    near = np.zeros(len(odd), bool)
+    for width in np.unique(bits):
+        # Sizes of linked sets differ by a bounded factor; wider sketches are folded.
+        rows = np.flatnonzero((bits >= width) & (bits <= width * widest))
+        signs = np.stack([1 - 2 * np.bitwise_xor.reduce(odd[i].reshape(-1, width)).astype(np.float32) for i in rows])
+        differ = (width - signs @ signs.T) / 2
+        both = sizes[rows][:, None] + sizes[rows][None, :]
+        may_link = (100 + percent) * differ.astype(np.int64) <= (100 - percent) * both
+        np.fill_diagonal(may_link, False)
+        near[rows[may_link.any(axis=1)]] = True
+    return near
+
+
 def _ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for data, offsets in text_blocks(texts):
         hashes, bounds = shingle_sets(split_words(data, offsets, NON_SPACE), size)
@@ -96,13 +132,15 @@ def _ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _set_sizes(size: int):
-    """Column function: hash and size of a text's n-gram set."""
+    """Column function: hash, size and sketch of a text's n-gram set."""
 
-    @F.arrow_udf("struct<node: bigint, n_shingles: bigint>")
+    @F.arrow_udf("struct<node: bigint, n_shingles: bigint, sketch: binary>")
     def set_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for _, bounds, node in _ngram_sets(texts, size):
-                yield pa.StructArray.from_arrays([pa.array(node.view(np.int64)), pa.array(np.diff(bounds))], ["node", "n_shingles"])
+            for hashes, bounds, node in _ngram_sets(texts, size):
+                packed, ends = parity_sketches(hashes, bounds)
+                sketches = pa.Array.from_buffers(pa.binary(), len(node), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+                yield pa.StructArray.from_arrays([pa.array(node.view(np.int64)), pa.array(np.diff(bounds)), sketches], ["node", "n_shingles", "sketch"])
 
     return set_sizes
 
@@ -166,6 +204,14 @@ def overlap_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     return counts.astype(np.int64)
 
 
+def _tile_candidates(percent: int):
+    def tile_candidates(tile: pa.Table) -> pa.Table:
+        near = near_sketches(tile["sketch"].to_pylist(), tile["n"].to_numpy(), percent)
+        return tile.select(["block", "node", "n", "text_key"]).filter(pa.array(near))
+
+    return tile_candidates
+
+
 def _tile_links(percent: int):
     def tile_links(tile: pa.Table) -> pa.Table:
         node, first = np.unique(tile["node"].to_numpy(), return_index=True)
@@ -206,7 +252,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = texts.select("id", "text_key", _set_sizes(ngram)("text").alias("s")).select("id", "text_key", "s.*").checkpoint()
 
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first")
-    nodes = rows.where("n_shingles > 0").groupBy("node").agg(first, F.max("n_shingles").alias("n"))
+    nodes = rows.where("n_shingles > 0").groupBy("node").agg(first, F.max("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
     by_key = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keys = texts.select(_set_keys(ngram, percent / 100)("text").alias("k"))
@@ -216,7 +262,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     into = members.groupBy(F.col("node").alias("block")).agg(F.min("block").alias("into"))
     members = members.union(members.select("block", F.col("block").alias("node")).distinct())
     members = members.join(into, "block", "left").select(F.coalesce("into", "block").alias("block"), "node").distinct()
-    members = members.join(nodes.select("node", "n", "first.text_key"), "node").checkpoint()
+    members = members.join(nodes.select("node", "n", "first.text_key", "sketch"), "node").checkpoint()
+    tiles = _tiles(members).groupBy("block", "low", "high")
+    members = tiles.applyInArrow(_tile_candidates(percent), "block bigint, node bigint, n bigint, text_key bigint").distinct().checkpoint()
 
     roots = contract_links(_block_links(texts, members, ngram, percent))
     grouped = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")).checkpoint()
@@ -233,16 +281,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """``members`` dealt into tiles of their block: a row for each pair of tiles, ``low`` and ``high``, that it is needed in."""
+    sizes = members.groupBy("block").agg(F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_NGRAMS)).alias("tiles"))
+    tile = F.pmod(F.xxhash64("node", "block"), F.col("tiles"))
+    placed = members.join(sizes, "block").select(*members.columns, tile.alias("tile"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("other"))
+    return placed.select(*members.columns, F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+
+
 def _block_links(texts: DataFrame, members: DataFrame, ngram: int, percent: int) -> DataFrame:
     """Links that connect the similar sets of each block, from their full n-gram sets."""
 
     again, _ = split_by_keys(texts, "text_key", members.select("text_key"))
     sets = again.select(_full_sets(ngram)("text").alias("s")).select("s.*").where("ngrams IS NOT NULL").dropDuplicates(["node"])
-
-    sizes = members.groupBy("block").agg(F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_NGRAMS)).alias("tiles"))
-    tile = F.pmod(F.xxhash64("node", "block"), F.col("tiles"))
-    placed = members.join(sizes, "block").select("block", "node", tile.alias("tile"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("other"))
-    placed = placed.select("block", "node", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    placed = _tiles(members).select("block", "node", "low", "high")
     return placed.join(sets, "node").groupBy("block", "low", "high").applyInArrow(_tile_links(percent), "a bigint, b bigint")
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from shoplens.llm.ngram_join import class_keys, drop_similar, overlap_counts, similar_groups
+from shoplens.llm.ngram_join import class_keys, drop_similar, near_sketches, overlap_counts, parity_sketches, similar_groups
 
 
 def _sets(texts, size):
@@ -72,3 +72,26 @@ def test_overlaps_over_several_column_slices():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, n).astype(np.uint64)) for n in (0, 5, 40, 80, 80)]
     assert overlap_counts(sets, columns=7).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
+def test_sketches_keep_every_linked_pair():
+    """Pairs right at the threshold, of equal and different sizes, among unrelated sets."""
+    rng = np.random.default_rng(5)
+    linked = dropped = 0
+    for size in (1, 4, 9, 90, 255, 257, 300, 1030, 5000):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        shorter = base[: -(-size * 4 // 5)]
+        changed = np.concatenate((base[: -(-size * 8 // 9)], rng.integers(0, 1 << 63, size - -(-size * 8 // 9), np.uint64)))
+        other = rng.integers(0, 1 << 63, size, np.uint64)
+        for partner in (base, shorter, changed, other):
+            sets = [base, partner]
+            packed, ends = parity_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+            sketches = [packed[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            near = near_sketches(sketches, np.array([len(x) for x in sets]), 80)
+            both = len(np.intersect1d(*sets))
+            if 100 * both >= 80 * (len(base) + len(partner) - both):
+                linked += 1
+                assert near.all()
+            else:
+                dropped += not near.any()
+    assert linked >= 27 and dropped >= 8
