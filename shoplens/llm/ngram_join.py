@@ -41,6 +41,8 @@ from shoplens.sinks.locations import shared_work_dir
 
 TILE_ROWS = 1024
 TILE_NGRAMS = 1_000_000
+# Rows of a tile that are judged at a time, to bound memory.
+STRIP_ROWS = 256
 # Sets far larger than this are compared by class on a hash sample of about this many n-grams.
 CLASSED_NGRAMS = 2048
 # Standard deviations added to the expected differences inside such a sample.
@@ -117,11 +119,12 @@ def near_sketches(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.
         # Sizes of linked sets differ by a bounded factor; wider sketches are folded.
         rows = np.flatnonzero((bits >= width) & (bits <= width * widest))
         signs = np.stack([1 - 2 * np.bitwise_xor.reduce(odd[i].reshape(-1, width)).astype(np.float32) for i in rows])
-        differ = (width - signs @ signs.T) / 2
-        both = sizes[rows][:, None] + sizes[rows][None, :]
-        may_link = (100 + percent) * differ.astype(np.int64) <= (100 - percent) * both
-        np.fill_diagonal(may_link, False)
-        near[rows[may_link.any(axis=1)]] = True
+        for at in range(0, len(rows), STRIP_ROWS):
+            strip = rows[at : at + STRIP_ROWS]
+            differ = (width - signs[at : at + STRIP_ROWS] @ signs.T).astype(np.int64) // 2
+            may_link = (100 + percent) * differ <= (100 - percent) * (sizes[strip][:, None] + sizes[rows][None, :])
+            may_link[np.arange(len(strip)), at + np.arange(len(strip))] = False
+            near[strip[may_link.any(axis=1)]] = True
     return near
 
 
@@ -194,14 +197,14 @@ def overlap_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     shared = np.bincount(column)[column] > 1  # an n-gram of one set adds nothing
     rows, column = rows[shared], column[shared]
     column = np.cumsum(np.concatenate(([0], np.diff(column) != 0))) if len(column) else column
-    counts = np.zeros((len(sets), len(sets)))
+    counts = np.zeros((len(sets), len(sets)), np.int32)
     for at in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
         part = slice(*np.searchsorted(column, [at, at + columns]))
         incidence = np.zeros((len(sets), columns), np.float32)
         incidence[rows[part], column[part] - at] = 1
-        counts += incidence @ incidence.T
+        counts += (incidence @ incidence.T).astype(np.int32)
     counts[np.diag_indices(len(sets))] = [len(x) for x in sets]
-    return counts.astype(np.int64)
+    return counts
 
 
 def _tile_candidates(percent: int):
@@ -218,11 +221,14 @@ def _tile_links(percent: int):
         packed = tile["ngrams"].take(pa.array(first)).to_pylist()
         sets = [np.frombuffer(x, np.uint64) for x in packed]
         both = overlap_counts(sets)
-        sizes = np.diag(both)
-        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        sizes = np.diag(both).astype(np.int64)
+        linked = np.zeros(both.shape, bool)
+        for at in range(0, len(node), STRIP_ROWS):
+            strip = slice(at, at + STRIP_ROWS)
+            linked[strip] = (100 + percent) * both[strip].astype(np.int64) >= percent * (sizes[strip, None] + sizes[None, :])
         root = np.arange(len(node))
         while True:  # the smallest row reachable by links, doubling the steps
-            lower = np.where(linked, root[None, :], len(node)).min(axis=1)
+            lower = np.min(np.broadcast_to(root, linked.shape), axis=1, where=linked, initial=len(node))
             lower = lower[lower]
             if (lower == root).all():
                 break
