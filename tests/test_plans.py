@@ -48,8 +48,19 @@ def test_filter_reaches_the_parquet_scan(spark, folder):
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,0000000042)]" in _plan(df)
 
 
-def test_click_paths_sort_globally_and_batch_python(spark, folder):
-    plan = _plan(tables.event_transitions(spark, folder))
-    assert "MapInPandas" in plan or "MapInArrow" in plan or "PythonMapInArrow" in plan
-    assert "BatchEvalPython" not in plan
-    assert "rangepartitioning" in plan.lower()
+def test_click_paths_sort_globally_and_batch_python(spark, folder, monkeypatch):
+    """The Python step is stored once, so its plan is the one that is checkpointed."""
+    frame = type(spark.range(1))
+    checkpoint, stored = frame.checkpoint, []
+
+    def recorded(df, *args, **kwargs):
+        stored.append(_plan(df))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    result = _plan(tables.event_transitions(spark, folder))
+    assert len(stored) == 1
+    assert "MapInPandas" in stored[0] or "MapInArrow" in stored[0]
+    assert "BatchEvalPython" not in stored[0] + result
+    assert "rangepartitioning" in stored[0].lower()
+    assert "MapIn" not in result
