@@ -1,8 +1,9 @@
 """Quality rules for documents: counts that reveal junk, and distance from ordinary language.
 
 Two histograms describe a text: how its characters fall into classes, and how often the
-commonest words of each language occur. A language's reference is the mean histogram of all
-long enough corpus documents in that language. A document is kept when, for at least one
+commonest words of each language occur. A language's reference is the mean histogram of the
+corpus documents in that language that pass the base rules, where copies and near copies of a
+text count once: however often a text is repeated, it can't shift the reference. A document is kept when, for at least one
 language, the histograms lie near the reference by the sum of their Jensen-Shannon distances. Short
 texts have too noisy histograms and are judged by their length alone.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import NON_SPACE, SAME_CASE, Words, mixed, range_hashes, split_words, text_blocks
+from shoplens.sinks.locations import shared_work_dir
 
 # The commonest words of each language.
 COMMON_WORDS = {
@@ -31,6 +33,12 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Lower-case letters, capitals, digits, white space, punctuation of sentences, other ASCII, non-ASCII, symbols.
 CHARACTER_CLASSES = 8
 
+# Texts are alike if they share the least hash of their word windows in one of so many orders.
+LIKENESS_ORDERS = 4
+LIKENESS_WINDOW = 5
+# Up to this number of different texts their keys are broadcast; beyond, documents are joined with them by key.
+BROADCAST_TEXTS = 1 << 19
+
 
 def _character_classes() -> np.ndarray:
     kinds = np.full(256, 5)
@@ -91,20 +99,26 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((information(p) + information(np.broadcast_to(q, p.shape))) / 2, 0, 1))
 
 
-def _repeated_words(words: Words, size: int = 3) -> np.ndarray:
-    """For each text, how many words lie in a window of ``size`` words that the text holds more than once."""
+def _word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each window of ``size`` words within a text."""
     n = len(words.hash)
     window = np.zeros(n, np.uint64)
     for i in range(min(size, n)):
         window[: n - i] += mixed(words.hash[i:] + np.uint64(i + 1))
     whole = np.flatnonzero(words.first[1:][words.text] - np.arange(n) >= size)
-    own = mixed(window[whole]) ^ mixed(words.text[whole].astype(np.uint64) + np.uint64(1))
+    return whole, mixed(window[whole])
+
+
+def _repeated_words(words: Words, size: int = 3) -> np.ndarray:
+    """For each text, how many words lie in a window of ``size`` words that the text holds more than once."""
+    whole, window = _word_windows(words, size)
+    own = window ^ mixed(words.text[whole].astype(np.uint64) + np.uint64(1))
     order = np.argsort(own)
     same = own[order][1:] == own[order][:-1]
     again = np.zeros(len(own), bool)
     again[order[1:][same]] = True
     again[order[:-1][same]] = True
-    covered = np.zeros(n, bool)
+    covered = np.zeros(len(words.hash), bool)
     for i in range(size):
         covered[whole[again] + i] = True
     return np.bincount(words.text[covered], minlength=len(words.counts))
@@ -128,8 +142,46 @@ def _repeated_lines(words: Words) -> np.ndarray:
     return lines - np.bincount(owner[first], minlength=len(words.counts))
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_words: int = 50) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean histograms of all documents with ``min_words`` words or more, for each language of ``COMMON_WORDS`` that occurs.
+def _base_failed(words: Words, repeated: np.ndarray, min_words: int, max_repeated: float) -> np.ndarray:
+    return (words.counts < min_words) | (repeated > max_repeated * words.counts)
+
+
+def different_texts(texts: DataFrame, min_words: int, max_repeated: float) -> DataFrame:
+    """``(lang, key, copies)`` of one text for each group of like ones; ``copies`` counts its exact copies.
+
+    ``texts`` has ``text``, ``lang`` and ``key``, a hash of the text. Texts that fail the base rules are
+    left out. Grouping by one order after the other leaves of G near copies that share a part s of
+    their windows about (1 - s)**``LIKENESS_ORDERS`` * G.
+    """
+    orders = [f"least{i}" for i in range(LIKENESS_ORDERS)]
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for data, offsets in text_blocks(batch.column(0)):
+                words = split_words(data, offsets, NON_SPACE, SAME_CASE)
+                good = ~_base_failed(words, _repeated_words(words), max(min_words, LIKENESS_WINDOW), max_repeated)
+                first, window = _word_windows(words, LIKENESS_WINDOW)
+                owner = words.text[first]
+                window, owner = window[good[owner]], owner[good[owner]]
+                chosen = np.flatnonzero(good)
+                if len(chosen):
+                    start = np.searchsorted(owner, chosen)
+                    least = [np.minimum.reduceat(mixed(window + np.uint64(i)), start).view(np.int64) for i in range(LIKENESS_ORDERS)]
+                    yield pa.record_batch([*(batch.column(i).take(pa.array(chosen + at)) for i in (1, 2)), *map(pa.array, least)], ["lang", "key", *orders])
+                at += len(offsets) - 1
+
+    kinds = ", ".join(f"{x} bigint" for x in ["key", *orders])
+    found = texts.select("text", "lang", "key").mapInArrow(sketches, f"lang string, {kinds}").groupBy("lang", "key", *orders).agg(F.count("*").alias("copies"))
+    for i, order in enumerate(orders):
+        found = found.groupBy("lang", order).agg(F.min(F.struct("key", "copies", *orders[i + 1 :])).alias("one")).select("lang", "one.*")
+    return found
+
+
+def language_references(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_repeated: float = 0.5
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Mean histograms of all :func:`different_texts` for each language of ``COMMON_WORDS`` that occurs.
 
     Tasks return sums, so the driver gets one row per language and histogram position.
     """
@@ -138,18 +190,24 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             langs, at = np.array(batch.column(1).to_pylist(), object), 0
+            weights = 1 / batch.column(2).to_numpy()
             for data, offsets in text_blocks(batch.column(0)):
                 words = split_words(data, offsets, NON_SPACE, SAME_CASE)
                 both = np.hstack([*histograms(words), np.ones((len(offsets) - 1, 1))])
                 own = langs[at : at + len(both)]
+                both *= weights[at : at + len(both), None]
                 at += len(both)
                 for lang in set(own):
-                    chosen = both[(own == lang) & (words.counts >= min_words)]
-                    totals[lang] = totals.get(lang, 0) + chosen.sum(axis=0)
+                    totals[lang] = totals.get(lang, 0) + both[own == lang].sum(axis=0)
         for lang, total in totals.items():
             yield pa.record_batch({"lang": [lang] * len(total), "position": np.arange(len(total)), "total": total})
 
-    known = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang")).where(F.col("lang").isin(*COMMON_WORDS))
+    shared_work_dir(docs.sparkSession)
+    texts = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang"), F.xxhash64(docs[text_col]).alias("key")).where(F.col("lang").isin(*COMMON_WORDS))
+    different = different_texts(texts, min_words, max_repeated).checkpoint()
+    if different.count() <= BROADCAST_TEXTS:
+        different = F.broadcast(different)
+    known = texts.join(different, ["lang", "key"]).select("text", "lang", "copies")
     rows = known.mapInArrow(sums, "lang string, position bigint, total double").groupBy("lang", "position").agg(F.sum("total").alias("total")).collect()
     found: dict[str, np.ndarray] = {lang: np.zeros(CHARACTER_CLASSES + len(WORD_LIST) + 2) for lang in {r.lang for r in rows}}
     for row in rows:
@@ -181,7 +239,7 @@ def judge_quality(
     judged by itself, so repeated rows get equal results, and ``lang_col`` may be NULL or wrong. An
     existing column named ``out_col`` is replaced; all others stay.
     """
-    references = language_references(docs, text_col, lang_col, min_words)
+    references = language_references(docs, text_col, lang_col, min_words, max_repeated)
 
     @F.arrow_udf(
         "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
@@ -193,7 +251,7 @@ def judge_quality(
             words = split_words(data, offsets, NON_SPACE, SAME_CASE)
             counts = words.counts
             repeated = _repeated_words(words)
-            failed = (counts < min_words) | (repeated > max_repeated * counts)
+            failed = _base_failed(words, repeated, min_words, max_repeated)
             characters, common = histograms(words)
             distances = np.zeros((1, 2, len(counts)))
             if references:

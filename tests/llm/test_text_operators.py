@@ -72,6 +72,21 @@ def test_quality_counts_equal_plain_counts(spark):
         assert q.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def _prose(rng, lang_words, n):
+    """Made-up prose: half common words, half invented ones."""
+    return " ".join(rng.choice(lang_words) if rng.random() < 0.5 else "".join(rng.choice("aeinrst") for _ in range(7)) for _ in range(n))
+
+
+def test_copied_junk_does_not_move_the_reference(spark):
+    rng = random.Random(3)
+    clean = [_prose(rng, "the of and to in a is that for it".split(), 150) for _ in range(150)]
+    # A table made up for the test, in exact copies and in copies that differ by a word.
+    cells = [f"| {rng.randrange(10**9)} |" for _ in range(100)]
+    near = [" ".join([*cells[:i], "changed", *cells[i + 1 :]]) for i in range(100)]
+    rows = judge_quality(_docs(spark, clean + [" ".join(cells)] * 400 + near)).orderBy("doc_id").collect()
+    assert [r.quality.kept for r in rows] == [True] * 150 + [False] * 500
+
+
 def test_copied_credentials_are_examples(spark):
     # Credentials made up for the test.
     live, copied = "AKIA" + "Z9" * 8, "password = 'example0example'"
