@@ -3,7 +3,8 @@
 Pages of one host come from the same template. Aligning their DOM trees by simple tree
 matching, which maximises the number of matched nodes in order, shows which nodes have the
 same text on every page: those are template, and the varying ones are content. Elements that
-are never main text (menus, forms, adverts and so on) are left out by their tag, role or class.
+are never main text (menus, forms, adverts and so on) are left out by their tag, role or class,
+unless they hold the page's article, main element or most of its text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NOT_TEXT = set("aside button dialog footer form head menu nav select".split())
+# Of these, the ones that stay left out even with most of a page's text: short pages can have long menus.
+NEVER_TEXT = NOT_TEXT - {"form", "head"}
 NOISE_WORDS = set(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus"
     " footer masthead menu modal nav navbar navigation newsletter notice popup promo related search share sidebar social sponsored subscribe".split()
@@ -43,6 +46,11 @@ NOISE_WORDS = set(
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
 
 
+def _names_noise(hints: str) -> bool:
+    """Whether a whole name in ``hints`` consists of noise words, as ``ad`` and ``cookie-notice`` do but ``has-sidebar`` doesn't."""
+    return any(NOISE_WORDS.issuperset(re.split("[_-]+", name)) for name in hints.lower().split())
+
+
 class Node:
     """An element with its texts and elements in order."""
 
@@ -50,7 +58,7 @@ class Node:
 
     def __init__(self, tag: str, hints: str = ""):
         self.tag, self.children = tag, []
-        self.noise = tag in NOT_TEXT or bool(hints) and not NOISE_WORDS.isdisjoint(re.split(r"[\s_-]+", hints.lower()))
+        self.noise = tag in NOT_TEXT or bool(hints) and _names_noise(hints)
         self.label = f"{tag}.{hints}" if hints else tag
 
 
@@ -78,9 +86,48 @@ def parse_page(page: str) -> Node:
             if tag not in VOID and not match[4].endswith("/"):
                 open_nodes.append(node)
     open_nodes[-1].children.append(page[at:])
+    _spare_main_text(root)
     return root
 
 
+def _spare_main_text(root: Node) -> None:
+    """Elements around the main element, the article or most of the page's text are no noise.
+
+    The article is the longest one, if it's at least as long as all text outside noise; a shorter one
+    within noise is a teaser or a comment.
+    """
+    marked: list[Node] = []  # open elements that are noise
+    sizes, regions, outside = [], [], 0
+
+    def measure(node: Node) -> int:
+        nonlocal outside
+        size = 0
+        if node.noise:
+            marked.append(node)
+        for child in node.children:
+            if isinstance(child, Node):
+                size += measure(child)
+            else:
+                length = len(child.strip())
+                size += length
+                outside += 0 if marked else length
+        if marked and node.tag in ("article", "main"):
+            regions.append((size, node.tag, marked[:]))
+        if node.noise:
+            sizes.append((size, marked.pop()))
+        return size
+
+    total = measure(root)
+    for size, node in sizes:
+        if 2 * size > total and node.tag not in NEVER_TEXT:
+            node.noise = False
+    longest = max((size for size, tag, _ in regions if tag == "article"), default=0)
+    for size, tag, around in regions:
+        if size and (tag == "main" or size == longest >= outside):
+            for node in around:
+                node.noise = False
+
+
 def _close(open_nodes: list[Node], tags: set[str], bounds: set[str]) -> None:
     for depth in range(len(open_nodes) - 1, 0, -1):
         if open_nodes[depth].tag in tags:

@@ -38,6 +38,16 @@ def test_template_of_a_host_is_left_out(spark):
     assert main_text("<nav>menu</nav><article><h1>T</h1><p>a<br>b<aside>ad</aside></article><footer>f</footer>") == "T\na b"
 
 
+def test_containers_of_the_article_stay():
+    text = "<p>A long enough story.</p>"
+    assert main_text(f'<form id="aspnetForm"><div>{text}</div><select><option>x</select><button>Go</button></form>') == "A long enough story."
+    assert main_text(f'<article class="post has-sidebar">{text}</article><div>b</div>') == "A long enough story."
+    assert main_text(f'<div class="content with-comments">{text}</div><div class="cookie-notice">b</div>') == "A long enough story."
+    assert main_text(f'<div class="comments"><main>{text}</main></div><div>{text * 3}</div>') == "A long enough story."
+    assert main_text(f'<div class="related"><article>Teaser</article></div><div>{text}</div>') == "A long enough story."
+    assert main_text(f"<nav>{'menu ' * 20}</nav>{text}") == "A long enough story."
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Calls and results made up for the test.
     calls = [(1, 0, "a", "f", '{"y":1, "x":"q"}', None), (1, 1, "b", "f", '{"x":3}', "a"), (1, 2, "c", "f", "oops", "b"), (1, 3, "d", "f", None, "e"), (1, 4, "e", "f", "{}", "d")]
