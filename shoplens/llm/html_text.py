@@ -2,7 +2,7 @@
 
 Pages of one host come from the same template. Aligning their DOM trees by simple tree
 matching, which maximises the number of matched nodes in order, shows which nodes have the
-same text on every page: those are template, and the varying ones are content. Elements that
+same text on most pages: those are template, and the varying ones are content. Elements that
 are never main text (menus, forms, adverts and so on) are left out by their tag, role or class,
 unless they hold the page's article, main element or most of its text.
 """
@@ -14,6 +14,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,13 @@ from shoplens.sinks.locations import shared_work_dir
 
 # A host needs this many different pages before constant nodes count as template.
 LEAST_PAGES = 5
+# A node with the same text on this share of a host's pages is template.
+TEMPLATE_SHARE = 0.5
+# Each time a wrapper has seen so many more pages, its counts lose 1 and those at 0 go. This bounds its size, and
+# a count is too low by at most the pages divided by this number.
+PAGES_PER_LOSS = 20
+# Up to this number of pages with exact copies, their keys are broadcast; beyond, pages are joined with them.
+BROADCAST_COPIES = 1 << 19
 # Up to this size in characters all wrappers are broadcast; beyond, pages are joined with them by host.
 BROADCAST_CHARACTERS = 32 << 20
 
@@ -203,29 +211,61 @@ def matched_children(one: list, other: list) -> tuple[int, list[tuple[list, list
     return best[-1][-1], pairs[::-1]
 
 
-def common_template(one: list, other: list) -> list:
-    """What two outlines share; the text hash is NULL where their texts differ."""
-    children = [common_template(x, y) for x, y in matched_children(one, other)[1]]
-    return [one[0], one[1] if one[1] == other[1] else None, children]
+def page_wrapper(tree: list, weight: float) -> dict:
+    """Wrapper of one page, from its outline: each node is ``[label, {text hash: pages}, children, pages]``."""
 
+    def counted(node: list) -> list:
+        return [node[0], {} if node[1] is None else {str(node[1]): weight}, [counted(x) for x in node[2]], weight]
 
-def _merge(one: dict, other: dict) -> dict:
-    """Wrapper of all pages behind two wrappers; ``pages`` tells up to ``LEAST_PAGES`` different ones apart."""
-    return {"pages": sorted({*one["pages"], *other["pages"]})[:LEAST_PAGES], "tree": common_template(one["tree"], other["tree"])}
+    return {"pages": weight, "lost": 0, "tree": counted(tree)}
 
 
-def _template_nodes(page: list, wrapper: list) -> set[int]:
-    if wrapper[1] is not None and wrapper[1] == page[1]:
+def _added(one: list, other: list) -> list:
+    """Both nodes' counts; children that only one of them has stay, in order."""
+    children: list[list] = []
+    left, right = iter(one[2]), iter(other[2])
+    for x, y in matched_children(one, other)[1]:
+        children += takewhile(lambda node, x=x: node is not x, left)
+        children += takewhile(lambda node, y=y: node is not y, right)
+        children.append(_added(x, y))
+    texts = {text: one[1].get(text, 0) + other[1].get(text, 0) for text in one[1] | other[1]}
+    return [one[0], texts, [*children, *left, *right], one[3] + other[3]]
+
+
+def _lowered(node: list, by: int) -> list:
+    texts = {text: pages - by for text, pages in node[1].items() if pages > by}
+    return [node[0], texts, [_lowered(x, by) for x in node[2] if x[3] > by], node[3] - by]
+
+
+def merge_wrappers(one: dict, other: dict) -> dict:
+    """Wrapper of all pages behind two wrappers."""
+    pages, lost, tree = one["pages"] + other["pages"], one["lost"] + other["lost"], _added(one["tree"], other["tree"])
+    due = int(pages / PAGES_PER_LOSS) - lost
+    return {"pages": pages, "lost": lost + max(due, 0), "tree": _lowered(tree, due) if due > 0 else tree}
+
+
+def template_of(wrapper: dict) -> list:
+    """``[label, text hashes, children]`` of the nodes and texts that enough pages have."""
+    least = TEMPLATE_SHARE * wrapper["pages"] - wrapper["lost"] - 1e-6
+
+    def common(node: list) -> list:
+        return [node[0], [int(text) for text, pages in node[1].items() if pages >= least], [common(x) for x in node[2] if x[3] >= least]]
+
+    return common(wrapper["tree"])
+
+
+def _template_nodes(page: list, template: list) -> set[int]:
+    if page[1] in template[1]:
         return {id(node) for node in page[3]}
-    return {x for a, b in matched_children(page, wrapper)[1] for x in _template_nodes(a, b)}
+    return {x for a, b in matched_children(page, template)[1] for x in _template_nodes(a, b)}
 
 
-def main_text(page: str, wrapper: dict | None = None) -> str:
+def main_text(page: str, host_template: list | None = None) -> str:
     """The page's main text, a line for each block: its articles, else its main element, else the whole body."""
     root = parse_page(page)
     template: set[int] = set()
-    if wrapper and len(wrapper["pages"]) >= LEAST_PAGES:
-        template = _template_nodes(outline([root]), wrapper["tree"])
+    if host_template:
+        template = _template_nodes(outline([root]), host_template)
     regions = _articles(root, "article") or _articles(root, "main")
     return "\n".join(line for region in regions or [root] if id(region) not in template for line in text_blocks_of(region, template, bool(regions)))
 
@@ -233,33 +273,35 @@ def main_text(page: str, wrapper: dict | None = None) -> str:
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[str, dict] = {}
     for batch in batches:
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            tree = outline([parse_page(page)])
-            own = {"pages": [zlib.crc32(page.encode())], "tree": tree}
-            known[host] = _merge(known[host], own) if host in known else {**own, "tree": common_template(tree, tree)}
+        for host, page, copies in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            own = page_wrapper(outline([parse_page(page)]), 1 / copies)
+            known[host] = merge_wrappers(known[host], own) if host in known else own
         if len(known) > 10_000:
             yield _as_rows(known)
             known = {}
     yield _as_rows(known)
 
 
-def _host_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the wrappers of each host; rows come sorted by host."""
+def _host_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Templates of the hosts with enough pages, from their wrappers; rows come sorted by host."""
     host, merged = None, None
+
+    def finished() -> Iterator[pa.RecordBatch]:
+        if merged and merged["pages"] > LEAST_PAGES - 0.5:  # sums of fractions
+            yield _as_rows({host: template_of(merged)})
+
     for batch in batches:
         for name, wrapper in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             own = json.loads(wrapper)
             if name == host:
-                merged = _merge(merged, own)
+                merged = merge_wrappers(merged, own)
             else:
-                if merged:
-                    yield _as_rows({host: merged})
+                yield from finished()
                 host, merged = name, own
-    if merged:
-        yield _as_rows({host: merged})
+    yield from finished()
 
 
-def _as_rows(wrappers: dict[str, dict]) -> pa.RecordBatch:
+def _as_rows(wrappers: dict[str, dict | list]) -> pa.RecordBatch:
     texts = [json.dumps(x, separators=(",", ":")) for x in wrappers.values()]
     return pa.record_batch({"host": pa.array(wrappers.keys(), pa.string()), "wrapper": pa.array(texts, pa.string())})
 
@@ -269,15 +311,20 @@ def _texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     return pa.array([main_text(page or "", json.loads(wrapper) if wrapper else None) for page, wrapper in rows], pa.string())
 
 
-def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(host, wrapper)`` of every host with ``LEAST_PAGES`` different pages or more.
+def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``(host, wrapper)`` with the template of every host with ``LEAST_PAGES`` different pages or more.
 
-    Tasks merge the pages of each host before the shuffle, so a large host sends a row per task.
+    Tasks merge the pages of each host before the shuffle, so a large host sends a row per task. Each
+    of n exact copies of a page counts as 1/n.
     """
     kind = "host string, wrapper string"
     known = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")).where("host != '' AND html IS NOT NULL")
-    merged = known.mapInArrow(_page_wrappers, kind).repartition("host").sortWithinPartitions("host").mapInArrow(_host_wrappers, kind)
-    return merged.where(F.size(F.from_json("wrapper", "pages array<bigint>")["pages"]) >= LEAST_PAGES)
+    known = known.withColumn("key", F.xxhash64("html"))
+    copied = known.groupBy("host", "key").agg(F.count("*").alias("copies")).where("copies > 1").checkpoint()
+    if copied.count() <= BROADCAST_COPIES:
+        copied = F.broadcast(copied)
+    weighed = known.join(copied, ["host", "key"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
+    return weighed.mapInArrow(_page_wrappers, kind).repartition("host").sortWithinPartitions("host").mapInArrow(_host_templates, kind)
 
 
 def _host(url_col: str):
@@ -293,7 +340,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     existing column named ``out_col`` is replaced; all others stay.
     """
     shared_work_dir(pages.sparkSession)
-    wrappers = host_wrappers(pages, url_col, html_col).toDF("__host", "__wrapper").checkpoint()
+    wrappers = host_templates(pages, url_col, html_col).toDF("__host", "__wrapper").checkpoint()
     if (wrappers.agg(F.sum(F.length("__wrapper"))).first()[0] or 0) <= BROADCAST_CHARACTERS:
         wrappers = F.broadcast(wrappers)
     joined = pages.withColumn("__key", _host(url_col)).join(wrappers, F.col("__key") == F.col("__host"), "left")

@@ -38,6 +38,17 @@ def test_template_of_a_host_is_left_out(spark):
     assert main_text("<nav>menu</nav><article><h1>T</h1><p>a<br>b<aside>ad</aside></article><footer>f</footer>") == "T\na b"
 
 
+def test_odd_pages_do_not_wipe_the_template(spark):
+    def page(i):
+        return f"<div>Our shop</div><div class=x><p>Text {i}</div><section>Call us</section>"
+
+    pages = [page(i) for i in range(60)] + ["", "<table><tr><td>other", "<div class=x>broken"] + [page(0)] * 200
+    rows = spark.createDataFrame([(i, "http://h.org/", p) for i, p in enumerate(pages)], "page_id int, url string, html string").repartition(5)
+    texts = {r.page_id: r.text for r in extract_main_text(rows).collect()}
+    assert [texts[i] for i in range(63)] == [f"Text {i}" for i in range(60)] + ["", "other", "broken"]
+    assert {texts[i] for i in range(63, 263)} == {"Text 0"}
+
+
 def test_containers_of_the_article_stay():
     text = "<p>A long enough story.</p>"
     assert main_text(f'<form id="aspnetForm"><div>{text}</div><select><option>x</select><button>Go</button></form>') == "A long enough story."
