@@ -3,31 +3,30 @@
 Two histograms describe a text: how its characters fall into classes, and how often the
 commonest words of each language occur. A language's reference is the mean histogram of the
 corpus documents in that language that pass the base rules, where copies and near copies of a
-text count once: however often a text is repeated, it can't shift the reference. A document is kept when, for at least one
-language, the histograms lie near the reference by the sum of their Jensen-Shannon distances. Short
-texts have too noisy histograms and are judged by their length alone.
+text count once: however often a text is repeated, it can't shift the reference. The common words
+are counted in the corpus too, so each language in it has a reference, if it has enough texts. A
+document is kept when, for at least one language, the histograms lie near the reference by the sum of
+their Jensen-Shannon distances. The base rules alone judge documents in a language without reference.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import NON_SPACE, SAME_CASE, Words, mixed, range_hashes, split_words, text_blocks
 from shoplens.sinks.locations import shared_work_dir
 
-# The commonest words of each language.
-COMMON_WORDS = {
-    "de": "der die das und in zu den ist von mit nicht für auf ein eine im dem sich des auch als an es werden aus er hat dass sie nach",
-    "en": "the of and to in a is that for it was on are as with be by at this have from or had not but what all were when we",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero sus le ha me si",
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont avec ou son aux",
-}
-WORD_LIST = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
+# Words with this mean share in a language's texts are its common words; there can't be more than 1 / COMMON_SHARE.
+COMMON_SHARE = 0.003
+# A language with fewer different texts has no reference.
+LEAST_TEXTS = 100
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Lower-case letters, capitals, digits, white space, punctuation of sentences, other ASCII, non-ASCII, symbols.
@@ -55,17 +54,13 @@ def _character_classes() -> np.ndarray:
 _CLASS_OF = _character_classes()
 
 
-def _known_words() -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``WORD_LIST``, ascending, and each one's number in it."""
-    encoded = [w.encode() for w in WORD_LIST]
-    ends = np.cumsum([len(w) for w in encoded])
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    hashes = range_hashes(data, np.concatenate(([0], ends[:-1])), ends)
-    order = np.argsort(hashes)
-    return hashes[order], order
+@dataclass
+class Reference:
+    """Mean histograms of a language; ``words`` has the hashes of its common words, ascending, and the last word share is that of all others."""
 
-
-_KNOWN, _NUMBER = _known_words()
+    characters: np.ndarray
+    words: np.ndarray
+    word_shares: np.ndarray
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -74,19 +69,27 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
-def histograms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the character classes and of the common words (the last column: all other words), a row per text."""
+def character_shares(words: Words) -> np.ndarray:
+    """Shares of the character classes, a row per text."""
     texts = len(words.counts)
     owner = np.repeat(np.arange(texts), np.diff(words.offsets))
-    characters = np.bincount(owner * CHARACTER_CLASSES + _CLASS_OF[words.data], minlength=texts * CHARACTER_CLASSES)
-    at = np.minimum(np.searchsorted(_KNOWN, words.hash), len(_KNOWN) - 1)
-    number = np.where(_KNOWN[at] == words.hash, _NUMBER[at], len(WORD_LIST))
-    width = len(WORD_LIST) + 1
-    common = np.bincount(words.text * width + number, minlength=texts * width)
-    shares = []
-    for counts in (characters.reshape(texts, -1), common.reshape(texts, -1)):
-        shares.append(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-    return shares[0], shares[1]
+    counts = np.bincount(owner * CHARACTER_CLASSES + _CLASS_OF[words.data], minlength=texts * CHARACTER_CLASSES).reshape(texts, -1)
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
+def word_shares(words: Words, references: list[Reference]) -> Iterator[np.ndarray]:
+    """For each reference, the shares of its common words and of all others, a row per text."""
+    known = np.unique(np.concatenate([r.words for r in references]))
+    at = np.minimum(np.searchsorted(known, words.hash), max(len(known) - 1, 0))
+    common = np.flatnonzero(known[at] == words.hash) if len(known) else np.zeros(0, int)
+    number, owner, texts = at[common], words.text[common], len(words.counts)
+    for reference in references:
+        width = len(reference.words) + 1
+        column = np.full(len(known), width - 1)
+        column[np.searchsorted(known, reference.words)] = np.arange(width - 1)
+        counts = np.bincount(owner * width + column[number], minlength=texts * width).reshape(texts, width)
+        counts[:, -1] = words.counts - counts[:, :-1].sum(axis=1)
+        yield counts / np.maximum(words.counts, 1)[:, None]
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -178,42 +181,48 @@ def different_texts(texts: DataFrame, min_words: int, max_repeated: float) -> Da
     return found
 
 
-def language_references(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_repeated: float = 0.5
-) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean histograms of all :func:`different_texts` for each language of ``COMMON_WORDS`` that occurs.
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_words: int = 50, max_repeated: float = 0.5) -> dict[str, Reference]:
+    """Mean histograms of all :func:`different_texts`, for each language with ``LEAST_TEXTS`` of them.
 
     Tasks return sums, so the driver gets one row per language and histogram position.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             langs, at = np.array(batch.column(1).to_pylist(), object), 0
             weights = 1 / batch.column(2).to_numpy()
             for data, offsets in text_blocks(batch.column(0)):
                 words = split_words(data, offsets, NON_SPACE, SAME_CASE)
-                both = np.hstack([*histograms(words), np.ones((len(offsets) - 1, 1))])
-                own = langs[at : at + len(both)]
-                both *= weights[at : at + len(both), None]
-                at += len(both)
-                for lang in set(own):
-                    totals[lang] = totals.get(lang, 0) + both[own == lang].sum(axis=0)
-        for lang, total in totals.items():
-            yield pa.record_batch({"lang": [lang] * len(total), "position": np.arange(len(total)), "total": total})
+                block = slice(at, at + len(offsets) - 1)
+                at = block.stop
+                characters = character_shares(words) * weights[block, None]
+                word_weight = (weights[block] / np.maximum(words.counts, 1))[words.text]
+                for lang in set(langs[block]):
+                    own = langs[block] == lang
+                    chosen = own[words.text]
+                    distinct, number = np.unique(words.hash[chosen], return_inverse=True)
+                    keys = np.concatenate((np.arange(CHARACTER_CLASSES), distinct.view(np.int64)))
+                    totals = np.concatenate((characters[own].sum(axis=0), np.bincount(number, word_weight[chosen], len(distinct))))
+                    yield pa.record_batch({"lang": [lang] * len(keys), "word": np.arange(len(keys)) >= CHARACTER_CLASSES, "key": keys, "total": totals})
 
     shared_work_dir(docs.sparkSession)
-    texts = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang"), F.xxhash64(docs[text_col]).alias("key")).where(F.col("lang").isin(*COMMON_WORDS))
+    texts = docs.select(docs[text_col].alias("text"), docs[lang_col].cast("string").alias("lang"), F.xxhash64(docs[text_col]).alias("key")).where("lang IS NOT NULL")
     different = different_texts(texts, min_words, max_repeated).checkpoint()
+    sizes = different.groupBy("lang").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
     if different.count() <= BROADCAST_TEXTS:
         different = F.broadcast(different)
     known = texts.join(different, ["lang", "key"]).select("text", "lang", "copies")
-    rows = known.mapInArrow(sums, "lang string, position bigint, total double").groupBy("lang", "position").agg(F.sum("total").alias("total")).collect()
-    found: dict[str, np.ndarray] = {lang: np.zeros(CHARACTER_CLASSES + len(WORD_LIST) + 2) for lang in {r.lang for r in rows}}
-    for row in rows:
-        found[row.lang][row.position] = row.total
-    means = {lang: total[:-1] / total[-1] for lang, total in sorted(found.items()) if total[-1] > 0}
-    return {lang: (mean[:CHARACTER_CLASSES], mean[CHARACTER_CLASSES:]) for lang, mean in means.items()}
+    totals = known.mapInArrow(sums, "lang string, word boolean, key bigint, total double").groupBy("lang", "word", "key").agg(F.sum("total").alias("total"))
+    means = totals.join(F.broadcast(sizes), "lang").select("lang", "word", "key", (F.col("total") / F.col("texts")).alias("share"))
+    found: dict[str, tuple[dict, dict]] = {}
+    for row in means.where(~F.col("word") | (F.col("share") >= COMMON_SHARE)).collect():
+        found.setdefault(row.lang, ({}, {}))[row.word][row.key] = row.share
+    references = {}
+    for lang, (characters, common) in sorted(found.items()):
+        hashes, shares = np.array(list(common), np.int64).view(np.uint64), np.array(list(common.values()), float)
+        order = np.argsort(hashes)
+        references[lang] = Reference(np.array([characters[i] for i in range(CHARACTER_CLASSES)]), hashes[order], np.append(shares[order], max(0, 1 - shares.sum())))
+    return references
 
 
 def judge_quality(
@@ -233,10 +242,11 @@ def judge_quality(
     * ``base_failed``: fewer than ``min_words`` words, or a share of repeated words over ``max_repeated``
     * ``character_distance`` and ``word_distance``: to the nearest language, by their sum; the second is 0
       below ``min_histogram_words`` words, and both are 0 if the corpus has no reference
-    * ``kept``: neither failed nor farther from ordinary language than ``max_distance``, as that sum
+    * ``kept``: neither failed nor, if ``lang_col`` names a language with a reference, farther from
+      ordinary language than ``max_distance``, as that sum
 
     Words end at ASCII white space. A NULL or empty text has no words and isn't kept. Each row is
-    judged by itself, so repeated rows get equal results, and ``lang_col`` may be NULL or wrong. An
+    judged by itself, so repeated rows get equal results, and ``lang_col`` may be NULL (no reference) or wrong. An
     existing column named ``out_col`` is replaced; all others stay.
     """
     references = language_references(docs, text_col, lang_col, min_words, max_repeated)
@@ -245,19 +255,22 @@ def judge_quality(
         "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
         " base_failed: boolean, character_distance: double, word_distance: double, kept: boolean>"
     )
-    def quality(texts: pa.Array) -> pa.Array:
-        parts = []
+    def quality(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        parts, at = [], 0
+        unknown = ~pc.is_in(langs, pa.array(list(references), pa.string())).to_numpy(zero_copy_only=False)
         for data, offsets in text_blocks(texts):
             words = split_words(data, offsets, NON_SPACE, SAME_CASE)
             counts = words.counts
             repeated = _repeated_words(words)
             failed = _base_failed(words, repeated, min_words, max_repeated)
-            characters, common = histograms(words)
             distances = np.zeros((1, 2, len(counts)))
             if references:
-                distances = np.array([[jensen_shannon(characters, c), jensen_shannon(common, w) * (counts >= min_histogram_words)] for c, w in references.values()])
+                characters, known = character_shares(words), list(references.values())
+                common = zip(known, word_shares(words, known), strict=True)
+                distances = np.array([[jensen_shannon(characters, r.characters), jensen_shannon(w, r.word_shares) * (counts >= min_histogram_words)] for r, w in common])
             nearest = distances[distances.sum(axis=1).argmin(axis=0), :, np.arange(len(counts))]
-            near = nearest.sum(axis=1) <= max_distance
+            near = (nearest.sum(axis=1) <= max_distance) | unknown[at : at + len(counts)]
+            at += len(counts)
             letters = _per_text(NON_SPACE[data] & ((data & 0xC0) != 0x80), offsets)
             parts.append([counts, letters, _per_text(SYMBOLS[data], offsets), _repeated_lines(words), repeated, failed, nearest[:, 0], nearest[:, 1], ~failed & near])
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
@@ -265,7 +278,7 @@ def judge_quality(
         columns = [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [[]] * len(names)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
-    return docs.withColumn(out_col, quality(docs[text_col]))
+    return docs.withColumn(out_col, quality(docs[text_col], docs[lang_col].cast("string")))
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

@@ -87,6 +87,17 @@ def test_copied_junk_does_not_move_the_reference(spark):
     assert [r.quality.kept for r in rows] == [True] * 150 + [False] * 500
 
 
+def test_every_language_is_judged_by_its_own_texts(spark):
+    rng = random.Random(5)
+    # Prose and a table made up for the test.
+    russian = [_prose(rng, "и в не на что он с как это по".split(), 150).translate(str.maketrans("aeinrst", "аеинрст")) for _ in range(120)]
+    english = [_prose(rng, "the of and to in a is that for it".split(), 150) for _ in range(120)]
+    table = " ".join(f"| {rng.randrange(10**9)} |" for _ in range(100))
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([(t, "ru") for t in russian] + [(t, "en") for t in english] + [(table, "ru"), (russian[0] + " и", "bg"), (russian[1] + " и", None)])]
+    kept = [r.quality.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).orderBy("doc_id").collect()]
+    assert kept == [True] * 240 + [False, True, True]
+
+
 def test_copied_credentials_are_examples(spark):
     # Credentials made up for the test.
     live, copied = "AKIA" + "Z9" * 8, "password = 'example0example'"
