@@ -6,7 +6,7 @@ corpus documents in that language that pass the base rules, where copies and nea
 text count once: however often a text is repeated, it can't shift the reference. The common words
 are counted in the corpus too, so each language in it has a reference, if it has enough texts. A
 document is kept when, for at least one language, the histograms lie near the reference by the sum of
-their Jensen-Shannon distances. The base rules alone judge documents in a language without reference.
+their Jensen-Shannon distances. Short texts have noisier histograms and a wider limit. The base rules alone judge documents in a language without reference.
 """
 
 from __future__ import annotations
@@ -234,16 +234,18 @@ def judge_quality(
     max_repeated: float = 0.5,
     max_distance: float = 0.5,
     min_histogram_words: int = 100,
+    max_short_distance: float = 0.6,
 ) -> DataFrame:
     """``docs`` with the struct ``out_col``: the counts of each whole text, its distances and whether to keep it.
 
     * ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines equal to an
       earlier one), ``n_repeat_words`` (words in three-word windows that the text repeats)
     * ``base_failed``: fewer than ``min_words`` words, or a share of repeated words over ``max_repeated``
-    * ``character_distance`` and ``word_distance``: to the nearest language, by their sum; the second is 0
-      below ``min_histogram_words`` words, and both are 0 if the corpus has no reference
+    * ``character_distance`` and ``word_distance``: to the nearest language, by their sum; both are 0 if the
+      corpus has no reference
     * ``kept``: neither failed nor, if ``lang_col`` names a language with a reference, farther from
-      ordinary language than ``max_distance``, as that sum
+      ordinary language than ``max_distance``, as that sum; below ``min_histogram_words`` words the
+      limit is ``max_short_distance``
 
     Words end at ASCII white space. A NULL or empty text has no words and isn't kept. Each row is
     judged by itself, so repeated rows get equal results, and ``lang_col`` may be NULL (no reference) or wrong. An
@@ -267,9 +269,9 @@ def judge_quality(
             if references:
                 characters, known = character_shares(words), list(references.values())
                 common = zip(known, word_shares(words, known), strict=True)
-                distances = np.array([[jensen_shannon(characters, r.characters), jensen_shannon(w, r.word_shares) * (counts >= min_histogram_words)] for r, w in common])
+                distances = np.array([[jensen_shannon(characters, r.characters), jensen_shannon(w, r.word_shares)] for r, w in common])
             nearest = distances[distances.sum(axis=1).argmin(axis=0), :, np.arange(len(counts))]
-            near = (nearest.sum(axis=1) <= max_distance) | unknown[at : at + len(counts)]
+            near = (nearest.sum(axis=1) <= np.where(counts < min_histogram_words, max_short_distance, max_distance)) | unknown[at : at + len(counts)]
             at += len(counts)
             letters = _per_text(NON_SPACE[data] & ((data & 0xC0) != 0x80), offsets)
             parts.append([counts, letters, _per_text(SYMBOLS[data], offsets), _repeated_lines(words), repeated, failed, nearest[:, 0], nearest[:, 1], ~failed & near])

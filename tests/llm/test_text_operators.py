@@ -98,6 +98,17 @@ def test_every_language_is_judged_by_its_own_texts(spark):
     assert kept == [True] * 240 + [False, True, True]
 
 
+def test_short_junk_is_rejected(spark):
+    rng = random.Random(6)
+    common = "the of and to in a is that for it".split()
+    clean = [_prose(rng, common, n) for n in [150] * 120 + [70] * 20]
+    # Tables of invented words, made up for the test.
+    tables = [" | ".join(_prose(rng, [""], 80).split()[:35]) for _ in range(5)]
+    rows = judge_quality(_docs(spark, clean + tables)).orderBy("doc_id").collect()
+    assert all(50 <= r.quality.n_words < 100 and not r.quality.base_failed for r in rows[120:])
+    assert [r.quality.kept for r in rows] == [True] * 140 + [False] * 5
+
+
 def test_copied_credentials_are_examples(spark):
     # Credentials made up for the test.
     live, copied = "AKIA" + "Z9" * 8, "password = 'example0example'"
