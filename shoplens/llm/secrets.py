@@ -8,7 +8,9 @@ ownership makes them look live.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,8 @@ _ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+# Words of a path or identifier, and runs of digits. Those of random strings are short.
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 # Texts without any of this have no candidates.
 _ANY = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA|[A-Za-z0-9+/_-]{16}"
 
@@ -32,6 +36,16 @@ _FOUND_TYPE = "array<struct<rank: int, start: int, end: int, value: string>>"
 _FOUND = pa.list_(pa.struct({"rank": pa.int32(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()}))
 
 
+def looks_random(value: str) -> bool:
+    """Whether the characters are as mixed as in a generated key, unlike those of a path or an identifier made of words.
+
+    About 1 in 1,000 random strings of 24 letters and digits looks like words, and fewer of the longer ones.
+    """
+    parts = _PARTS.findall(value)
+    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    return bits >= 3.5 and sum(map(len, parts)) < 3.5 * len(parts)
+
+
 def credential_candidates(text: str) -> list[dict]:
     """Candidates with their places in code points; ``value`` is the secret part."""
     found = [(0, m.start(), m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
@@ -40,6 +54,8 @@ def credential_candidates(text: str) -> list[dict]:
     taken = [(start, end) for _, start, end, _ in found]
     for m in _OPAQUE.finditer(text):
         mixed = all(re.search(kind, m[0]) for kind in ("[a-z]", "[A-Z]", "[0-9]"))
+        # A key can follow a path.
+        mixed = mixed and any(looks_random(x) for x in (m[0], *m[0].split("/")) if len(x) >= 24)
         if mixed and not any(start < m.end() and m.start() < end for start, end in taken):
             found.append((3, m.start(), m.end(), m[0]))
     return [dict(zip(("rank", "start", "end", "value"), x, strict=True)) for x in sorted(found, key=lambda x: (x[1], x[0]))]
@@ -70,7 +86,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
 
     * ``assign``: a value of 12 characters or more given to a password, secret, token or API key
     * ``access``: an access key id; ``hex``: 16 hexadecimal digits or more
-    * ``opaque``: 24 mixed characters or more outside the others, only if live
+    * ``opaque``: 24 characters or more that look random, outside the others, only if live
 
     A NULL or empty text has an empty array. A NULL owner or repository counts as one of its own.
     Repeated rows get equal results and count once. An existing column named ``out_col`` is

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.bpe import TreeEncoder, encode_texts, read_vocabulary
 from shoplens.llm.decontaminate import find_test_passages, remove_test_passages
 from shoplens.llm.quality import judge_quality
-from shoplens.llm.secrets import find_secrets, mask_secrets
+from shoplens.llm.secrets import credential_candidates, find_secrets, mask_secrets
 from shoplens.llm.token_counts import count_section_tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans string"
@@ -123,6 +123,16 @@ def test_copied_credentials_are_examples(spark):
     assert [masked[i].text for i in range(1, 9)] == texts[1:]
 
 
+def test_paths_are_no_credentials():
+    for path in ("org/blog/2023/05/How-to-Train-Models", "src/main/java/com/acme/Http2ConnectionFactory"):
+        assert credential_candidates(f"see {path} there") == []
+    # Random keys made up for the test.
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["aB3" + "".join(rng.choice(letters) for _ in range(37)) for _ in range(500)]
+    assert all(len(credential_candidates(f"{path}{key}")) == 1 for key in keys for path in ("", "src/main/java/com/acme/connection/factory/"))
+
+
 @pytest.mark.parametrize("rule", ["start", "end", "share"])
 def test_sections_share_out_all_tokens(spark, rule):
     texts = [None, "", "one two\n\nthree 🙂 four\n", "\n"]
