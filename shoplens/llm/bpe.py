@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # Where texts are split before bytes are merged: contractions, words, numbers, other characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARACTERS = 1 << 14
+# The split pattern needs memory for each character of a run of white space, so longer ones are cut out first.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Results go back to Spark in batches of about this many characters of text.
 BATCH_CHARACTERS = 4 << 20
 
@@ -40,12 +43,19 @@ class TreeEncoder:
     def __init__(self, vocabulary: bytes, part: int = PART_CHARACTERS):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.part = part
 
     def _encode_part(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last character goes with what follows; the others are one match of the split pattern.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : run.start()]) + self.whole.encode_ordinary(text[run.start() : end])
+            at = end
+        return np.array(ids + self.encoding.encode_ordinary(text[at:]), np.uint32)
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= self.part:

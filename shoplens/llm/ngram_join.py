@@ -40,7 +40,7 @@ from shoplens.llm.words import NON_SPACE, mixed, shingle_sets, split_words, text
 from shoplens.sinks.locations import shared_work_dir
 
 TILE_ROWS = 1024
-TILE_NGRAMS = 1_000_000
+TILE_NGRAMS = 400_000
 # Rows of a tile that are judged at a time, to bound memory.
 STRIP_ROWS = 256
 # Sets far larger than this are compared by class on a hash sample of about this many n-grams.

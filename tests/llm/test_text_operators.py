@@ -148,3 +148,12 @@ def test_empty_tables(spark):
     results = [find_test_passages(docs, tests), judge_quality(docs), find_secrets(docs), mask_secrets(docs), encode_texts(docs), count_section_tokens(docs)]
     assert [r.count() for r in results] == [0] * len(results)
     assert find_test_passages(_docs(spark, ["a b"]), tests).first().leaks.n_hit == 0
+
+
+def test_long_white_space_is_encoded():
+    encoder = TreeEncoder(read_vocabulary())
+    space, letter = encoder.encode(" ")[0], encoder.encode(" a").tolist()
+    assert encoder.encode("b" + " " * 3_000_000 + "a").tolist()[1:] == [space] * 2_999_999 + letter
+    for text in (" " * 30_000 + "a b", "a" + "\n" * 20_000, "x" + "\u3000 \t" * 9_000 + "\n1" + " " * 12_000 + ". "):
+        assert encoder.encode(text).tolist() == encoder.encoding.encode_ordinary(text)
+        assert encoder.decode(encoder.encode(text)).decode() == text
