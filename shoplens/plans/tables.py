@@ -27,6 +27,7 @@ from shoplens.operators import (
     ranking,
     reports,
     rollups,
+    timeline,
 )
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.sources.raw import read_raw_table
@@ -361,3 +362,23 @@ def event_transitions(spark: SparkSession, location: str) -> DataFrame:
     from shoplens.operators import paths  # needs pandas and NumPy
 
     return paths.event_transitions(_fact_events(spark, location))
+
+
+# ---------------------------------------------------------------- what was known when
+
+
+def campaign_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Orders and revenue by the last campaign link that the ordering device opened before."""
+    pages = prepare.typed_page_views(read_raw_table(spark, location, "page_views"))
+    return timeline.campaign_attribution(pages, prepare.typed_orders(read_raw_table(spark, location, "order_completed")))
+
+
+def inactivity_sessions(spark: SparkSession, location: str, gap: str = "30 minutes") -> DataFrame:
+    """Each device's sessions, from pauses in its activity."""
+    pages = prepare.typed_page_views(read_raw_table(spark, location, "page_views"))
+    return timeline.inactivity_sessions(pages, prepare.typed_tracks(read_raw_table(spark, location, "tracks")), gap)
+
+
+def user_trait_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each account's plan, country and marketing consent over time."""
+    return timeline.user_trait_history(read_raw_table(spark, location, "identifies"))
