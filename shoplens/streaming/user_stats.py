@@ -126,7 +126,7 @@ def start_user_stats_stream(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(store))
+        .foreachBatch(batch_writer(store, ["user_key"], USER_TOTALS_SCHEMA))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -200,7 +200,7 @@ def start_daily_event_counts_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(store))
+        .foreachBatch(batch_writer(store, ["event_date", "event_name"], DAILY_COUNTS_SCHEMA))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
