@@ -24,6 +24,7 @@ from shoplens.operators import (
     identity,
     metrics,
     prepare,
+    propensity,
     ranking,
     reports,
     rollups,
@@ -382,3 +383,9 @@ def inactivity_sessions(spark: SparkSession, location: str, gap: str = "30 minut
 def user_trait_history(spark: SparkSession, location: str) -> DataFrame:
     """Each account's plan, country and marketing consent over time."""
     return timeline.user_trait_history(read_raw_table(spark, location, "identifies"))
+
+
+def purchase_propensity(spark: SparkSession, location: str, cutoff: dt.date | str, horizon_days: int = 30) -> DataFrame:
+    """How likely each user key known at ``cutoff`` is to order in the days after, and whether it did."""
+    inputs = prepare.prepare_inputs(*(read_raw_table(spark, location, table) for table in ("page_views", "tracks", "order_completed")))
+    return propensity.purchase_propensity(*inputs, cutoff, horizon_days)
