@@ -1,8 +1,8 @@
 """Find credentials in documents and tell live ones from copied examples by who has them.
 
-A credential in use belongs to one owner. One that turns up with many owners was copied from
-a manual or a template. So each candidate's hash is counted over the whole corpus by distinct
-owners and repositories, and opaque strings that no pattern knows are reported only if their
+A credential in use belongs to one owner and few repositories. One that turns up with many owners,
+or all over the repositories of one, was copied from a manual or a template. So each candidate's
+hash is counted over the whole corpus by distinct owners and repositories, and opaque strings that no pattern knows are reported only if their
 ownership makes them look live.
 """
 
@@ -78,11 +78,12 @@ def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id", max_owners: int = 4, out_col: str = "secrets") -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id", max_owners: int = 4, max_repositories: int = 100, out_col: str = "secrets") -> DataFrame:
     """``docs`` with the array ``out_col`` of the credentials in each text, by place.
 
     Each has ``kind``, ``start`` and ``end`` (code points, end exclusive), ``n_owners`` and
-    ``n_repositories`` of its value in the corpus, and ``live``: at most ``max_owners`` owners. Kinds:
+    ``n_repositories`` of its value in the corpus, and ``live``: at most ``max_owners`` owners and
+    ``max_repositories`` repositories. Exact copies of a text count as one repository. Kinds:
 
     * ``assign``: a value of 12 characters or more given to a password, secret, token or API key
     * ``access``: an access key id; ``hex``: 16 hexadecimal digits or more
@@ -98,9 +99,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
     found = docs.select("__text_key", F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"), F.explode(candidates(text_col)).alias("c"))
     found = found.select("__text_key", "owner", "repository", "c.rank", "c.start", "c.end", F.xxhash64("c.value").alias("value")).checkpoint()
 
-    by_owner = found.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    once = found.groupBy("value", "owner", "__text_key").agg(F.min("repository").alias("repository"))
+    by_owner = once.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owners = by_owner.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories"))
-    judged = found.drop("owner", "repository").distinct().join(owners, "value").withColumn("live", F.col("n_owners") <= max_owners)
+    judged = found.drop("owner", "repository").distinct().join(owners, "value").withColumn("live", (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories))
     span = F.struct("start", "rank", "end", "n_owners", "n_repositories", "live")
     kinds = F.array(*map(F.lit, KINDS))
     per_text = judged.where((F.col("rank") < 3) | F.col("live")).groupBy("__text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
@@ -115,13 +117,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "sour
     return some.unionByName(none.withColumn(out_col, empty)).drop("__text_key")
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars", owner_col: str = "source", repository_col: str = "doc_id", max_owners: int = 4) -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text", length_col: str | None = "n_chars", owner_col: str = "source", repository_col: str = "doc_id", max_owners: int = 4, max_repositories: int = 100) -> DataFrame:
     """``docs`` with ``[SECRET]`` for every live credential of :func:`find_secrets`; copied examples stay.
 
     ``length_col``, if any, follows the new text. Texts without live credentials don't change.
     """
     columns = docs.columns
-    found = find_secrets(docs, text_col, owner_col, repository_col, max_owners, "__secrets")
+    found = find_secrets(docs, text_col, owner_col, repository_col, max_owners, max_repositories, "__secrets")
     live = F.exists("__secrets", lambda s: s["live"])
     masked = found.withColumn("__masked", F.when(live, F.arrow_udf(_masked, "string")(F.when(live, F.col(text_col)).otherwise(""), "__secrets")))
     masked = masked.withColumn(text_col, F.coalesce("__masked", text_col))

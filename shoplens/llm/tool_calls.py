@@ -74,7 +74,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     linked = linked.join(schemas, F.col("tool") == F.col("t_tool"), "left").withColumn("parsed", F.try_parse_json("arguments"))
     cycle = F.col("s_call").isNotNull() & F.col("step").isNull()
     as_string = F.to_json(F.array("arguments"))
-    arguments = F.coalesce(F.to_json("parsed"), F.when(F.col("arguments").isNotNull(), as_string.substr(F.lit(2), F.length(as_string) - 2)))
+    # Whole numbers end in .0 if they were sent with an exponent; strings are matched as a whole and stay.
+    plain = F.regexp_replace(F.to_json("parsed"), r'("(?:[^"\\]|\\.)*+")|\.0(?=[,\]}]|$)', "$1")
+    arguments = F.coalesce(plain, F.when(F.col("arguments").isNotNull(), as_string.substr(F.lit(2), F.length(as_string) - 2)))
     rest = F.to_json(F.struct("call", "result", "tool"))
     return linked.select(
         "chat",
