@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
-from shoplens.functions.parsing import parse_timestamp, utc_date
+from shoplens.functions.parsing import utc_date
+from shoplens.operators.prepare import client_time
 
 # Funnel steps, as canonical event names, in funnel order.
 FUNNEL_STEPS = ("product_viewed", "product_added", "checkout_started")
@@ -214,7 +215,7 @@ def _lateness_band(delay_seconds: Column) -> Column:
 
 def late_arrivals(raw: DataFrame, table_name: str) -> DataFrame:
     """Rows of one raw table per UTC receipt date and lateness band (receipt minus client time)."""
-    client = parse_timestamp(F.col("timestamp").cast("string"))
+    client = client_time(raw)
     delay = F.unix_seconds(F.col("received_at")) - F.unix_seconds(client)
     return (
         raw.select(utc_date("received_at").alias("received_date"), _lateness_band(delay).alias("lateness"))

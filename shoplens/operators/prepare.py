@@ -7,7 +7,7 @@ never dropped or added and every other column passes through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,15 @@ from shoplens.functions.parsing import (
 from shoplens.sources.schemas import require_columns
 
 
+def client_time(
+    df: DataFrame, name: str = "timestamp", pattern: str | None = DEFAULT_TIMESTAMP_PATTERN, zone: str = DEFAULT_TIMESTAMP_ZONE
+) -> Column:
+    """Column ``name`` as a timestamp: parsed if it is text, as it is if it is a timestamp already."""
+    if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.col(name).cast("timestamp")
+    return parse_timestamp(F.col(name).cast("string"), pattern, zone)
+
+
 def with_parsed_timestamp(
     df: DataFrame,
     src: str = "timestamp",
@@ -34,12 +43,7 @@ def with_parsed_timestamp(
     A column that is already a timestamp passes through unchanged; text must
     match the whole pattern, otherwise the value is NULL.
     """
-    field = df.schema[src]
-    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-        parsed = F.col(src).cast("timestamp")
-    else:
-        parsed = parse_timestamp(F.col(src).cast("string"), pattern, zone)
-    return df.withColumn(dst, parsed)
+    return df.withColumn(dst, client_time(df, src, pattern, zone))
 
 
 def with_user_key(df: DataFrame, name: str = "user_key") -> DataFrame:

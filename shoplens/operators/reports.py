@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.keys import user_key
-from shoplens.functions.parsing import parse_timestamp, to_double, utc_date
+from shoplens.functions.parsing import to_double, utc_date
+from shoplens.operators.prepare import client_time
 from shoplens.operators.rollups import user_event_rollup
 
 ANONYMOUS_KEY = "||"
@@ -29,10 +30,10 @@ def quality_counts(raw: DataFrame, table_name: str) -> DataFrame:
     columns such as URLs and JSON properties are therefore never read.
     All other counts cover every row, copies included.
     """
-    ts_text = F.col("timestamp").cast("string")
+    sent = F.col("timestamp")
     flags = {
-        "bad_timestamps": ts_text.isNotNull() & parse_timestamp(ts_text).isNull(),
-        "null_timestamps": ts_text.isNull(),
+        "bad_timestamps": sent.isNotNull() & client_time(raw).isNull(),
+        "null_timestamps": sent.isNull(),
         "null_sessions": F.col("context_session_id").isNull(),
         "anonymous_rows": F.col("user_id").isNull() & F.col("email").isNull(),
     }
@@ -274,7 +275,7 @@ def identifies_scan(identifies: DataFrame) -> DataFrame:
         "user_id",
         "email",
         user_key("user_id", "email").alias("user_key"),
-        parse_timestamp(F.col("timestamp").cast("string")).alias("timestamp"),
+        client_time(identifies).alias("timestamp"),
         traits.getField("plan").alias("plan"),
         traits.getField("country").alias("country"),
         traits.getField("marketing_opt_in").alias("marketing_opt_in"),

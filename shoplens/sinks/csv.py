@@ -34,7 +34,7 @@ def _exact_writer(df: DataFrame):
     )
 
 
-def land_csv_dataset(spark: SparkSession, source: str, destination: str, multi_line: bool = True) -> None:
+def land_csv_dataset(spark: SparkSession, source: str, destination: str, multi_line: bool | None = None) -> None:
     """Copy a raw CSV dataset to ``destination`` as CSV with a header, replacing what was there.
 
     Every row and every text value is kept as it is: all columns are read and

@@ -5,9 +5,10 @@ name, then convert the typed columns by name with ``try_cast`` semantics. An
 explicit CSV schema would bind by position, and schema inference would need an
 extra pass over the data and turn ``0010004711`` into ``10004711``.
 
-Quotes follow RFC 4180 (a quote inside a quoted field is doubled). Files are
-read splittably by default; pass ``multi_line=True`` only for data whose
-quoted fields contain line breaks, because that makes each file one task.
+Quotes follow RFC 4180 (a quote inside a quoted field is doubled). Large files
+are split over many tasks unless quoted fields contain line breaks: then only
+reading a file from its start tells lines and values apart. Unless the caller
+knows, a first look at the quotes of all lines decides.
 """
 
 from __future__ import annotations
@@ -44,7 +45,19 @@ MISSING_VALUE_TOKENS = (
 )
 
 
-def _text_reader(spark: SparkSession, multi_line: bool):
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any value of the CSV files may contain a line break.
+
+    A line that ends inside a quoted value has an odd number of quotes. The lines are
+    counted in parallel, however large a file is.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _text_reader(spark: SparkSession, path: str, multi_line: bool | None):
+    if multi_line is None:
+        multi_line = holds_line_breaks(spark, path)
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -76,7 +89,7 @@ def read_csv_dataset(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     infer_schema: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header, binding columns by header name.
@@ -86,8 +99,8 @@ def read_csv_dataset(
     text. Values that do not convert become NULL. Repeated lines stay repeated.
     All files must have the same header; reading fails otherwise.
 
-    Values may hold line breaks, so each file is read by one task. For large files
-    without such values, ``multi_line=False`` splits them.
+    Values may hold line breaks; only then each file is read by one task. ``multi_line``
+    tells whether they do and saves the look at all lines.
 
     ``infer_schema=True`` (without ``schema``) lets Spark guess column types in
     an extra pass over the data; note that an all-digit identifier column then
@@ -95,7 +108,7 @@ def read_csv_dataset(
     """
     if isinstance(schema, str):
         schema = RAW_SCHEMAS[schema]
-    reader = _text_reader(spark, multi_line)
+    reader = _text_reader(spark, path, multi_line)
     if infer_schema and schema is None:
         return reader.option("inferSchema", True).csv(path)
     df = reader.csv(path)
@@ -109,7 +122,7 @@ def read_object_csv(
     uri: str,
     numeric_columns: tuple[str, ...] = ("order_value",),
     tokens: tuple[str, ...] = MISSING_VALUE_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read UTF-8 CSV from any Hadoop-compatible location (``s3a://``, ``gs://``, ``abfss://``, local).
 
@@ -117,7 +130,7 @@ def read_object_csv(
     are converted to double and every other column stays text. A missing
     location raises Spark's path-not-found error instead of giving an empty table.
     """
-    df = _text_reader(spark, multi_line).option("encoding", "UTF-8").csv(uri)
+    df = _text_reader(spark, uri, multi_line).option("encoding", "UTF-8").csv(uri)
     token_list = list(tokens)
     cols = []
     for c in df.columns:

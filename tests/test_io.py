@@ -238,3 +238,33 @@ def test_typed_timestamps_pass_through(spark):
     )
     typed = typed_tracks(conform_raw(raw, "tracks"))
     assert typed.first().timestamp == dt.datetime(2024, 1, 5, 10, 0, 0, 123000)
+
+
+def test_large_csv_files_are_split_unless_values_hold_line_breaks(spark, scratch, session_conf):
+    from pathlib import Path
+
+    from shoplens.sources.csv import read_csv_dataset, read_object_csv
+
+    session_conf("spark.sql.files.maxPartitionBytes", "20000")
+    session_conf("spark.sql.files.openCostInBytes", "1000")
+    lines = "".join(f'{i},"say ""{i}"" twice"\n' for i in range(5000))
+    Path(scratch, "plain.csv").write_text(f"a,b\n{lines}")
+    Path(scratch, "broken.csv").write_text(f'a,b\n{lines}x,"two\nlines"\n')
+    for read in (read_csv_dataset, read_object_csv):
+        plain, broken = read(spark, f"{scratch}/plain.csv"), read(spark, f"{scratch}/broken.csv")
+        assert plain.rdd.getNumPartitions() > 3 and plain.count() == 5000
+        assert broken.rdd.getNumPartitions() == 1 and broken.where("a = 'x'").first().b == "two\nlines"
+        assert plain.where("a = '17'").first().b == 'say "17" twice'
+
+
+def test_reports_keep_typed_timestamps(spark, session_conf):
+    from shoplens.operators.behaviour import late_arrivals
+    from shoplens.operators.reports import identifies_scan, quality_counts
+
+    session_conf("spark.sql.session.timeZone", "Asia/Kolkata")
+    columns = "message_id string, anonymous_id string, user_id string, email string, context_session_id string, context_traits struct<plan: string, country: string, marketing_opt_in: boolean>"
+    df = spark.createDataFrame([("m", None, None, None, None, None)], columns)
+    df = df.withColumns({"timestamp": F.lit("2024-01-05T10:00:00.123Z").cast("timestamp"), "received_at": F.lit("2024-01-05T10:30:00Z").cast("timestamp")})
+    assert quality_counts(df, "x").first().bad_timestamps == 0
+    assert identifies_scan(df).select(F.unix_millis("timestamp")).first()[0] == 1704448800123
+    assert late_arrivals(df, "x").first().lateness == "under_1h"
