@@ -235,6 +235,7 @@ def judge_quality(
     max_distance: float = 0.5,
     min_histogram_words: int = 100,
     max_short_distance: float = 0.6,
+    references: dict[str, Reference] | None = None,
 ) -> DataFrame:
     """``docs`` with the struct ``out_col``: the counts of each whole text, its distances and whether to keep it.
 
@@ -250,8 +251,12 @@ def judge_quality(
     Words end at ASCII white space. A NULL or empty text has no words and isn't kept. Each row is
     judged by itself, so repeated rows get equal results, and ``lang_col`` may be NULL (no reference) or wrong. An
     existing column named ``out_col`` is replaced; all others stay.
+
+    ``references`` come from :func:`language_references` over these documents, unless given. Give those of
+    a large corpus to judge a small one, or each delivery of a growing one, by the same standard.
     """
-    references = language_references(docs, text_col, lang_col, min_words, max_repeated)
+    if references is None:
+        references = language_references(docs, text_col, lang_col, min_words, max_repeated)
 
     @F.arrow_udf(
         "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,"
