@@ -46,7 +46,7 @@ def user_event_rollup(fact_events: DataFrame, approximate: bool = False) -> Data
     )
 
 
-# Finite amounts of this size or more count as infinite in exact sums.
+# Amounts of this size or more are added as doubles, apart from the exact sums.
 EXACT_AMOUNT_LIMIT = 1e28
 
 
@@ -57,15 +57,14 @@ def _revenue(value: str, revenue_scale: int | None) -> Column:
     (to 18 places) and rounded half away from zero, so the result does not
     depend on row order, partitioning or batching. Whole parts and fractions
     are summed apart, which leaves room for 10 billion rows a key of any size
-    below ``EXACT_AMOUNT_LIMIT``; larger amounts count as infinite. Infinite
+    below ``EXACT_AMOUNT_LIMIT``; larger amounts are added as doubles. Infinite
     values follow IEEE rules.
     """
     v = F.col(value)
     if revenue_scale is None:
         return F.sum(v)
-    pos_inf = v >= F.lit(EXACT_AMOUNT_LIMIT)
-    neg_inf = v <= F.lit(-EXACT_AMOUNT_LIMIT)
-    is_finite = ~F.isnan(v) & ~pos_inf & ~neg_inf
+    is_large = ~F.isnan(v) & (F.abs(v) >= F.lit(EXACT_AMOUNT_LIMIT))
+    is_finite = ~F.isnan(v) & ~is_large
     # Doubles from 1e17 on have no fraction.
     has_fraction = is_finite & (F.abs(v) < F.lit(1e17))
     fraction = v.try_cast("decimal(36,18)") - v.try_cast("decimal(18,0)")
@@ -78,14 +77,8 @@ def _revenue(value: str, revenue_scale: int | None) -> Column:
         F.abs(whole_sum) < F.lit(10**18).cast("decimal(38,0)"),
         F.round(whole_sum.try_cast("decimal(18,0)") + fraction_sum, revenue_scale).cast("double"),
     ).otherwise((whole_sum + F.round(fraction_sum, 0)).cast("double"))
-    n_pos = F.count_if(pos_inf & ~F.isnan(v))
-    n_neg = F.count_if(neg_inf)
-    return (
-        F.when((F.count_if(F.isnan(v)) > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
-        .when(n_pos > 0, F.lit(float("inf")))
-        .when(n_neg > 0, F.lit(float("-inf")))
-        .when(F.count(v) > 0, total)
-    )
+    large = F.coalesce(F.sum(F.when(is_large, v)), F.lit(0.0))
+    return F.when(F.count_if(F.isnan(v)) > 0, F.lit(float("nan"))).when(F.count(v) > 0, total + large)
 
 
 def user_order_rollup(

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.keys import user_key
 from shoplens.functions.parsing import utc_date
 from shoplens.operators.facts import fact_events
+from shoplens.sinks.locations import shared_work_dir
 
 
 def carry_forward(rows: DataFrame, key: str, order: list[str], values: dict[str, str], before: bool = False) -> DataFrame:
@@ -20,9 +22,10 @@ def carry_forward(rows: DataFrame, key: str, order: list[str], values: dict[str,
 
     ``values`` maps new column names to the columns they come from. ``order`` begins with a timestamp and
     tells all rows of a key apart; the row itself counts, unless ``before``. ``key`` and the timestamp
-    must not be NULL.
+    must not be NULL. The rows are read twice, so they are stored first with ``checkpoint()``.
     """
-    rows = rows.withColumn("_day", utc_date(order[0]))
+    shared_work_dir(rows.sparkSession)
+    rows = rows.withColumn("_day", utc_date(order[0])).checkpoint()
     within = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
     position = F.struct(*order)
     days = rows.groupBy(key, "_day").agg(*(F.max_by(source, F.when(F.col(source).isNotNull(), position)).alias(name) for name, source in values.items()))
@@ -99,3 +102,26 @@ def user_trait_history(identifies: DataFrame) -> DataFrame:
     followed = carry_forward(changes, "user_id", ["valid_from"], {"replaced": "valid_from"}, before=True)
     ends = followed.where("replaced IS NOT NULL").select("user_id", F.col("replaced").alias("valid_from"), F.col("valid_from").alias("valid_to"))
     return changes.join(ends, ["user_id", "valid_from"], "left").select("user_id", "valid_from", "valid_to", "state.*")
+
+
+def sales_by_buyer_traits(orders: DataFrame, identifies: DataFrame) -> DataFrame:
+    """Orders, buyers and revenue per month, country and plan that the buyer had on ordering, with subtotals.
+
+    Takes typed orders. Each order id counts once, by the row received first. ``level`` is 0 for all orders, 1 per
+    month, 2 per month and country, and 3 per month, country and plan; columns that a level doesn't use are NULL.
+    """
+    first = F.min_by(F.struct("user_id", "email", "timestamp", "order_value", "received_at"), F.struct("received_at", "message_id")).alias("first")
+    once = orders.where("order_id IS NOT NULL").groupBy("order_id").agg(first).select("order_id", "first.*")
+    # An order that comes with a change of traits sees the new ones: without an order id, the change is first.
+    periods = user_trait_history(identifies).select("user_id", F.col("valid_from").alias("received_at"), F.struct("country", "plan").alias("traits"))
+    placed = carry_forward(periods.unionByName(once.where("user_id IS NOT NULL"), allowMissingColumns=True), "user_id", ["received_at", "order_id"], {"held": "traits"})
+    guests = once.where("user_id IS NULL").withColumn("held", F.lit(None).cast(periods.schema["traits"].dataType))
+    sales = placed.where("order_id IS NOT NULL").unionByName(guests, allowMissingColumns=True).select(
+        F.trunc(utc_date("timestamp"), "month").alias("month"), "held.country", "held.plan", user_key("user_id", "email").alias("user_key"), "order_value"
+    )
+    grouped = sales.rollup("month", "country", "plan").agg(
+        F.grouping_id().alias("unused"), F.count("*").alias("orders"), F.count_distinct("user_key").alias("buyers"), F.sum("order_value").alias("revenue")
+    )
+    # The grouping id has a bit for each unused column: 7, 3, 1 and 0.
+    level = F.when(F.col("unused") == 7, 0).when(F.col("unused") == 3, 1).when(F.col("unused") == 1, 2).otherwise(3)
+    return grouped.select(level.alias("level"), "month", "country", "plan", "orders", "buyers", "revenue")

@@ -19,7 +19,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import facts, prepare
+from shoplens.operators import facts, prepare, timeline
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
 from shoplens.plans.tuning import apply_scale_settings
 from shoplens.sinks.locations import fresh_location
@@ -86,6 +86,15 @@ def user_stats_snapshot_job(
     return stored
 
 
+def sales_report_job(spark: SparkSession, source: str, destination: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Store monthly sales by the country and plan that buyers had on ordering, with subtotals; return them read back."""
+    destination = destination or fresh_location(spark, "sales_report")
+    orders = prepare.typed_orders(read_raw_table(spark, source, "order_completed", fmt))
+    report = timeline.sales_by_buyer_traits(orders, read_raw_table(spark, source, "identifies", fmt))
+    write_table(report, destination)
+    return spark.read.schema(report.schema).parquet(destination)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command-line entry point for the three jobs."""
     parser = argparse.ArgumentParser(prog="shoplens.plans.jobs", description=__doc__.splitlines()[0])

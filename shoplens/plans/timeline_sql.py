@@ -46,3 +46,16 @@ changes AS (
 )
 SELECT user_id, received_at AS valid_from, lead(received_at) OVER (PARTITION BY user_id ORDER BY received_at) AS valid_to, plan, country, marketing_opt_in FROM changes
 """
+
+SALES_REPORT_SQL = f"""
+WITH once AS (
+  SELECT * FROM order_completed WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, message_id) = 1
+), history AS ({USER_TRAIT_HISTORY_SQL}), sales AS (
+  SELECT date_trunc('month', ({_TIME}))::DATE AS month, h.country, h.plan, coalesce(o.user_id, '') || '||' || lower(coalesce(o.email, '')) AS user_key,
+    CASE WHEN regexp_full_match(trim(order_value), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity') THEN try_cast(trim(order_value) AS DOUBLE) END AS value
+  FROM once o LEFT JOIN history h ON o.user_id = h.user_id AND h.valid_from <= o.received_at AND (h.valid_to IS NULL OR o.received_at < h.valid_to)
+)
+SELECT 3 - (grouping(month) + grouping(country) + grouping(plan)) AS level, month, country, plan, count(*) AS orders, count(DISTINCT user_key) AS buyers, sum(value) AS revenue
+FROM sales GROUP BY ROLLUP (month, country, plan)
+"""

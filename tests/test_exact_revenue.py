@@ -37,11 +37,15 @@ def test_every_order_of_large_and_small_amounts(spark, amounts):
 
 def test_amounts_that_are_no_numbers(spark):
     inf, nan = math.inf, math.nan
-    got = _totals(spark, {"a": [None], "b": [None, 2.0], "c": [1e28, 1.0], "d": [-inf, 5.0], "e": [nan, 1.0], "f": [inf, -1e30]})
+    got = _totals(spark, {"a": [None], "b": [None, 2.0], "c": [inf, -1e30], "d": [-inf, 5.0], "e": [nan, 1.0], "f": [inf, -inf]})
     assert (got["a"], got["b"], got["c"], got["d"]) == (None, 2.0, inf, -inf)
     assert math.isnan(got["e"]) and math.isnan(got["f"])
 
 
+def test_very_large_amounts(spark):
+    assert _totals(spark, {"a": [1e30], "b": [1e29, -1e29, 5.0], "c": [1e28, 1.0], "d": [-1e300, 2.5]}) == {"a": 1e30, "b": 5.0, "c": 1e28, "d": -1e300}
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.lists(st.floats(-1e12, 1e12).map(lambda v: round(v, 3)), min_size=1, max_size=8), min_size=20, max_size=40))
 def test_sums_equal_decimal_sums(spark, groups):
