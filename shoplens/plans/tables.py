@@ -28,6 +28,7 @@ from shoplens.operators import (
     ranking,
     reports,
     rollups,
+    search,
     timeline,
 )
 from shoplens.plans.snapshot import preview_limit, user_stats_from_raw
@@ -389,3 +390,8 @@ def purchase_propensity(spark: SparkSession, location: str, cutoff: dt.date | st
     """How likely each user key known at ``cutoff`` is to order in the days after, and whether it did."""
     inputs = prepare.prepare_inputs(*(read_raw_table(spark, location, table) for table in ("page_views", "tracks", "order_completed")))
     return propensity.purchase_propensity(*inputs, cutoff, horizon_days)
+
+
+def site_search_report(spark: SparkSession, location: str) -> DataFrame:
+    """Search terms with their searches, sessions, and searches that led to a product view or a cart add."""
+    return search.site_search_report(prepare.typed_tracks(read_raw_table(spark, location, "tracks")))

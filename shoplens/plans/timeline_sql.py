@@ -59,3 +59,20 @@ WITH once AS (
 SELECT 3 - (grouping(month) + grouping(country) + grouping(plan)) AS level, month, country, plan, count(*) AS orders, count(DISTINCT user_key) AS buyers, sum(value) AS revenue
 FROM sales GROUP BY ROLLUP (month, country, plan)
 """
+
+SITE_SEARCH_SQL = f"""
+WITH once AS (SELECT * FROM tracks QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at) = 1),
+named AS (
+  SELECT message_id, received_at, context_session_id AS session_id, {_TIME} AS moment, replace(lower(trim(event_name)), ' ', '_') AS name,
+    CASE WHEN json_valid(properties) AND json_type(properties, '$.query') = 'VARCHAR'
+      THEN nullif(regexp_replace(trim(lower(json_extract_string(properties, '$.query'))), ' +', ' ', 'g'), '') END AS query
+  FROM once
+), actions AS (
+  SELECT * EXCLUDE query, CASE WHEN name = 'products_searched' THEN query END AS term FROM named
+), followed AS (
+  SELECT *, last_value(CASE WHEN term IS NOT NULL THEN message_id END IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY moment, received_at, message_id ROWS UNBOUNDED PRECEDING) AS search
+  FROM actions WHERE session_id IS NOT NULL AND moment IS NOT NULL
+), led AS (SELECT search, bool_or(name = 'product_viewed') AS viewed, bool_or(name = 'product_added') AS added FROM followed WHERE search IS NOT NULL GROUP BY search)
+SELECT term, count(*) AS searches, count(DISTINCT session_id) AS sessions, count(*) FILTER (viewed) AS viewed, count(*) FILTER (added) AS added
+FROM actions LEFT JOIN led ON message_id = search WHERE term IS NOT NULL GROUP BY term
+"""
