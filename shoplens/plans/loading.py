@@ -11,7 +11,8 @@ replaces by the same rows. Dates may come in any order:
 * A message that stood from a later date so far is noted as displacing that row, and readers
   leave displaced rows out. No run ever changes another date's folder.
 
-Layout: ``<store>/<table>/received_date=<date>/state=<loaded | quarantined | repeated>``.
+Layout: ``<store>/<table>/month=<month>/received_date=<date>``; the column ``state`` is ``loaded``,
+``quarantined`` or ``repeated``. Months keep the listing of folders short.
 """
 
 from __future__ import annotations
@@ -30,21 +31,18 @@ from shoplens.sinks.locations import fresh_location
 from shoplens.sources.raw import read_raw_table
 
 TABLES = ("identifies", "order_completed", "page_views", "tracks")
-_NOTES = [T.StructField("deliveries", T.LongType()), T.StructField("displaces", T.BooleanType()), T.StructField("usable", T.BooleanType())]
+_NOTES = [T.StructField("deliveries", T.LongType()), T.StructField("displaces", T.BooleanType()), T.StructField("usable", T.BooleanType()), T.StructField("state", T.StringType())]
 
 
 def _stored(spark: SparkSession, store: str, table: str, columns: T.StructType) -> DataFrame:
     """All rows of a table's folders, with the notes on each message; ``columns`` are those of the raw table."""
-    schema = T.StructType([*columns.fields, T.StructField("parsed_timestamp", T.TimestampType()), *_NOTES, T.StructField("received_date", T.DateType()), T.StructField("state", T.StringType())])
+    schema = T.StructType([*columns.fields, T.StructField("parsed_timestamp", T.TimestampType()), *_NOTES, T.StructField("received_date", T.DateType())])
     return spark.read.schema(schema).parquet(f"{store}/{table}")
 
 
-def _loaded_days(spark: SparkSession, store: str, table: str) -> set[str]:
+def _has_days(spark: SparkSession, store: str, table: str) -> bool:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/{table}")
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return set()
-    return {status.getPath().getName().removeprefix("received_date=") for status in files.listStatus(folder) if status.getPath().getName().startswith("received_date=")}
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def load_day(calls: DataFrame, store: str, table: str, day: dt.date | str) -> None:
@@ -55,20 +53,21 @@ def load_day(calls: DataFrame, store: str, table: str, day: dt.date | str) -> No
     spark, columns = calls.sparkSession, calls.columns
     midnight = F.timestamp_seconds(F.unix_date(F.lit(str(day)).cast("date")).cast("bigint") * 86_400)
     received = calls.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + F.expr("INTERVAL 24 HOURS")))
-    first = received.groupBy("message_id").agg(F.min_by(F.struct(*columns), "received_at").alias("first"), F.count_distinct("received_at").alias("deliveries"))
-    first = with_parsed_timestamp(first.select("first.*", "deliveries"), dst="parsed_timestamp")
-    if _loaded_days(spark, store, table) - {str(day)}:
+    # Copies of a delivery are equal. Rows that are stored already only tell when they were received.
+    deliveries = received.groupBy("message_id", "received_at").agg(F.first(F.struct(*columns)).alias("row"))
+    if _has_days(spark, store, table):
         others = _stored(spark, store, table, calls.schema).where(F.col("received_date") != F.lit(str(day)).cast("date"))
-        others = others.groupBy(F.col("message_id").alias("known_id")).agg(F.min("received_at").alias("earliest"))
-        first = first.join(others, F.col("message_id") == F.col("known_id"), "left").drop("known_id")
+        deliveries = deliveries.unionByName(others.select("message_id", F.col("received_at").alias("known_at")), allowMissingColumns=True)
     else:
-        first = first.withColumn("earliest", F.lit(None).cast("timestamp"))
+        deliveries = deliveries.withColumn("known_at", F.lit(None).cast("timestamp"))
+    messages = deliveries.groupBy("message_id").agg(F.min_by("row", "received_at").alias("row"), F.count("received_at").alias("deliveries"), F.min("known_at").alias("earliest"))
+    first = with_parsed_timestamp(messages.where("deliveries > 0").select("row.*", "deliveries", "earliest"), dst="parsed_timestamp")
     usable, repeated = F.col("parsed_timestamp").isNotNull(), F.col("earliest") < F.col("received_at")
     kept = [name if name in ("message_id", "received_at") else F.when(F.col("state") != "repeated", F.col(name)).alias(name) for name in [*columns, "parsed_timestamp"]]
     placed = first.withColumn("state", F.when(repeated, "repeated").when(usable, "loaded").otherwise("quarantined"))
     displaces = F.coalesce(F.col("earliest") > F.col("received_at"), F.lit(False)).alias("displaces")
     placed = placed.select(*kept, "deliveries", displaces, usable.alias("usable"), "state")
-    placed.write.mode("overwrite").partitionBy("state").parquet(f"{store}/{table}/received_date={day}")
+    placed.write.mode("overwrite").parquet(f"{store}/{table}/month={str(day)[:7]}/received_date={day}")
 
 
 def _standing(spark: SparkSession, store: str, table: str, columns: T.StructType, state: str) -> DataFrame:
