@@ -3,7 +3,7 @@
 Each task takes its documents in shards of bounded size, builds an FM-index of the shard's
 words and searches all test phrases in it. Documents aren't shuffled, and nothing about them
 leaves the task but the findings. Test phrases go to the tasks in portions of bounded size;
-further portions are further passes over the documents.
+further portions are further passes over the documents, which are stored between passes.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.fm_index import FMIndex
 from shoplens.llm.words import ALPHANUMERIC, Words, split_words, text_blocks
+from shoplens.sinks.locations import shared_work_dir
 
 SHARD_BYTES = 1 << 20
 PORTION_BYTES = 8 << 20
@@ -120,6 +121,7 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, text_col: str = "text"
     Repeated items count once. An existing column named ``out_col`` is replaced; all others stay.
     """
     items = tests.select(F.coalesce(tests[item_col].cast("string"), F.lit("")).alias("item"), tests[item_text_col].alias("text")).where("text IS NOT NULL").distinct()
+    shared_work_dir(docs.sparkSession)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     portions = size // PORTION_BYTES + 1
     found: Column = F.lit(None).cast(_FINDINGS)
@@ -127,6 +129,8 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, text_col: str = "text"
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(portions)) == portion)
         phrases = test_phrases([(row.item, row.text) for row in part.toLocalIterator()], window)
         docs = docs.withColumn(out_col, _search(phrases)(docs[text_col], found))
+        if portions > 1:  # else a task would hold all portions at once
+            docs = docs.checkpoint()
         found = F.col(out_col)
     return docs
 

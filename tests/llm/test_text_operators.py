@@ -157,3 +157,13 @@ def test_long_white_space_is_encoded():
     for text in (" " * 30_000 + "a b", "a" + "\n" * 20_000, "x" + "\u3000 \t" * 9_000 + "\n1" + " " * 12_000 + ". "):
         assert encoder.encode(text).tolist() == encoder.encoding.encode_ordinary(text)
         assert encoder.decode(encoder.encode(text)).decode() == text
+
+
+def test_large_benchmarks_are_searched_in_portions(spark, monkeypatch):
+    items = [(str(i), " ".join(f"{word}{i}" for word in "abcdefghijkl")) for i in range(12)]
+    docs = _docs(spark, [f"x {items[i][1]} y {items[i - 1][1]} z" for i in range(12)])
+    tests = spark.createDataFrame(items, "item_id string, text string")
+    whole = find_test_passages(docs, tests).orderBy("doc_id").collect()
+    monkeypatch.setattr("shoplens.llm.decontaminate.PORTION_BYTES", 100)
+    assert find_test_passages(docs, tests).orderBy("doc_id").collect() == whole
+    assert {(r.leaks.n_words, r.leaks.n_hit, len(r.leaks["items"])) for r in whole} == {(27, 24, 2)}
