@@ -73,3 +73,9 @@ def to_double(text: Column | str) -> Column:
 def to_truncated_int(text: Column | str) -> Column:
     """Numeric text truncated toward zero to int; NULL when not numeric or out of the int range."""
     return to_double(text).try_cast("int")
+
+
+def json_text(document: Column | str, field: str) -> Column:
+    """A field of a JSON object if it holds text; NULL for other values, empty text and anything but an object."""
+    value = F.try_variant_get(F.try_parse_json(_col(document)), f"$.{field}", "variant")
+    return F.nullif(F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")), F.lit(""))

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.parsing import json_text
 from shoplens.operators.timeline import carry_forward
 
 
 def search_term(properties: str) -> Column:
     """The text searched for, from an action's JSON properties: lower-case, with single spaces; NULL without any."""
-    query = F.try_variant_get(F.try_parse_json(properties), "$.query", "variant")
-    text = F.when(F.schema_of_variant(query) == "STRING", F.try_variant_get(query, "$", "string"))
-    return F.nullif(F.regexp_replace(F.trim(F.lower(text)), " +", " "), F.lit(""))
+    return F.nullif(F.regexp_replace(F.trim(F.lower(json_text(properties, "query"))), " +", " "), F.lit(""))
 
 
 def site_search_report(tracks: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from shoplens.operators import (
     prepare,
     propensity,
     ranking,
+    recommendations,
     reports,
     rollups,
     search,
@@ -395,3 +396,8 @@ def purchase_propensity(spark: SparkSession, location: str, cutoff: dt.date | st
 def site_search_report(spark: SparkSession, location: str) -> DataFrame:
     """Search terms with their searches, sessions, and searches that led to a product view or a cart add."""
     return search.site_search_report(prepare.typed_tracks(read_raw_table(spark, location, "tracks")))
+
+
+def product_recommendations(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """Products to recommend to each user key, from the sessions in which others looked at several."""
+    return recommendations.product_recommendations(read_raw_table(spark, location, "tracks"), k)
