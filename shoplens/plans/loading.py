@@ -45,16 +45,20 @@ def _has_days(spark: SparkSession, store: str, table: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def received_on(calls: DataFrame, day: dt.date | str) -> DataFrame:
+    """The rows received on the UTC date ``day``; the filter reaches the scan."""
+    midnight = F.timestamp_seconds(F.unix_date(F.lit(str(day)).cast("date")).cast("bigint") * 86_400)
+    return calls.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + F.expr("INTERVAL 24 HOURS")))
+
+
 def load_day(calls: DataFrame, store: str, table: str, day: dt.date | str) -> None:
     """Load the rows of ``calls`` that were received on the UTC date ``day``; other rows are ignored.
 
     Loading a date again changes nothing, and the stored messages don't depend on the order of the dates.
     """
     spark, columns = calls.sparkSession, calls.columns
-    midnight = F.timestamp_seconds(F.unix_date(F.lit(str(day)).cast("date")).cast("bigint") * 86_400)
-    received = calls.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + F.expr("INTERVAL 24 HOURS")))
     # Copies of a delivery are equal. Rows that are stored already only tell when they were received.
-    deliveries = received.groupBy("message_id", "received_at").agg(F.first(F.struct(*columns)).alias("row"))
+    deliveries = received_on(calls, day).groupBy("message_id", "received_at").agg(F.first(F.struct(*columns)).alias("row"))
     if _has_days(spark, store, table):
         others = _stored(spark, store, table, calls.schema).where(F.col("received_date") != F.lit(str(day)).cast("date"))
         deliveries = deliveries.unionByName(others.select("message_id", F.col("received_at").alias("known_at")), allowMissingColumns=True)

@@ -45,6 +45,13 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def hadoop_files(spark: SparkSession, location: str):
+    """The file system of ``location`` and the constructor of its paths."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path
+    return path(location).getFileSystem(sc._jsc.hadoopConfiguration()), path
+
+
 class StepTables:
     """Tables that one iterative computation writes and reads again.
 
