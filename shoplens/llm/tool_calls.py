@@ -33,28 +33,60 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return known.select("chat", "call", F.when(F.col("root").isNull(), F.col("step")).alias("step"))
 
 
+def _entries(value: Column) -> Column:
+    """The fields of a JSON object as a map; NULL for anything else."""
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value.cast("map<string, variant>"))
+
+
+def _has_type(value: Column, name: Column) -> Column:
+    kinds = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
+    return F.coalesce(F.regexp_like(F.schema_of_variant(value), F.concat(F.lit("^("), F.element_at(kinds, name), F.lit(")$"))), F.lit(False))
+
+
 def fits_schema(arguments: Column, parameters: Column) -> Column:
-    """Whether a parsed JSON object has all required parameters, no unknown ones, and the right types.
+    """Whether a parsed JSON object has all required parameters, no unknown ones, and the right types and values.
+
+    ``parameters`` is an array of structs with these fields, of which all but the first two can be NULL:
 
-    ``parameters`` is an array of structs with ``name``, ``type`` (as in JSON Schema) and ``required``.
+    * ``name`` and ``type`` (as in JSON Schema)
+    * ``required``: within the object that holds it, if that is given
+    * ``inside``: for a parameter in a nested object the names that lead to that object, from the outermost
+    * ``items``: the type of an array's items
+    * ``allowed``: the values that it can have, as text
+
+    A nested object of which no parameter is described can hold anything.
     """
-    given = F.when(F.schema_of_variant(arguments).startswith("OBJECT"), arguments.cast("map<string, variant>"))
+
+    def holder(inside: Column) -> Column:
+        return F.aggregate(inside, arguments, lambda value, name: F.element_at(_entries(value), name))
+
+    def path(parameter: Column) -> Column:
+        return F.coalesce(parameter["inside"], F.array().cast("array<string>"))
 
     def right(parameter: Column) -> Column:
+        given = _entries(holder(path(parameter)))
         value = F.element_at(given, parameter["name"])
-        kinds = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
-        typed = F.regexp_like(F.schema_of_variant(value), F.concat(F.lit("^("), F.element_at(kinds, parameter["type"]), F.lit(")$")))
-        return F.when(F.map_contains_key(given, parameter["name"]), F.coalesce(typed, F.lit(False))).otherwise(~F.coalesce(parameter["required"], F.lit(False)))
+        items = F.when(F.schema_of_variant(value).startswith("ARRAY"), value.cast("array<variant>"))
+        fits = _has_type(value, parameter["type"])
+        fits &= parameter["items"].isNull() | F.coalesce(F.forall(items, lambda item: _has_type(item, parameter["items"])), F.lit(False))
+        fits &= parameter["allowed"].isNull() | F.coalesce(F.array_contains(parameter["allowed"], F.try_variant_get(value, "$", "string")), F.lit(False))
+        # Without the object that holds it, a parameter isn't missed.
+        return F.when(F.map_contains_key(given, parameter["name"]), fits).otherwise(given.isNull() | ~F.coalesce(parameter["required"], F.lit(False)))
+
+    def all_known(inside: Column) -> Column:
+        names = F.transform(F.filter(parameters, lambda p: path(p) == inside), lambda p: p["name"])
+        return F.coalesce(F.size(F.array_except(F.map_keys(_entries(holder(inside))), names)) <= 0, F.lit(True))
 
-    known = F.transform(parameters, lambda p: p["name"])
-    return F.coalesce(F.forall(parameters, right) & (F.size(F.array_except(F.map_keys(given), known)) == 0), F.lit(False))
+    holders = F.array_distinct(F.concat(F.array(F.array().cast("array<string>")), F.transform(parameters, path)))
+    return F.coalesce(_entries(arguments).isNotNull() & F.forall(parameters, right) & F.forall(holders, all_known), F.lit(False))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """A row for each call with its result, its place in the order of calls, and both as canonical JSON.
 
     ``calls`` has ``chat``, ``turn``, ``call``, ``tool``, ``arguments`` (JSON text) and ``needs`` (see :func:`call_steps`);
-    ``results`` has ``chat``, ``call`` and ``content``; ``tools`` has ``tool`` and ``parameters`` (see :func:`fits_schema`).
+    ``results`` has ``chat``, ``call`` and ``content``; ``tools`` has ``tool`` and ``parameters`` (see :func:`fits_schema`; fields that
+    can be NULL can also be left out).
 
     * ``step``: sorting a chat by ``step``, ``turn`` and ``call`` puts every call after the one it needs
     * ``status``: ``linked``, ``no result`` or ``cycle``; ``n_results`` counts different results, of which the smallest is linked
@@ -68,6 +100,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     steps = call_steps(calls).toDF("s_chat", "s_call", "step")
     found = results.where("call IS NOT NULL").groupBy("chat", "call").agg(F.min("content").alias("result"), F.count_distinct("content").alias("n_results")).toDF("r_chat", "r_call", "result", "n_results")
     schemas = tools.where("tool IS NOT NULL").groupBy(F.col("tool").alias("t_tool")).agg(F.min("parameters").alias("parameters"))
+    described = tools.schema["parameters"].dataType.elementType.names
+    fields = {"name": "string", "type": "string", "required": "boolean", "inside": "array<string>", "items": "string", "allowed": "array<string>"}
+    whole = F.transform("parameters", lambda p: F.struct(*((p[name] if name in described else F.lit(None)).cast(kind).alias(name) for name, kind in fields.items())))
+    schemas = schemas.withColumn("parameters", whole)
 
     linked = calls.join(steps, F.col("chat").eqNullSafe(F.col("s_chat")) & (F.col("call") == F.col("s_call")), "left")
     linked = linked.join(found, F.col("chat").eqNullSafe(F.col("r_chat")) & (F.col("call") == F.col("r_call")), "left")
