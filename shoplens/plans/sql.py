@@ -288,6 +288,14 @@ DAILY_ORDER_REVENUE_SQL = _with(
 FROM fact_orders GROUP BY order_date"""
 )
 
+ORDER_VALUE_BANDS_SQL = f"""
+WITH once AS (
+  SELECT ({_ts('"timestamp"')})::DATE AS order_date, {_num("order_value")} AS value FROM order_completed WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, message_id) = 1
+), known AS (SELECT order_date, CASE WHEN NOT isnan(value) THEN value END AS value FROM once)
+SELECT order_date, CASE WHEN value IS NOT NULL THEN len(list_filter([0, 25, 50, 100, 250], lambda bound: bound <= value)) END::INT AS band,
+  count(*) AS orders, sum(value) AS revenue FROM known GROUP BY ALL"""
+
 SESSION_ROLLUP_SQL = _with(
     f"""SELECT session_id,
        count(*) FILTER (WHERE is_event) AS events,
