@@ -30,6 +30,8 @@ from shoplens.operators.prepare import with_parsed_timestamp
 from shoplens.sinks.locations import fresh_location
 from shoplens.sources.raw import read_raw_table
 
+# Hashes of at most so many message ids are broadcast at once.
+FILTER_IDS = 1 << 22
 TABLES = ("identifies", "order_completed", "page_views", "tracks")
 _NOTES = [T.StructField("deliveries", T.LongType()), T.StructField("displaces", T.BooleanType()), T.StructField("usable", T.BooleanType()), T.StructField("state", T.StringType())]
 
@@ -51,21 +53,36 @@ def received_on(calls: DataFrame, day: dt.date | str) -> DataFrame:
     return calls.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + F.expr("INTERVAL 24 HOURS")))
 
 
+def _with_ids_of(stored: DataFrame, received: DataFrame) -> DataFrame:
+    """The rows of ``stored`` that may have a message id of ``received``, and few others; nothing of ``stored`` is shuffled.
+
+    Ids are compared by hash. Beyond ``FILTER_IDS`` ids the hashes are cut to as many values, which bounds the
+    broadcast and lets more rows pass.
+    """
+    ids = received.select(F.xxhash64("message_id").alias("id_hash"))
+    many = ids.agg(F.approx_count_distinct("id_hash")).first()[0] > FILTER_IDS
+    wanted = ids.select(F.pmod("id_hash", F.lit(FILTER_IDS)).alias("id_hash")) if many else ids
+    own = F.xxhash64(stored["message_id"])
+    return stored.join(F.broadcast(wanted.distinct()), (F.pmod(own, F.lit(FILTER_IDS)) if many else own) == F.col("id_hash"), "left_semi")
+
+
 def load_day(calls: DataFrame, store: str, table: str, day: dt.date | str) -> None:
     """Load the rows of ``calls`` that were received on the UTC date ``day``; other rows are ignored.
 
     Loading a date again changes nothing, and the stored messages don't depend on the order of the dates.
     """
     spark, columns = calls.sparkSession, calls.columns
-    # Copies of a delivery are equal. Rows that are stored already only tell when they were received.
-    deliveries = received_on(calls, day).groupBy("message_id", "received_at").agg(F.first(F.struct(*columns)).alias("row"))
+    received = received_on(calls, day)
+    # Copies of a delivery are equal, so different times tell the deliveries apart.
+    messages = received.groupBy("message_id").agg(F.min_by(F.struct(*columns), "received_at").alias("row"), F.size(F.collect_set("received_at")).cast("bigint").alias("deliveries"))
     if _has_days(spark, store, table):
         others = _stored(spark, store, table, calls.schema).where(F.col("received_date") != F.lit(str(day)).cast("date"))
-        deliveries = deliveries.unionByName(others.select("message_id", F.col("received_at").alias("known_at")), allowMissingColumns=True)
+        known = _with_ids_of(others.select("message_id", "received_at"), received)
+        known = known.groupBy(F.col("message_id").alias("known_id")).agg(F.min("received_at").alias("earliest"))
+        messages = messages.join(known, F.col("message_id").eqNullSafe(F.col("known_id")), "left")
     else:
-        deliveries = deliveries.withColumn("known_at", F.lit(None).cast("timestamp"))
-    messages = deliveries.groupBy("message_id").agg(F.min_by("row", "received_at").alias("row"), F.count("received_at").alias("deliveries"), F.min("known_at").alias("earliest"))
-    first = with_parsed_timestamp(messages.where("deliveries > 0").select("row.*", "deliveries", "earliest"), dst="parsed_timestamp")
+        messages = messages.withColumn("earliest", F.lit(None).cast("timestamp"))
+    first = with_parsed_timestamp(messages.select("row.*", "deliveries", "earliest"), dst="parsed_timestamp")
     usable, repeated = F.col("parsed_timestamp").isNotNull(), F.col("earliest") < F.col("received_at")
     kept = [name if name in ("message_id", "received_at") else F.when(F.col("state") != "repeated", F.col(name)).alias(name) for name in [*columns, "parsed_timestamp"]]
     placed = first.withColumn("state", F.when(repeated, "repeated").when(usable, "loaded").otherwise("quarantined"))

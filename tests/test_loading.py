@@ -9,6 +9,7 @@ import random
 import duckdb
 import pytest
 
+from shoplens.plans import loading
 from shoplens.plans.loading import load_day, load_log, loaded_messages, message_load_job, quarantined_messages
 
 SCHEMA = "message_id string, received_at timestamp, timestamp string, user_id string, day int"
@@ -69,3 +70,11 @@ def test_job_equals_sql(spark, tables_root):
             db.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         expected = db.execute(MESSAGE_LOAD_SQL).fetchall()
     assert sorted((r[0], r[1], r[2].replace(tzinfo=None), *r[3:]) for r in found) == sorted((r[0], r[1], r[2].replace(tzinfo=None), *r[3:]) for r in expected)
+
+
+def test_a_day_looks_up_only_its_own_messages(spark, monkeypatch):
+    stored = spark.range(5000).selectExpr("concat('m', id) AS message_id", "timestamp '2024-01-01' AS received_at")
+    received = spark.createDataFrame([("m7",), ("m7",), ("m4999",), ("new",)], "message_id string")
+    assert sorted(row.message_id for row in loading._with_ids_of(stored, received).collect()) == ["m4999", "m7"]
+    monkeypatch.setattr(loading, "FILTER_IDS", 2)  # a coarser filter lets more pass, but loses none
+    assert {"m4999", "m7"} <= {row.message_id for row in loading._with_ids_of(stored, received).collect()}
