@@ -13,7 +13,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +43,16 @@ class TreeEncoder:
     def __init__(self, vocabulary: bytes, part: int = PART_CHARACTERS):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
         self.part = part
 
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """Encodes a text as one match. Few texts need it, and it takes as much memory as the other encoding."""
+        return tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def _encode_part(self, text: str) -> np.ndarray:
         ids, at = [], 0
         for run in LONG_SPACE.finditer(text):
