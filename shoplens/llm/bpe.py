@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.memory import release_free_memory
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Where texts are split before bytes are merged: contractions, words, numbers, other characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,6 +137,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", out_col: str = "tokens
                     yield _batch(counts, packed, decoded)
                     counts, packed, decoded, size = [], [], [], 0
             yield _batch(counts, packed, decoded)
+            del counts, packed, decoded
+            release_free_memory()
 
     return docs.withColumn(out_col, encode(docs[text_col]))
 

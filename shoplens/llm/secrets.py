@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.filters import split_by_keys
+from shoplens.llm.memory import release_free_memory
 from shoplens.sinks.locations import shared_work_dir
 
 # Kinds in the order in which findings at the same place are listed.
@@ -63,7 +64,9 @@ def credential_candidates(text: str) -> list[dict]:
 
 def _candidates(texts: pa.Array) -> pa.Array:
     possible = pc.match_substring_regex(texts.fill_null(""), _ANY).to_pylist()
-    return pa.array([credential_candidates(text.as_py()) if some else [] for text, some in zip(texts, possible, strict=True)], _FOUND)
+    found = pa.array([credential_candidates(text.as_py()) if some else [] for text, some in zip(texts, possible, strict=True)], _FOUND)
+    release_free_memory()
+    return found
 
 
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:

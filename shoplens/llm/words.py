@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from shoplens.llm.memory import release_free_memory
+
 BLOCK_BYTES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -66,7 +68,10 @@ class Words:
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and text bounds of consecutive texts, about ``block_bytes`` at a time. NULL reads as empty."""
+    """UTF-8 bytes and text bounds of consecutive texts, about ``block_bytes`` at a time. NULL reads as empty.
+
+    After the last block, memory freed meanwhile goes back to the system.
+    """
     if len(texts) == 0:
         return
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -78,6 +83,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1)
         yield data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
+    release_free_memory()
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, fold: np.ndarray = LOWER_ASCII) -> Words:
